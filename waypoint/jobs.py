@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waypoint.plans import reports
+from waypoint.plans import insights, reports
 from waypoint.sources.tables import load_tables
 
 
@@ -63,3 +63,43 @@ def journey_table(spark: SparkSession, location: str) -> DataFrame:
 
 def stage_counts_custom(spark: SparkSession, location: str) -> DataFrame:
     return reports.stage_counts_custom(load_tables(spark, location))
+
+
+def funnel_view(spark: SparkSession, location: str) -> DataFrame:
+    return insights.funnel_view(load_tables(spark, location))
+
+
+def filter_funnel(spark: SparkSession, location: str) -> DataFrame:
+    return insights.filter_funnel(load_tables(spark, location))
+
+
+def rollup_funnel(spark: SparkSession, location: str) -> DataFrame:
+    return insights.rollup_funnel(load_tables(spark, location))
+
+
+def dashboard_funnel(spark: SparkSession, location: str) -> DataFrame:
+    return insights.dashboard_funnel(load_tables(spark, location))
+
+
+def funnel_by_platform(spark: SparkSession, location: str) -> DataFrame:
+    return insights.funnel_by_platform(load_tables(spark, location))
+
+
+def funnel_by_age(spark: SparkSession, location: str) -> DataFrame:
+    return insights.funnel_by_age(load_tables(spark, location))
+
+
+def best_segment_per_stage(spark: SparkSession, location: str) -> DataFrame:
+    return insights.best_segment_per_stage(load_tables(spark, location))
+
+
+def hourly_demand(spark: SparkSession, location: str) -> DataFrame:
+    return insights.hourly_demand(load_tables(spark, location))
+
+
+def weakest_step(spark: SparkSession, location: str) -> DataFrame:
+    return insights.weakest_step(load_tables(spark, location))
+
+
+def first_ride_dropoff(spark: SparkSession, location: str) -> DataFrame:
+    return insights.first_ride_dropoff(load_tables(spark, location))

@@ -277,11 +277,12 @@ SEGMENT_USER_COLS = ["users_downloaded", "users_signed_up", "users_requested", "
 SEGMENT_RIDE_COLS = [None, None, "rides_requested", "rides_accepted", "rides_completed", "rides_paid", "rides_paid"]
 
 
-def user_funnel_by_segment(t: Tables) -> DataFrame:
+def user_funnel_by_segment(t: Tables, ordered: bool = True) -> DataFrame:
     """Main dashboard feed: user and ride counts per stage, platform, age range and download date.
 
     Seven rows per segment, zeros kept. ``ride_count`` is 0 before any ride
-    and repeats the paid-ride total at the review step.
+    and repeats the paid-ride total at the review step. Sorted by step and
+    segment, nulls last, unless ``ordered`` is false (for further work).
     """
     wide = segment_totals(t)
     rows = [
@@ -294,7 +295,7 @@ def user_funnel_by_segment(t: Tables) -> DataFrame:
     ]
     out = wide.select(*SEGMENT, F.inline(F.array(*rows)))
     out = out.select("funnel_step", "funnel_name", *SEGMENT, "user_count", "ride_count")
-    return order_by_segment(out, ["funnel_step", *SEGMENT])
+    return order_by_segment(out, ["funnel_step", *SEGMENT]) if ordered else out
 
 
 RIDE_SEGMENT_STEPS = [
@@ -340,7 +341,7 @@ def ride_funnel_by_segment(t: Tables) -> DataFrame:
     return out.select("funnel_step", "funnel_name", *by, "ride_count")
 
 
-def ride_funnel_by_hour(t: Tables) -> DataFrame:
+def ride_funnel_by_hour(t: Tables, ordered: bool = True) -> DataFrame:
     """Hourly feed: distinct rides per stage and platform, age range, hour of request.
 
     Same journey and stages as the ride segment feed; every stage of a ride
@@ -359,7 +360,7 @@ def ride_funnel_by_hour(t: Tables) -> DataFrame:
     by = ["platform", "age_range", "request_hour"]
     matched = rides.join(segs, rides.user_id == segs.signup_user_id, "inner").select(*by, "ride_id", *FLAG_COLS)
     out = _ride_segment_funnel(matched, by).select("funnel_step", "funnel_name", *by, "ride_count")
-    return order_by_segment(out, [*by, "funnel_step"])
+    return order_by_segment(out, [*by, "funnel_step"]) if ordered else out
 
 
 PAYMENT_COLUMNS = [
