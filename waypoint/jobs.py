@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waypoint.plans import insights, reports
-from waypoint.sources.tables import load_tables
+from waypoint.sources import feeds
+from waypoint.sources.tables import load_tables, table_row_counts
 
 
 def funnel_overview(spark: SparkSession, location: str) -> DataFrame:
@@ -103,3 +104,46 @@ def weakest_step(spark: SparkSession, location: str) -> DataFrame:
 
 def first_ride_dropoff(spark: SparkSession, location: str) -> DataFrame:
     return insights.first_ride_dropoff(load_tables(spark, location))
+
+
+def load_funnel_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Read the five tables with their declared schemas and count the stored rows of each."""
+    return table_row_counts(load_tables(spark, location))
+
+
+def export_segment_funnel_feed(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Write the user funnel by segment feed and return it as read back from the folder."""
+    target = out or f"{feeds.output_dir(spark)}/user_funnel_by_segment"
+    df = reports.user_funnel_by_segment(load_tables(spark, location), ordered=False)
+    feeds.export_dataset(df, target)
+    return feeds.read_dataset(spark, target, df)
+
+
+def export_hourly_ride_feed(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Write the ride funnel by request hour feed and return it as read back from the folder."""
+    target = out or f"{feeds.output_dir(spark)}/ride_funnel_by_hour"
+    df = reports.ride_funnel_by_hour(load_tables(spark, location), ordered=False)
+    feeds.export_dataset(df, target)
+    return feeds.read_dataset(spark, target, df)
+
+
+DASHBOARD_FEEDS = {
+    "general_funnel": reports.general_funnel,
+    "user_funnel_by_segment": lambda t: reports.user_funnel_by_segment(t, ordered=False),
+    "ride_funnel_by_segment": reports.ride_funnel_by_segment,
+    "ride_funnel_by_hour": lambda t: reports.ride_funnel_by_hour(t, ordered=False),
+    "ride_payments": reports.ride_payments,
+}
+
+
+def dashboard_refresh(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Read the tables once and write the five dashboard feeds; rerunnable after a stop.
+
+    Returns one row per feed with the number of rows it holds. Feeds go to
+    ``out`` or to ``<output dir>/dashboard``.
+    """
+    t = load_tables(spark, location)
+    target = out or f"{feeds.output_dir(spark)}/dashboard"
+    fingerprint = feeds.input_fingerprint(spark, dict(t.items()))
+    builders = {name: (lambda build=build: build(t)) for name, build in DASHBOARD_FEEDS.items()}
+    return feeds.refresh_feeds(spark, builders, target, fingerprint)
