@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waypoint.plans import insights, reports
+from waypoint.plans import insights, quality, reports
 from waypoint.sources import feeds
 from waypoint.sources.tables import load_tables, table_row_counts
 
@@ -147,3 +147,42 @@ def dashboard_refresh(spark: SparkSession, location: str, out: str | None = None
     fingerprint = feeds.input_fingerprint(spark, dict(t.items()))
     builders = {name: (lambda build=build: build(t)) for name, build in DASHBOARD_FEEDS.items()}
     return feeds.refresh_feeds(spark, builders, target, fingerprint)
+
+
+def orphan_report(spark: SparkSession, location: str) -> DataFrame:
+    return quality.orphan_report(load_tables(spark, location))
+
+
+def duplicate_report(spark: SparkSession, location: str) -> DataFrame:
+    return quality.duplicate_report(load_tables(spark, location))
+
+
+def charge_status_audit(spark: SparkSession, location: str) -> DataFrame:
+    return quality.charge_status_audit(load_tables(spark, location))
+
+
+def ride_outcomes(spark: SparkSession, location: str) -> DataFrame:
+    return quality.ride_outcomes(load_tables(spark, location))
+
+
+def user_journey_facts(spark: SparkSession, location: str) -> DataFrame:
+    return quality.user_journey_facts(load_tables(spark, location))
+
+
+def unpaid_completed_rides(spark: SparkSession, location: str) -> DataFrame:
+    return quality.unpaid_completed_rides(load_tables(spark, location))
+
+
+def first_ride_times(spark: SparkSession, location: str) -> DataFrame:
+    return quality.first_ride_times(load_tables(spark, location))
+
+
+def ride_milestone_violations(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Rides breaking a milestone rule; the offending rows are written to a quarantine table.
+
+    The quarantine goes to ``out`` or ``<output dir>/quarantine/ride_requests``.
+    """
+    t = load_tables(spark, location)
+    target = out or f"{feeds.output_dir(spark)}/quarantine/ride_requests"
+    feeds.export_dataset(quality.quarantined_rides(t), target)
+    return quality.ride_milestone_violations(t)
