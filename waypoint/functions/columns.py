@@ -143,6 +143,6 @@ def location_zone(loc) -> Column:
     def part(whole: int, frac: int) -> Column:
         digits = F.substring(F.concat(F.regexp_extract(c, LOCATION_PATTERN, frac), F.lit("000")), 1, 3)
         text = F.concat(F.regexp_extract(c, LOCATION_PATTERN, whole), F.lit("."), digits)
-        return F.format_string("%.2f", F.round(text.try_cast("decimal(38,3)"), 2))
+        return F.round(text.try_cast("decimal(38,3)"), 2).cast("decimal(38,2)").cast("string")
 
     return F.when(ok, F.concat(part(1, 2), F.lit(","), part(3, 4)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waypoint.plans import insights, quality, reports
+from waypoint.plans import analytics, insights, quality, reports
 from waypoint.sources import feeds
 from waypoint.sources.tables import load_tables, table_row_counts
 
@@ -186,3 +186,71 @@ def ride_milestone_violations(spark: SparkSession, location: str, out: str | Non
     target = out or f"{feeds.output_dir(spark)}/quarantine/ride_requests"
     feeds.export_dataset(quality.quarantined_rides(t), target)
     return quality.ride_milestone_violations(t)
+
+
+def strict_user_funnel(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.strict_user_funnel(load_tables(spark, location))
+
+
+def daily_signup_conversion(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.daily_signup_conversion(load_tables(spark, location))
+
+
+def platform_age_conversion(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.platform_age_conversion(load_tables(spark, location))
+
+
+def hourly_demand_by_weekday(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.hourly_demand_by_weekday(load_tables(spark, location))
+
+
+def peak_hours_by_platform(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.peak_hours_by_platform(load_tables(spark, location))
+
+
+def wait_time_by_hour(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.wait_time_by_hour(load_tables(spark, location))
+
+
+def cancellation_rate_by_hour(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.cancellation_rate_by_hour(load_tables(spark, location))
+
+
+def driver_summary(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.driver_summary(load_tables(spark, location))
+
+
+def revenue_by_day(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.revenue_by_day(load_tables(spark, location))
+
+
+def payment_retry_outcomes(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.payment_retry_outcomes(load_tables(spark, location))
+
+
+def time_to_first_ride_by_platform(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.time_to_first_ride_by_platform(load_tables(spark, location))
+
+
+def monthly_rider_retention(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.monthly_rider_retention(load_tables(spark, location))
+
+
+def top_spenders(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.top_spenders(load_tables(spark, location))
+
+
+def top_routes(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.top_routes(load_tables(spark, location))
+
+
+def weekly_funnel_trend(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.weekly_funnel_trend(load_tables(spark, location))
+
+
+def ride_status_by_day(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.ride_status_by_day(load_tables(spark, location))
+
+
+def rides_per_user_histogram(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.rides_per_user_histogram(load_tables(spark, location))

@@ -214,15 +214,23 @@ SEGMENT_STEPS = [
 SEGMENT = ["platform", "age_ranges", "download_date"]
 
 
-def segment_totals(t: Tables) -> DataFrame:
+def segment_totals(t: Tables, segment: dict | None = None) -> DataFrame:
     """One row per user-level segment with every user and ride stage total.
 
     Journey: the full outer join chain of the five tables, so unmatched rows
     of every table stay and fall into the segment of null platform, 'Unknown'
     age and null date. Users are distinct per segment; ride totals count
     journey rows (a second charge or review counts the ride again), and a
-    ride is completed when it has no cancellation time.
+    ride is completed when it has no cancellation time. ``segment`` maps
+    output column names to expressions over ``platform``, ``age_range`` and
+    ``download_ts``; the default is platform, age range and download date.
     """
+    if segment is None:
+        segment = {
+            "platform": F.col("platform"),
+            "age_ranges": fill_unknown("age_range"),
+            "download_date": cohort_date("download_ts"),
+        }
     segs = J.signup_segments(t)
     users = J.user_summary(t)
     joined = outer_join_routed(segs, users, "signup_user_id", "user_id", "full", right_nullable=False)
@@ -243,16 +251,14 @@ def segment_totals(t: Tables) -> DataFrame:
         .unionByName(lone_reviews, allowMissingColumns=True)
         .unionByName(lone_tx, allowMissingColumns=True)
         .select(
-            "platform",
-            fill_unknown("age_range").alias("age_ranges"),
-            cohort_date("download_ts").alias("download_date"),
+            *[c.alias(name) for name, c in segment.items()],
             "app_download_key", "signup_user_id", "user_id", "reviewer_id",
             "accepted", "uncancelled", "paid",
             "journey_rides", "journey_accepted", "journey_uncancelled", "journey_paid",
         )
     )
     uid = F.col("user_id")
-    return facts.groupBy(*SEGMENT).agg(
+    return facts.groupBy(*segment).agg(
         F.count_distinct("app_download_key").alias("users_downloaded"),
         F.count_distinct("signup_user_id").alias("users_signed_up"),
         F.count_distinct(uid).alias("users_requested"),
