@@ -1,3 +1 @@
-"""Column expressions shared by the reports; each returns a Spark ``Column``."""
-
-from waypoint.functions.columns import *  # noqa: F401,F403
+"""Column expressions shared by the reports; each returns a Spark ``Column`` (see ``columns``)."""

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waypoint.plans import analytics, insights, quality, reports
+from waypoint.plans import analytics, approximate, insights, quality, reports
 from waypoint.sources import feeds
+from waypoint.streaming import streams
 from waypoint.sources.tables import load_tables, table_row_counts
 
 
@@ -254,3 +255,47 @@ def ride_status_by_day(spark: SparkSession, location: str) -> DataFrame:
 
 def rides_per_user_histogram(spark: SparkSession, location: str) -> DataFrame:
     return analytics.rides_per_user_histogram(load_tables(spark, location))
+
+
+def approx_funnel_overview(spark: SparkSession, location: str) -> DataFrame:
+    return approximate.approx_funnel_overview(load_tables(spark, location))
+
+
+def approx_segment_users(spark: SparkSession, location: str) -> DataFrame:
+    return approximate.approx_segment_users(load_tables(spark, location))
+
+
+def approx_wait_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    return approximate.approx_wait_quantiles(load_tables(spark, location))
+
+
+def sampled_ride_funnel(spark: SparkSession, location: str) -> DataFrame:
+    return approximate.sampled_ride_funnel(load_tables(spark, location))
+
+
+def heavy_hitter_users(spark: SparkSession, location: str) -> DataFrame:
+    return approximate.heavy_hitter_users(load_tables(spark, location))
+
+
+def streaming_hourly_demand(spark: SparkSession, location: str) -> DataFrame:
+    return streams.hourly_demand_stream(spark, location)
+
+
+def streaming_ride_funnel(spark: SparkSession, location: str) -> DataFrame:
+    return streams.ride_funnel_stream(spark, location)
+
+
+def streaming_revenue_by_day(spark: SparkSession, location: str) -> DataFrame:
+    return streams.revenue_stream(spark, location)
+
+
+def streaming_ride_dedup(spark: SparkSession, location: str) -> DataFrame:
+    return streams.ride_dedup_stream(spark, location)
+
+
+def streaming_request_windows(spark: SparkSession, location: str) -> DataFrame:
+    return streams.request_windows_stream(spark, location)
+
+
+def streaming_signup_conversion(spark: SparkSession, location: str) -> DataFrame:
+    return streams.signup_conversion_stream(spark, location)
