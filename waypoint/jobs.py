@@ -299,3 +299,13 @@ def streaming_request_windows(spark: SparkSession, location: str) -> DataFrame:
 
 def streaming_signup_conversion(spark: SparkSession, location: str) -> DataFrame:
     return streams.signup_conversion_stream(spark, location)
+
+
+def shared_device_clusters(spark: SparkSession, location: str) -> DataFrame:
+    return quality.shared_device_clusters(load_tables(spark, location))
+
+
+def ride_snapshot_upsert(spark: SparkSession, location: str, table: str | None = None) -> DataFrame:
+    """Upsert the ride_requests rows at ``location`` as one batch into the ride snapshot table."""
+    target = table or f"{feeds.output_dir(spark)}/ride_snapshot-{feeds.location_digest(location)}"
+    return quality.ride_snapshot(load_tables(spark, location).ride_requests, target)

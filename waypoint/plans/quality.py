@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from waypoint.functions.columns import APPROVED, approved, ride_status, seconds_between
 from waypoint.operators import journey as J
+from waypoint.operators.components import connected_components
 from waypoint.operators.current import current_rides
+from waypoint.sources.snapshots import read_snapshot, upsert
 from waypoint.sources.tables import TABLE_NAMES, Tables
 
 # Journey links checked for dangling keys: child table and column, parent table and column.
@@ -290,3 +292,40 @@ FROM (SELECT user_id, MIN(request_ts) AS first_request_ts, MIN(dropoff_ts) AS fi
       FROM ride_requests GROUP BY user_id) r
 LEFT JOIN (SELECT user_id, MIN(signup_ts) AS signup_ts FROM signups GROUP BY user_id) s ON r.user_id = s.user_id
 """
+
+
+def shared_device_clusters(t: Tables) -> DataFrame:
+    """Accounts linked through shared installs: each account's cluster and its size.
+
+    The graph joins every signed-up account to the install it signed up from;
+    a cluster is a connected component, named by its smallest account id.
+    """
+    s = t.signups
+    nodes = s.select(F.col("user_id").alias("node"))
+    edges = s.select(F.col("user_id").alias("node"), F.col("session_id").alias("via"))
+    comp = connected_components(nodes, edges)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_users"))
+    return comp.join(sizes, "component").select(
+        F.col("node").alias("user_id"), F.col("component").alias("cluster_id"), "cluster_users"
+    )
+
+
+SHARED_DEVICE_CLUSTERS_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT user_id, session_id FROM signups WHERE session_id IS NOT NULL),
+pairs AS (SELECT DISTINCT a.user_id AS u, b.user_id AS v FROM e a JOIN e b ON a.session_id = b.session_id),
+reach(u, v) AS (
+    SELECT u, v FROM pairs
+    UNION
+    SELECT r.u, p.v FROM reach r JOIN pairs p ON r.v = p.u
+),
+users AS (SELECT DISTINCT user_id FROM signups),
+c AS (SELECT users.user_id, LEAST(users.user_id, COALESCE(MIN(reach.v), users.user_id)) AS cluster_id
+    FROM users LEFT JOIN reach ON reach.u = users.user_id GROUP BY users.user_id)
+SELECT user_id, cluster_id, COUNT(*) OVER (PARTITION BY cluster_id)::BIGINT AS cluster_users FROM c
+"""
+
+
+def ride_snapshot(batch: DataFrame, path: str, buckets: int = 64) -> DataFrame:
+    """Upsert a batch of ride_requests rows into the one-row-per-ride table at ``path`` and return the table."""
+    upsert(batch, path, "ride_id", current_rides, buckets)
+    return read_snapshot(batch.sparkSession, path, batch.schema)

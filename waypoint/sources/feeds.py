@@ -110,3 +110,8 @@ def refresh_feeds(
     for part in counts[1:]:
         result = result.unionByName(part)
     return result.select("dataset", F.col("row_count").cast("bigint"))
+
+
+def location_digest(location: str) -> str:
+    """A short stable name for an input location, to keep outputs of different inputs apart."""
+    return hashlib.sha256(location.encode()).hexdigest()[:12]
