@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waypoint.plans import analytics, approximate, insights, quality, reports
+from waypoint.plans import analytics, approximate, insights, models, quality, reports
 from waypoint.sources import feeds
 from waypoint.streaming import streams
 from waypoint.sources.tables import load_tables, table_row_counts
@@ -309,3 +309,19 @@ def ride_snapshot_upsert(spark: SparkSession, location: str, table: str | None =
     """Upsert the ride_requests rows at ``location`` as one batch into the ride snapshot table."""
     target = table or f"{feeds.output_dir(spark)}/ride_snapshot-{feeds.location_digest(location)}"
     return quality.ride_snapshot(load_tables(spark, location).ride_requests, target)
+
+
+def ride_completion_model(spark: SparkSession, location: str) -> DataFrame:
+    return models.ride_completion_model(load_tables(spark, location))
+
+
+def signup_propensity_model(spark: SparkSession, location: str) -> DataFrame:
+    return models.signup_propensity_model(load_tables(spark, location))
+
+
+def hourly_demand_forecast(spark: SparkSession, location: str) -> DataFrame:
+    return models.hourly_demand_forecast(load_tables(spark, location))
+
+
+def pickup_zone_clusters(spark: SparkSession, location: str) -> DataFrame:
+    return models.pickup_zone_clusters(load_tables(spark, location))

@@ -70,3 +70,13 @@ def anti_join(df: DataFrame, keys: DataFrame, on: str, key_col: str | None = Non
     """Rows of ``df`` whose key occurs nowhere in ``keys``; null keys are kept."""
     key_col = key_col or on
     return df.join(keys, df[on] == keys[key_col], "left_anti")
+
+
+def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate to every row of ``df``.
+
+    ``scalars`` must be a global aggregate (exactly one row), so broadcasting
+    it is bounded by construction; the join is an equi-join on a constant.
+    """
+    one = "_scalar_key"
+    return df.withColumn(one, F.lit(1)).join(F.broadcast(scalars.withColumn(one, F.lit(1))), one).drop(one)

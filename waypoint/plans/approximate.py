@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypoint.functions.columns import cohort_date
+from waypoint.operators.joins import with_scalars
 from waypoint.operators.rates import with_percent_rates
 from waypoint.operators.stages import Measure, Stage, merge_totals, unpivot_stages
 from waypoint.plans import analytics
@@ -147,8 +148,8 @@ def heavy_hitter_users(t: Tables, min_share: float = 0.01) -> DataFrame:
     """
     pairs = t.ride_requests.select("user_id", "ride_id").distinct()
     per_user = pairs.groupBy("user_id").agg(F.count(F.lit(1)).cast("bigint").alias("approx_rides"))
-    total = t.ride_requests.agg(F.count_distinct("ride_id").alias("_total")).withColumn("_one", F.lit(1))
-    out = per_user.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    total = t.ride_requests.agg(F.count_distinct("ride_id").alias("_total"))
+    out = with_scalars(per_user, total)
     return out.where(F.col("approx_rides") >= F.col("_total") * F.lit(min_share)).select("user_id", "approx_rides")
 
 
