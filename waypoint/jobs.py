@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waypoint.plans import analytics, approximate, insights, models, quality, reports
+from waypoint.plans import analytics, approximate, cleaning, insights, models, quality, reports
 from waypoint.sources import feeds
 from waypoint.streaming import streams
 from waypoint.sources.tables import load_tables, table_row_counts
@@ -325,3 +325,9 @@ def hourly_demand_forecast(spark: SparkSession, location: str) -> DataFrame:
 
 def pickup_zone_clusters(spark: SparkSession, location: str) -> DataFrame:
     return models.pickup_zone_clusters(load_tables(spark, location))
+
+
+def clean_funnel_tables(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Write cleaned and quarantined copies of the five tables; return rows written per table and status."""
+    target = out or f"{feeds.output_dir(spark)}/clean-{feeds.location_digest(location)}"
+    return cleaning.write_clean_tables(spark, load_tables(spark, location), target)
