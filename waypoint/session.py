@@ -23,6 +23,44 @@ RECOMMENDED_CONF = {
 }
 
 
+# State store for the streaming jobs: keeps deduplication state on local disk
+# instead of the executor heap, so it can grow with the number of distinct keys.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Target size of one task's input split and of one shuffle partition after
+# adaptive coalescing: large enough to keep task overhead small, small enough
+# to aggregate and sort in executor memory without spilling much.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+# Share of the input bytes a report shuffles: scans keep the id and time
+# columns (not locations or review text) and partial aggregation runs first.
+SHUFFLED_FRACTION = 0.25
+# Upper bound on reduce partitions: the number of shuffle blocks is map tasks
+# times reduce partitions, and past this the block metadata costs more than
+# larger partitions do.
+MAX_SHUFFLE_PARTITIONS = 50_000
+
+
+def cluster_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of journey tables on ``total_cores`` cores.
+
+    The initial shuffle partition count aims at 256 MB of shuffled data per
+    partition, with at least two waves over the cores and at most
+    ``MAX_SHUFFLE_PARTITIONS``; adaptive execution then coalesces partitions
+    that turn out small and splits skewed ones (such as the business
+    account's rides). Apply the result to the session builder together with
+    ``RECOMMENDED_CONF``.
+    """
+    wanted = -(-int(input_bytes * SHUFFLED_FRACTION) // TARGET_PARTITION_BYTES)
+    shuffle = min(max(2 * total_cores, wanted), MAX_SHUFFLE_PARTITIONS)
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * TARGET_PARTITION_BYTES),
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+    }
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "waypoint") -> SparkSession:
     """A local session with the recommended settings, for tests and local runs."""
     builder = (
