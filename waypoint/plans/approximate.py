@@ -40,25 +40,26 @@ def approx_funnel_overview(t: Tables, rsd: float = SKETCH_RSD) -> DataFrame:
 
     Same journey as the exact overview: signups reachable from a download,
     their rides, the charges of those rides (any status) and their reviews.
-    Rides are semi-joined to the reachable users and charges to the rides, so
-    no join multiplies rows, and each stage is one sketch.
+    Rides are semi-joined to the reachable users and flagged by a join to the
+    distinct charged ride ids, so no join multiplies rows; the rider stages
+    are four sketches of one aggregation.
     """
     reach = _reachable_users(t)
     rides = t.ride_requests.select("ride_id", "user_id", "accept_ts", "dropoff_ts").join(reach, "user_id", "left_semi")
+    charged_ids = t.transactions.select("ride_id").distinct().withColumn("_charged", F.lit(True))
+    flagged = rides.join(charged_ids, "ride_id", "left")
     downloads = t.app_downloads.agg(_approx_users("app_download_key", rsd).alias("s0"))
     signed = reach.agg(_approx_users("user_id", rsd).alias("s1"))
-    riders = rides.agg(
+    riders = flagged.agg(
         _approx_users("user_id", rsd).alias("s2"),
         _approx_users(F.when(F.col("accept_ts").isNotNull(), F.col("user_id")), rsd).alias("s3"),
         _approx_users(F.when(F.col("dropoff_ts").isNotNull(), F.col("user_id")), rsd).alias("s4"),
-    )
-    charged = rides.join(t.transactions.select("ride_id"), "ride_id", "left_semi").agg(
-        _approx_users("user_id", rsd).alias("s5")
+        _approx_users(F.when(F.col("_charged"), F.col("user_id")), rsd).alias("s5"),
     )
     reviewers = t.reviews.select("ride_id", "user_id").join(rides.select("ride_id"), "ride_id", "left_semi").agg(
         _approx_users("user_id", rsd).alias("s6")
     )
-    totals = merge_totals(downloads, signed, riders, charged, reviewers)
+    totals = merge_totals(downloads, signed, riders, reviewers)
     stages = [Stage(step, name, {"total_users": Measure()}) for step, name in OVERVIEW_STEPS]
     wide = totals.select(*[F.col(f"s{s.step}").alias(f"s{s.step}_total_users") for s in stages])
     out = with_percent_rates(unpivot_stages(wide, stages), "total_users")
