@@ -95,3 +95,27 @@ def test_journey_table_keeps_unmatched_rows(golden):
     assert any(r.transaction_ride_id == 999 and r.ride_id is None for r in rows)
     assert any(r.review_ride_id == 998 and r.ride_id is None for r in rows)
     assert any(r.app_download_key == "d4" and r.signup_user_id is None for r in rows)
+
+
+def test_building_blocks(spark, golden):
+    from pyspark.sql import functions as F
+
+    from waypoint.functions.columns import cast_measure, stage_keys
+    from waypoint.operators.journey import flag_transacting_users
+    from waypoint.operators.stages import Measure, Stage, distinct_entities, nonempty_stage_counts
+
+    rides = golden.ride_requests
+    stages = [
+        Stage(1, "requested", {"rides": Measure("ride_id", F.col("request_ts").isNotNull())}),
+        Stage(2, "never", {"rides": Measure("ride_id", F.col("ride_id") < 0)}),
+    ]
+    out = nonempty_stage_counts(rides, stages).collect()
+    assert [(r.funnel_step, r.rides) for r in out] == [(1, 6)]
+    keyed = rides.select(stage_keys("ride_id", F.col("cancel_ts").isNotNull()).alias("k"))
+    assert sorted(r.k for r in keyed.collect() if r.k is not None) == [105, 106]
+    assert distinct_entities(rides, "user_id").count() == 5
+    assert rides.select(cast_measure(F.lit(7), "numeric").alias("x")).schema["x"].dataType.simpleString() == "decimal(19,0)"
+    journey = rides.select("ride_id", F.col("user_id").alias("ride_user_id"))
+    flagged = {r.ride_id: r.transacting for r in flag_transacting_users(journey, golden).collect()}
+    assert flagged[101] and flagged[103] and not flagged[104] and flagged[107]
+    assert journey.count() == len(flagged)

@@ -28,6 +28,9 @@ __all__ = [
     "location_zone",
     "reached",
     "not_cancelled",
+    "stage_keys",
+    "pad_measure",
+    "cast_measure",
 ]
 
 # The one charge status the funnel reports count as a payment, compared exactly.
@@ -54,6 +57,26 @@ def not_cancelled(cancel="cancel_ts") -> Column:
     return _c(cancel).isNull()
 
 
+def stage_keys(key, pred) -> Column:
+    """The key where the stage predicate holds, otherwise null (so distinct counts skip the row)."""
+    return F.when(_c(pred), _c(key))
+
+
+def pad_measure(fill) -> Column:
+    """A constant measure (null or zero) for stages that come before the measured entity exists."""
+    return F.lit(fill).cast("long")
+
+
+# Casts the reports apply to measures: floating rates, exact decimal operands,
+# 64-bit and 32-bit counts.
+MEASURE_TYPES = {"float": "double", "numeric": "decimal(19,0)", "bigint": "bigint", "int": "int"}
+
+
+def cast_measure(c, kind: str) -> Column:
+    """Cast a measure to one of ``MEASURE_TYPES``."""
+    return _c(c).cast(MEASURE_TYPES[kind])
+
+
 def fill_unknown(c) -> Column:
     """Replaces a null segment value with 'Unknown'."""
     return F.coalesce(_c(c), F.lit(UNKNOWN_AGE))
@@ -92,8 +115,8 @@ def safe_percent(n, d) -> Column:
 
 def rounded_ratio(n, d, scale: int = 2) -> Column:
     """Exact ratio ``n / d`` rounded half away from zero; decimal, null for a zero divisor."""
-    num = _c(n).cast("decimal(19,0)")
-    den = F.when(_c(d) != 0, _c(d)).cast("decimal(19,0)")
+    num = cast_measure(n, "numeric")
+    den = cast_measure(F.when(_c(d) != 0, _c(d)), "numeric")
     return F.round(num / den, scale)
 
 

@@ -160,6 +160,17 @@ def transacting_users(t: Tables) -> DataFrame:
     ).distinct()
 
 
+def flag_transacting_users(journey: DataFrame, t: Tables, user_col: str = "ride_user_id") -> DataFrame:
+    """Adds ``transacting``: whether the row's user owns a ride with a charge of any status.
+
+    The distinct set of such users is joined once, so the left join cannot
+    multiply journey rows; users without a charge get False.
+    """
+    users = transacting_users(t).withColumnRenamed("user_id", "_tx_user").withColumn("_tx", F.lit(True))
+    joined = journey.join(users, journey[user_col] == users._tx_user, "left")
+    return joined.withColumn("transacting", F.coalesce("_tx", F.lit(False))).drop("_tx_user", "_tx")
+
+
 JOURNEY_COLUMNS = [
     "app_download_key", "platform", "download_ts", "signup_user_id", "age_range",
     "ride_id", "ride_user_id", "request_ts", "accept_ts", "pickup_ts", "dropoff_ts", "cancel_ts",

@@ -28,12 +28,22 @@ def first_count(n: str, by: Sequence[str] = (), step_col: str = "funnel_step") -
     return F.first(n).over(w)
 
 
+def percent_of_previous(n: str, by: Sequence[str] = (), step_col: str = "funnel_step") -> Column:
+    """``n / previous step's n * 100``, unrounded; null at the first step or for a zero divisor."""
+    return safe_percent(F.col(n), previous_count(n, by, step_col))
+
+
+def percent_of_top(n: str, by: Sequence[str] = (), step_col: str = "funnel_step") -> Column:
+    """``n / first step's n * 100``, unrounded; null when the first step is zero."""
+    return safe_percent(F.col(n), first_count(n, by, step_col))
+
+
 def with_percent_rates(df: DataFrame, n: str, by: Sequence[str] = (), step_col: str = "funnel_step") -> DataFrame:
     """Adds ``percent_of_previous`` and ``percent_of_top``, unrounded, null for a zero divisor."""
     return df.withColumns(
         {
-            "percent_of_previous": safe_percent(F.col(n), previous_count(n, by, step_col)),
-            "percent_of_top": safe_percent(F.col(n), first_count(n, by, step_col)),
+            "percent_of_previous": percent_of_previous(n, by, step_col),
+            "percent_of_top": percent_of_top(n, by, step_col),
         }
     )
 

@@ -20,6 +20,36 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def count_rows() -> Column:
+    """Number of rows, repeated rows included."""
+    return F.count(F.lit(1))
+
+
+def count_keys(key) -> Column:
+    """Number of non-null values of ``key``, repeats included."""
+    return F.count(_c(key))
+
+
+def count_entities(key) -> Column:
+    """Exact number of distinct non-null values of ``key``."""
+    return F.count_distinct(_c(key))
+
+
+def count_entities_where(key, pred) -> Column:
+    """Distinct non-null ``key`` values on rows where ``pred`` holds (a null predicate does not hold)."""
+    return F.count_distinct(F.when(_c(pred), _c(key)))
+
+
+def count_keys_where(key, pred) -> Column:
+    """Non-null ``key`` values on rows where ``pred`` holds, repeats included."""
+    return F.count(F.when(_c(pred), _c(key)))
+
+
+def distinct_entities(df: DataFrame, key: str) -> DataFrame:
+    """The distinct values of one key column (null included once)."""
+    return df.select(key).distinct()
+
+
 @dataclass(frozen=True)
 class Measure:
     """Counts ``key`` where ``where`` holds; distinct counts ignore nulls."""
@@ -29,12 +59,11 @@ class Measure:
     distinct: bool = True
 
     def column(self) -> Column:
-        key = F.lit(1) if self.key is None else _c(self.key)
-        if self.where is not None:
-            key = F.when(_c(self.where), key)
-        if self.distinct and self.key is not None:
-            return F.count_distinct(key)
-        return F.count(key)
+        if self.key is None:
+            return count_rows() if self.where is None else count_keys_where(F.lit(1), self.where)
+        if self.distinct:
+            return count_entities(self.key) if self.where is None else count_entities_where(self.key, self.where)
+        return count_keys(self.key) if self.where is None else count_keys_where(self.key, self.where)
 
 
 @dataclass(frozen=True)
@@ -128,6 +157,18 @@ def unpivot_stages(
     return out.select(step_col, name_col, *by, *measure_names)
 
 
+def nonempty_stage_counts(
+    df: DataFrame, stages: Sequence[Stage], step_col: str = "funnel_step", name_col: str = "funnel_name"
+) -> DataFrame:
+    """One row per stage whose predicate accepts at least one row, with its measures.
+
+    Counting a stage over no rows gives no row at all rather than a zero,
+    the way a filtered aggregation grouped by a constant behaves.
+    """
+    wide = stage_counts(df, stages, nonempty=True)
+    return unpivot_stages(wide, stages, step_col=step_col, name_col=name_col, nonempty=True)
+
+
 def label_stage(df: DataFrame, step: int, name: str, step_col: str = "funnel_step", name_col: str = "funnel_name") -> DataFrame:
     """Adds the constant step number and label of a stage."""
     return df.select(F.lit(step).cast("int").alias(step_col), F.lit(name).alias(name_col), "*")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypoint.functions.columns import approved, cohort_date, day_start, fill_unknown, hour_of_day
+from waypoint.functions.columns import approved, cohort_date, day_start, fill_unknown, hour_of_day, pad_measure
 from waypoint.operators import journey as J
 from waypoint.operators.joins import outer_join_routed
 from waypoint.operators.rates import with_percent_rates, with_rounded_rates
@@ -23,6 +23,9 @@ from waypoint.operators.stages import (
     Measure,
     Stage,
     append_stages,
+    count_entities,
+    count_entities_where,
+    count_rows,
     merge_totals,
     order_by_segment,
     stage_counts,
@@ -170,10 +173,8 @@ def general_funnel(t: Tables) -> DataFrame:
     keys shows 0. Payment counts approved charges looked up to their rides:
     users of matched rides, and matched rides of charges that have an id.
     """
-    d = t.app_downloads.agg(
-        F.count_distinct("app_download_key").alias("u0"), F.count(F.lit(1)).alias("n0")
-    )
-    s = t.signups.agg(F.count_distinct("user_id").alias("u1"), F.count(F.lit(1)).alias("n1"))
+    d = t.app_downloads.agg(count_entities("app_download_key").alias("u0"), count_rows().alias("n0"))
+    s = t.signups.agg(count_entities("user_id").alias("u1"), count_rows().alias("n1"))
     users = J.user_summary(t).agg(
         F.count_if("requested").alias("u2"),
         F.count_if("accepted").alias("u3"),
@@ -188,13 +189,12 @@ def general_funnel(t: Tables) -> DataFrame:
     )
     charges = J.charges_by_ride(t).agg(F.sum("approved_rows").alias("n5"))
     rv = t.reviews.agg(
-        F.count_distinct("user_id").alias("u6"), F.count_distinct("ride_id").alias("r6"),
-        F.count(F.lit(1)).alias("n6"),
+        count_entities("user_id").alias("u6"), count_entities("ride_id").alias("r6"), count_rows().alias("n6"),
     )
     tot = merge_totals(d, s, users, rides, charges, rv)
     rows = []
     for step, name in OVERVIEW_STEPS:
-        ride = F.col(f"r{step}") if step >= 2 else F.lit(None)
+        ride = F.col(f"r{step}") if step >= 2 else pad_measure(None)
         exists = F.col(f"r{step}") > 0 if 2 <= step <= 4 else F.col(f"n{step}") > 0
         rows.append(
             F.struct(
@@ -259,13 +259,13 @@ def segment_totals(t: Tables, segment: dict | None = None) -> DataFrame:
     )
     uid = F.col("user_id")
     return facts.groupBy(*segment).agg(
-        F.count_distinct("app_download_key").alias("users_downloaded"),
-        F.count_distinct("signup_user_id").alias("users_signed_up"),
-        F.count_distinct(uid).alias("users_requested"),
-        F.count_distinct(F.when(F.col("accepted"), uid)).alias("users_accepted"),
-        F.count_distinct(F.when(F.col("uncancelled"), uid)).alias("users_completed"),
-        F.count_distinct(F.when(F.col("paid"), uid)).alias("users_paid"),
-        F.count_distinct("reviewer_id").alias("users_reviewed"),
+        count_entities("app_download_key").alias("users_downloaded"),
+        count_entities("signup_user_id").alias("users_signed_up"),
+        count_entities(uid).alias("users_requested"),
+        count_entities_where(uid, "accepted").alias("users_accepted"),
+        count_entities_where(uid, "uncancelled").alias("users_completed"),
+        count_entities_where(uid, "paid").alias("users_paid"),
+        count_entities("reviewer_id").alias("users_reviewed"),
         F.coalesce(F.sum("journey_rides"), F.lit(0)).cast("bigint").alias("rides_requested"),
         F.coalesce(F.sum("journey_accepted"), F.lit(0)).cast("bigint").alias("rides_accepted"),
         F.coalesce(F.sum("journey_uncancelled"), F.lit(0)).cast("bigint").alias("rides_completed"),
