@@ -157,3 +157,13 @@ def test_stream_transforms_on_golden_journey(spark):
     funnel = {r.funnel_step: r.ride_count for r in streams.ride_funnel_counts(rides).collect()}
     assert funnel == {1: 6, 2: 6, 3: 5, 4: 4}
     assert streams.distinct_rows(rides).count() == rides.count()
+
+
+def test_stream_keeps_a_bounded_number_of_versions(spark, tmp_path):
+    files = RIDE_FILES + [[_ride(5 + i, 13, "2025-03-03 10:00:00")] for i in range(3)]
+    folder, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    for i, rows in enumerate(files):
+        _land(spark, folder, "ride_requests", rows, i)
+    result = streams.hourly_demand_stream(spark, folder, out=out, checkpoint=ck, max_files_per_trigger=1)
+    assert sorted(os.listdir(out)) == ["batch=000000000004", "batch=000000000005"]
+    assert sorted(tuple(r) for r in result.collect()) == [(8, 2), (9, 1), (10, 3)]

@@ -7,7 +7,9 @@ exists, and readers take the highest committed version. Writing a version is
 idempotent: when a micro-batch is replayed after a failure it rewrites the
 same folder with the same rows, so nothing is lost or counted twice. Each
 version is built only from the stream's own state or from the previous
-version, never from the version being written.
+version, never from the version being written. A sink removes the older
+versions it wrote itself in the same run as newer ones commit, keeping the
+newest two, so a long-running stream holds a bounded number of versions.
 """
 
 from __future__ import annotations
@@ -60,11 +62,39 @@ def write_version(df: DataFrame, root: str, batch_id: int) -> None:
     df.coalesce(1).write.mode("overwrite").parquet(version_path(root, batch_id))
 
 
+# Versions a sink keeps of those it wrote itself: the newest, and the one
+# before it for readers that opened it just before the newest committed.
+KEEP_VERSIONS = 2
+
+
+class _OwnVersions:
+    """The versions one sink wrote in this run; older ones are removed as new ones commit.
+
+    Only folders this sink created in this run are deleted, so a long-running
+    stream keeps a bounded number of versions, and versions left by earlier
+    runs (which a replayed batch may read) are never touched.
+    """
+
+    def __init__(self, root: str):
+        self.root = root
+        self.written: list[int] = []
+
+    def committed(self, spark, batch_id: int) -> None:
+        if batch_id not in self.written:
+            self.written.append(batch_id)
+        while len(self.written) > KEEP_VERSIONS:
+            old = self.written.pop(0)
+            fs, p = _fs(spark, version_path(self.root, old))
+            fs.delete(p, True)
+
+
 def snapshot_sink(root: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch function for complete-mode aggregates: each batch is the whole table."""
+    own = _OwnVersions(root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_version(batch, root, batch_id)
+        own.committed(batch.sparkSession, batch_id)
 
     return sink
 
@@ -76,12 +106,15 @@ def additive_sink(root: str, keys: list[str], measures: list[str], schema: str)
     committed version; the sum becomes this batch's version.
     """
 
+    own = _OwnVersions(root)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         delta = batch.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
         prev = read_latest(spark, root, schema, before=batch_id)
         merged = prev.unionByName(delta).groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
         write_version(merged, root, batch_id)
+        own.committed(spark, batch_id)
 
     return sink
 
