@@ -331,3 +331,7 @@ def clean_funnel_tables(spark: SparkSession, location: str, out: str | None = No
     """Write cleaned and quarantined copies of the five tables; return rows written per table and status."""
     target = out or f"{feeds.output_dir(spark)}/clean-{feeds.location_digest(location)}"
     return cleaning.write_clean_tables(spark, load_tables(spark, location), target)
+
+
+def zone_hour_supply(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.zone_hour_supply(load_tables(spark, location))

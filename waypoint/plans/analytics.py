@@ -313,6 +313,30 @@ def top_routes(t: Tables) -> DataFrame:
     return top_with_ties(pairs, "rides", 20, "route_rank")
 
 
+def zone_hour_supply(t: Tables) -> DataFrame:
+    """Demand against answered supply per pickup zone and hour of day, the inputs of a surge table.
+
+    Each ride counts once, from its current row, when its pickup location
+    parses and it has a request time. ``unanswered`` rides were never
+    accepted; ``demand_ratio`` is requests per accepted ride, null when no
+    ride in the cell was accepted. The current rows are chosen by a grouped
+    max on ride_id, so the business account's rides spread over all tasks.
+    """
+    rides = current_rides(t.ride_requests).where(F.col("request_ts").isNotNull()).select(
+        location_zone("pickup_location").alias("pickup_zone"), hour_of_day("request_ts").alias("request_hour"),
+        F.col("accept_ts").isNotNull().alias("_accepted"),
+    ).where(F.col("pickup_zone").isNotNull())
+    cells = rides.groupBy("pickup_zone", "request_hour").agg(
+        F.count(F.lit(1)).cast("bigint").alias("requests"), F.count_if("_accepted").cast("bigint").alias("accepted"),
+    )
+    return cells.select(
+        "pickup_zone", "request_hour", "requests", "accepted",
+        (F.col("requests") - F.col("accepted")).alias("unanswered"),
+        safe_percent(F.col("accepted"), F.col("requests")).alias("acceptance_rate"),
+        F.try_divide(F.col("requests").cast("double"), F.col("accepted").cast("double")).alias("demand_ratio"),
+    )
+
+
 WEEK_STEPS = ["downloads", "signups", "ride_requested", "ride_accepted", "ride_completed", "payment", "review"]
 
 
@@ -535,3 +559,15 @@ WITH u AS (SELECT user_id, COUNT(DISTINCT CASE WHEN dropoff_ts IS NOT NULL THEN
 b AS (SELECT completed_rides, COUNT(*)::BIGINT AS users FROM u GROUP BY 1)
 SELECT *, (completed_rides * users)::DOUBLE / NULLIF(SUM(completed_rides * users) OVER (), 0) * 100 AS share_of_completed FROM b
 """
+
+ZONE_HOUR_SUPPLY_SQL = f"""
+WITH c AS ({quality.CURRENT_RIDES_SQL}),
+z AS (SELECT {_ZONE_SQL.format(c='pickup_location')} AS pickup_zone,
+    EXTRACT(HOUR FROM request_ts)::INTEGER AS request_hour, accept_ts IS NOT NULL AS accepted
+    FROM c WHERE request_ts IS NOT NULL)
+SELECT pickup_zone, request_hour, COUNT(*)::BIGINT AS requests, COUNT(*) FILTER (WHERE accepted)::BIGINT AS accepted,
+    (COUNT(*) - COUNT(*) FILTER (WHERE accepted))::BIGINT AS unanswered,
+    COUNT(*) FILTER (WHERE accepted)::DOUBLE / COUNT(*) * 100 AS acceptance_rate,
+    COUNT(*)::DOUBLE / NULLIF(COUNT(*) FILTER (WHERE accepted), 0) AS demand_ratio
+FROM z WHERE pickup_zone IS NOT NULL GROUP BY 1, 2
+"""
