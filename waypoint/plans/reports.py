@@ -15,7 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypoint.functions.columns import approved, cohort_date, day_start, fill_unknown, hour_of_day, pad_measure
+from waypoint.functions.columns import (
+    approved,
+    cohort_date,
+    day_start,
+    fill_unknown,
+    hour_of_day,
+    pad_measure,
+    stage_keys,
+)
 from waypoint.operators import journey as J
 from waypoint.operators.joins import outer_join_routed
 from waypoint.operators.rates import with_percent_rates, with_rounded_rates
@@ -257,19 +265,58 @@ def segment_totals(t: Tables, segment: dict | None = None) -> DataFrame:
             "journey_rides", "journey_accepted", "journey_uncancelled", "journey_paid",
         )
     )
-    uid = F.col("user_id")
-    return facts.groupBy(*segment).agg(
-        count_entities("app_download_key").alias("users_downloaded"),
-        count_entities("signup_user_id").alias("users_signed_up"),
-        count_entities(uid).alias("users_requested"),
-        count_entities_where(uid, "accepted").alias("users_accepted"),
-        count_entities_where(uid, "uncancelled").alias("users_completed"),
-        count_entities_where(uid, "paid").alias("users_paid"),
-        count_entities("reviewer_id").alias("users_reviewed"),
-        F.coalesce(F.sum("journey_rides"), F.lit(0)).cast("bigint").alias("rides_requested"),
-        F.coalesce(F.sum("journey_accepted"), F.lit(0)).cast("bigint").alias("rides_accepted"),
-        F.coalesce(F.sum("journey_uncancelled"), F.lit(0)).cast("bigint").alias("rides_completed"),
-        F.coalesce(F.sum("journey_paid"), F.lit(0)).cast("bigint").alias("rides_paid"),
+    return _segment_counts(facts, list(segment))
+
+
+# Distinct-id measures of the segment totals: output column, id column, and
+# the flag that must hold for the id to count (None counts every id).
+SEGMENT_USER_MEASURES = [
+    ("users_downloaded", "app_download_key", None),
+    ("users_signed_up", "signup_user_id", None),
+    ("users_requested", "user_id", None),
+    ("users_accepted", "user_id", "accepted"),
+    ("users_completed", "user_id", "uncancelled"),
+    ("users_paid", "user_id", "paid"),
+    ("users_reviewed", "reviewer_id", None),
+]
+SEGMENT_RIDE_MEASURES = [
+    ("rides_requested", "journey_rides"), ("rides_accepted", "journey_accepted"),
+    ("rides_completed", "journey_uncancelled"), ("rides_paid", "journey_paid"),
+]
+
+
+def _segment_counts(facts: DataFrame, segment: list[str]) -> DataFrame:
+    """Distinct users per measure and summed ride totals per segment, in two aggregations.
+
+    Each fact row becomes one row per non-null id it carries, tagged with its
+    measure, plus one row with its ride totals. The first aggregation groups
+    by segment, measure and id, so a repeated id collapses map-side and the
+    ride rows of a segment fold into one; the second counts ids per measure.
+    This counts the seven distinct measures without copying every fact row
+    once per measure.
+    """
+    no_s, no_l = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+    items = []
+    for i, (_, key, flag) in enumerate(SEGMENT_USER_MEASURES):
+        k = F.col(key) if flag is None else stage_keys(key, F.col(flag))
+        is_text = key == "app_download_key"
+        items.append(F.struct(
+            F.lit(i).alias("m"), (k if is_text else no_s).alias("ks"), (no_s if is_text else k).alias("kl"),
+            *[no_l.alias(c) for _, c in SEGMENT_RIDE_MEASURES],
+        ))
+    items.append(F.struct(
+        F.lit(len(SEGMENT_USER_MEASURES)).alias("m"), no_s.alias("ks"), no_l.alias("kl"),
+        *[F.col(c).cast("bigint").alias(c) for _, c in SEGMENT_RIDE_MEASURES],
+    ))
+
+    def keep(x):
+        return x.ks.isNotNull() | x.kl.isNotNull() | (x.m == F.lit(len(SEGMENT_USER_MEASURES)))
+
+    exploded = facts.select(*segment, F.explode(F.filter(F.array(*items), keep)).alias("_x")).select(*segment, "_x.*")
+    ids = exploded.groupBy(*segment, "m", "ks", "kl").agg(*[F.sum(c).alias(c) for _, c in SEGMENT_RIDE_MEASURES])
+    return ids.groupBy(*segment).agg(
+        *[F.count_if(F.col("m") == i).alias(name) for i, (name, _, _) in enumerate(SEGMENT_USER_MEASURES)],
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name) for name, c in SEGMENT_RIDE_MEASURES],
     )
 
 
