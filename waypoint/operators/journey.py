@@ -97,21 +97,29 @@ def user_summary(t: Tables) -> DataFrame:
     )
 
 
+def ride_owners(t: Tables) -> DataFrame:
+    """Distinct (ride_id, ride_user_id) pairs of ride_requests.
+
+    Review attribution and the orphan checks all read this one table, so a
+    plan that needs several of them scans and shuffles the rides once.
+    """
+    return t.ride_requests.select("ride_id", F.col("user_id").alias("ride_user_id")).distinct()
+
+
 def reviewer_pairs(t: Tables) -> DataFrame:
     """Distinct (ride owner, reviewer) pairs of reviews whose ride is in ride_requests."""
-    owners = t.ride_requests.select("ride_id", F.col("user_id").alias("ride_user_id")).distinct()
     reviewers = t.reviews.select("ride_id", F.col("user_id").alias("reviewer_id"))
-    return reviewers.join(owners, "ride_id").select("ride_user_id", "reviewer_id").distinct()
+    return reviewers.join(ride_owners(t), "ride_id").select("ride_user_id", "reviewer_id").distinct()
 
 
 def orphan_reviews(t: Tables) -> DataFrame:
     """Reviews whose ride_id is in no ride_requests row."""
-    return anti_join(t.reviews, t.ride_requests.select("ride_id").distinct(), "ride_id")
+    return anti_join(t.reviews, ride_owners(t), "ride_id")
 
 
 def orphan_transactions(t: Tables) -> DataFrame:
     """Transactions whose ride_id is in no ride_requests row."""
-    return anti_join(t.transactions, t.ride_requests.select("ride_id").distinct(), "ride_id")
+    return anti_join(t.transactions, ride_owners(t), "ride_id")
 
 
 def signup_segments(t: Tables) -> DataFrame:
