@@ -335,3 +335,7 @@ def clean_funnel_tables(spark: SparkSession, location: str, out: str | None = No
 
 def zone_hour_supply(spark: SparkSession, location: str) -> DataFrame:
     return analytics.zone_hour_supply(load_tables(spark, location))
+
+
+def review_ratings_by_segment(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.review_ratings_by_segment(load_tables(spark, location))

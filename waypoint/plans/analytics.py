@@ -337,6 +337,31 @@ def zone_hour_supply(t: Tables) -> DataFrame:
     )
 
 
+def review_ratings_by_segment(t: Tables) -> DataFrame:
+    """Reviews, mean rating and share of one- and two-star ratings per reviewer platform and age range.
+
+    Each review_id counts once. The reviewer's segment comes from their
+    signup and its install, both reduced to one row per key before the join;
+    reviews by unknown users fall in the null segment. A null rating counts
+    as a review but not as a rating.
+    """
+    reviews = t.reviews.groupBy("review_id").agg(F.min("user_id").alias("user_id"), F.min("rating").alias("rating"))
+    users = t.signups.groupBy("user_id").agg(F.min("session_id").alias("session_id"), F.min("age_range").alias("age_range"))
+    installs = t.app_downloads.groupBy("app_download_key").agg(F.min("platform").alias("platform"))
+    seg = users.join(installs, users.session_id == installs.app_download_key, "left").select("user_id", "platform", "age_range")
+    rated = reviews.join(seg, "user_id", "left")
+    out = rated.groupBy("platform", "age_range").agg(
+        F.count(F.lit(1)).cast("bigint").alias("reviews"),
+        F.count("rating").cast("bigint").alias("rated_reviews"),
+        F.avg("rating").alias("mean_rating"),
+        F.count_if(F.col("rating") <= 2).cast("bigint").alias("_low"),
+    )
+    return out.select(
+        "platform", "age_range", "reviews", "rated_reviews", "mean_rating",
+        safe_percent(F.col("_low"), F.col("rated_reviews")).alias("low_rating_share"),
+    )
+
+
 WEEK_STEPS = ["downloads", "signups", "ride_requested", "ride_accepted", "ride_completed", "payment", "review"]
 
 
@@ -571,3 +596,14 @@ SELECT pickup_zone, request_hour, COUNT(*)::BIGINT AS requests, COUNT(*) FILTER
     COUNT(*)::DOUBLE / NULLIF(COUNT(*) FILTER (WHERE accepted), 0) AS demand_ratio
 FROM z WHERE pickup_zone IS NOT NULL GROUP BY 1, 2
 """
+
+REVIEW_RATINGS_BY_SEGMENT_SQL = """
+WITH r AS (SELECT review_id, MIN(user_id) AS user_id, MIN(rating) AS rating FROM reviews GROUP BY review_id),
+u AS (SELECT user_id, MIN(session_id) AS session_id, MIN(age_range) AS age_range FROM signups GROUP BY user_id),
+d AS (SELECT app_download_key, MIN(platform) AS platform FROM app_downloads GROUP BY app_download_key),
+s AS (SELECT u.user_id, d.platform, u.age_range FROM u LEFT JOIN d ON u.session_id = d.app_download_key)
+SELECT s.platform, s.age_range, COUNT(*)::BIGINT AS reviews, COUNT(r.rating)::BIGINT AS rated_reviews,
+    AVG(r.rating)::DOUBLE AS mean_rating,
+    COUNT(*) FILTER (WHERE r.rating <= 2)::DOUBLE / NULLIF(COUNT(r.rating), 0) * 100 AS low_rating_share
+FROM r LEFT JOIN s ON r.user_id = s.user_id GROUP BY 1, 2
+"""
