@@ -68,6 +68,7 @@ CASES = [
     (jobs.top_routes, analytics.TOP_ROUTES_SQL),
     (jobs.zone_hour_supply, analytics.ZONE_HOUR_SUPPLY_SQL),
     (jobs.review_ratings_by_segment, analytics.REVIEW_RATINGS_BY_SEGMENT_SQL),
+    (jobs.driver_supply_by_hour, analytics.DRIVER_SUPPLY_BY_HOUR_SQL),
     (jobs.weekly_funnel_trend, analytics.WEEKLY_FUNNEL_TREND_SQL),
     (jobs.ride_status_by_day, analytics.RIDE_STATUS_BY_DAY_SQL),
     (jobs.rides_per_user_histogram, analytics.RIDES_PER_USER_HISTOGRAM_SQL),

@@ -339,3 +339,7 @@ def zone_hour_supply(spark: SparkSession, location: str) -> DataFrame:
 
 def review_ratings_by_segment(spark: SparkSession, location: str) -> DataFrame:
     return analytics.review_ratings_by_segment(load_tables(spark, location))
+
+
+def driver_supply_by_hour(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.driver_supply_by_hour(load_tables(spark, location))

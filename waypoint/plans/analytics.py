@@ -337,6 +337,25 @@ def zone_hour_supply(t: Tables) -> DataFrame:
     )
 
 
+def driver_supply_by_hour(t: Tables) -> DataFrame:
+    """Drivers who accepted rides, accepted rides and rides per active driver, per request hour.
+
+    Each ride counts once, from its current row, when it has a request time
+    and was accepted by a known driver. Drivers are counted distinctly per
+    hour of day over the whole period.
+    """
+    rides = current_rides(t.ride_requests).where(
+        F.col("request_ts").isNotNull() & F.col("accept_ts").isNotNull() & F.col("driver_id").isNotNull()
+    ).select(hour_of_day("request_ts").alias("request_hour"), "driver_id")
+    per_driver = rides.groupBy("request_hour", "driver_id").agg(F.count(F.lit(1)).alias("_n"))
+    out = per_driver.groupBy("request_hour").agg(
+        F.count(F.lit(1)).cast("bigint").alias("active_drivers"), F.sum("_n").cast("bigint").alias("accepted_rides")
+    )
+    return out.withColumn(
+        "rides_per_driver", F.try_divide(F.col("accepted_rides").cast("double"), F.col("active_drivers").cast("double"))
+    )
+
+
 def review_ratings_by_segment(t: Tables) -> DataFrame:
     """Reviews, mean rating and share of one- and two-star ratings per reviewer platform and age range.
 
@@ -607,3 +626,10 @@ SELECT s.platform, s.age_range, COUNT(*)::BIGINT AS reviews, COUNT(r.rating)::BI
     COUNT(*) FILTER (WHERE r.rating <= 2)::DOUBLE / NULLIF(COUNT(r.rating), 0) * 100 AS low_rating_share
 FROM r LEFT JOIN s ON r.user_id = s.user_id GROUP BY 1, 2
 """
+
+DRIVER_SUPPLY_BY_HOUR_SQL = f"""
+WITH c AS ({quality.CURRENT_RIDES_SQL})
+SELECT EXTRACT(HOUR FROM request_ts)::INTEGER AS request_hour, COUNT(DISTINCT driver_id)::BIGINT AS active_drivers,
+    COUNT(*)::BIGINT AS accepted_rides, COUNT(*)::DOUBLE / COUNT(DISTINCT driver_id) AS rides_per_driver
+FROM c WHERE request_ts IS NOT NULL AND accept_ts IS NOT NULL AND driver_id IS NOT NULL GROUP BY 1
+"""
