@@ -126,3 +126,24 @@ def test_hour_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert hours == {2}
+
+
+def test_waits_and_hour_windows_ignore_daylight_saving(spark):
+    from waypoint.plans import analytics
+    from waypoint.streaming import streams
+
+    rows = {name: [] for name in SCHEMAS}
+    # accepted 80 wall-clock minutes after a request made just before the spring-forward change
+    rows["ride_requests"] = [(100, 1, 7, datetime(2025, 3, 9, 1, 50), datetime(2025, 3, 9, 3, 10),
+                              None, None, None, None, None),
+                             (101, 1, 7, datetime(2025, 3, 9, 2, 30), None, None, None, None, None, None)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        t = _tables(spark, rows)
+        waits = [r.wait_us for r in analytics.acceptance_waits(t).collect()]
+        windows = {r.window_start for r in streams.request_window_counts(t.ride_requests).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert waits == [80 * 60 * 1_000_000]
+    assert windows == {datetime(2025, 3, 9, 1, 0), datetime(2025, 3, 9, 2, 0)}

@@ -23,6 +23,7 @@ __all__ = [
     "rounded_ratio",
     "conversion_rate",
     "drop_off_rate",
+    "micros_between",
     "seconds_between",
     "ride_status",
     "location_zone",
@@ -103,7 +104,8 @@ def weekday_iso(ts) -> Column:
 
 
 def hour_start(ts) -> Column:
-    """The timestamp truncated to its clock hour, still zone-free."""
+    """The timestamp truncated to its clock hour, still zone-free (``date_trunc`` would pass
+    through the session time zone and move hours that a daylight-saving change skips)."""
     t = _c(ts)
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
@@ -132,10 +134,18 @@ def drop_off_rate(n, p, percent: bool = False) -> Column:
     return (r * 100 if percent else r).cast("double")
 
 
+def micros_between(start, end) -> Column:
+    """Wall-clock ``end - start`` in microseconds; null if either is null.
+
+    The difference is taken on the zone-free values, so it does not depend on
+    the session time zone or its daylight-saving changes.
+    """
+    return F.timestamp_diff("MICROSECOND", _c(start), _c(end))
+
+
 def seconds_between(start, end) -> Column:
     """``end - start`` in seconds with microseconds as the fraction; null if either is null."""
-    micros = F.unix_micros(_c(end).cast("timestamp")) - F.unix_micros(_c(start).cast("timestamp"))
-    return micros.cast("double") / F.lit(1_000_000.0)
+    return micros_between(start, end).cast("double") / F.lit(1_000_000.0)
 
 
 def ride_status(dropoff="dropoff_ts", cancel="cancel_ts", pickup="pickup_ts", accept="accept_ts") -> Column:

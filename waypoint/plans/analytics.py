@@ -17,6 +17,7 @@ from waypoint.functions.columns import (
     approved,
     hour_of_day,
     location_zone,
+    micros_between,
     ride_status,
     safe_percent,
     weekday_iso,
@@ -32,10 +33,6 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
-def _micros(ts) -> F.Column:
-    return F.unix_micros(F.col(ts).cast("timestamp"))
-
-
 def top_with_ties(df: DataFrame, value: str, k: int, rank_col: str, by: list[str] | None = None) -> DataFrame:
     """Rows whose rank by descending ``value`` is at most ``k``, ties included.
 
@@ -162,7 +159,7 @@ def acceptance_waits(t: Tables) -> DataFrame:
     ).select("ride_id", "request_ts", "accept_ts").distinct()
     return units.select(
         hour_of_day("request_ts").alias("request_hour"),
-        (_micros("accept_ts") - _micros("request_ts")).alias("wait_us"),
+        micros_between("request_ts", "accept_ts").alias("wait_us"),
     )
 
 
@@ -263,7 +260,7 @@ def time_to_first_ride_by_platform(t: Tables) -> DataFrame:
         "app_download_key", "platform", "download_ts"
     ).distinct()
     joined = units.join(per_key, units.app_download_key == per_key.session_id)
-    delays = joined.select("platform", (_micros("_first") - _micros("download_ts")).alias("delay_us"))
+    delays = joined.select("platform", micros_between("download_ts", "_first").alias("delay_us"))
     counts = delays.groupBy("platform").agg(F.count(F.lit(1)).cast("bigint").alias("riders"))
     q = exact_quantiles(delays, ["platform"], "delay_us", {"median": 50, "p90": 90}, 60 * MICROS_PER_SECOND)
     out = counts.join(q, counts.platform.eqNullSafe(q.platform)).select(counts.platform, "riders", "median", "p90")

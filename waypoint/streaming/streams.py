@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypoint.functions.columns import APPROVED, hour_of_day
+from waypoint.functions.columns import APPROVED, hour_of_day, hour_start
 from waypoint.sources.tables import SCHEMAS, read_table_stream
 from waypoint.streaming.sinks import (
     additive_sink,
@@ -79,7 +79,7 @@ def revenue_counts(transactions: DataFrame) -> DataFrame:
 def request_window_counts(rides: DataFrame) -> DataFrame:
     """Distinct rides per clock hour of request time (wall time)."""
     pairs = rides.where(F.col("request_ts").isNotNull()).select(
-        F.date_trunc("hour", "request_ts").cast("timestamp_ntz").alias("window_start"), "ride_id"
+        hour_start("request_ts").alias("window_start"), "ride_id"
     )
     return pairs.dropDuplicates(["window_start", "ride_id"]).groupBy("window_start").agg(
         F.count(F.lit(1)).cast("bigint").alias("requests")
