@@ -1,4 +1,4 @@
-"""Physical plans: no Python evaluation, and every scan reads only the columns it needs."""
+"""Physical plans: no Python evaluation, no nested-loop joins, and every scan reads only the columns it needs."""
 
 from __future__ import annotations
 
@@ -41,3 +41,40 @@ def test_ride_scans_are_pruned(spark, job):
         columns = re.search(r"FileScan parquet \[([^\]]*)\]", line).group(1).split(",")
         assert not any(c.startswith(("pickup_location", "dropoff_location")) for c in columns)
         assert len(columns) < 10
+
+
+
+def _depth(line: str) -> int:
+    return len(line) - len(line.lstrip(" :+-"))
+
+
+def _broadcast_sides(plan: str, join: str) -> list[str]:
+    """The text of each broadcast subtree under every ``join`` node of a plan string."""
+    lines = plan.splitlines()
+    sides = []
+    for i, line in enumerate(lines):
+        if join not in line:
+            continue
+        child = None
+        for j in range(i + 1, len(lines)):
+            if _depth(lines[j]) <= _depth(line):
+                break
+            if child is None or _depth(lines[j]) == child:
+                child = _depth(lines[j])
+                if "BroadcastExchange" in lines[j]:
+                    end = j + 1
+                    while end < len(lines) and _depth(lines[end]) > child:
+                        end += 1
+                    sides.append("\n".join(lines[j:end]))
+    return sides
+
+
+@pytest.mark.parametrize("job", BATCH_JOBS, ids=[j.__name__ for j in BATCH_JOBS])
+def test_nested_loop_joins_only_broadcast_one_row(spark, job):
+    """A nested-loop join may only attach a global aggregate (one row); no cartesian products."""
+    plan = _plan(spark, job)
+    assert "CartesianProduct" not in plan
+    count = plan.count("BroadcastNestedLoopJoin")
+    sides = _broadcast_sides(plan, "BroadcastNestedLoopJoin")
+    assert len(sides) == count
+    assert all("HashAggregate(keys=[]," in side for side in sides)

@@ -64,7 +64,12 @@ def upsert(
         )
     else:
         merged = incoming
-    merged = merged.repartition(BUCKET_COL).checkpoint(eager=True)
+    # Each bucket is spread over several write tasks, so the write keeps the
+    # cluster's parallelism however few buckets there are: one task per bucket
+    # would write a 1/buckets share of a very large table alone.
+    spread = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // buckets)
+    part = F.pmod(F.xxhash64(F.col(key), F.lit("spread")), F.lit(spread))
+    merged = merged.repartition(buckets * spread, BUCKET_COL, part).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
