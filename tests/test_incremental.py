@@ -1,4 +1,4 @@
-"""Streams, upserts and clusters: batch order, replays and restarts change nothing.
+"""Streams, upserts, feed refreshes and clusters: batch order, replays and restarts change nothing.
 
 Streams read table folders that gain files between runs; each run restarts
 from the checkpoint of the run before, and the final tables must equal the
@@ -167,3 +167,30 @@ def test_stream_keeps_a_bounded_number_of_versions(spark, tmp_path):
     result = streams.hourly_demand_stream(spark, folder, out=out, checkpoint=ck, max_files_per_trigger=1)
     assert sorted(os.listdir(out)) == ["batch=000000000004", "batch=000000000005"]
     assert sorted(tuple(r) for r in result.collect()) == [(8, 2), (9, 1), (10, 3)]
+
+
+def test_dashboard_refresh_counts_reruns_and_resumes(spark, tmp_path):
+    import duckdb
+
+    from waypoint import jobs
+    from waypoint.plans import reports
+    from waypoint.sources.tables import TABLE_NAMES
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    con = duckdb.connect()
+    for name in TABLE_NAMES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    want = sorted(con.execute(reports.DASHBOARD_FEED_COUNTS_SQL).fetchall())
+    con.close()
+
+    out = str(tmp_path / "dashboard")
+    first = sorted(tuple(r) for r in jobs.dashboard_refresh(spark, folder, out).collect())
+    assert first == want
+    kept = os.path.join(out, "ride_payments", "_SUCCESS")
+    kept_mtime = os.stat(kept).st_mtime_ns
+    # a run stopped before this feed committed: its folder lacks the commit marker
+    os.remove(os.path.join(out, "general_funnel", "_SUCCESS"))
+    again = sorted(tuple(r) for r in jobs.dashboard_refresh(spark, folder, out).collect())
+    assert again == want
+    assert os.path.exists(os.path.join(out, "general_funnel", "_SUCCESS"))
+    assert os.stat(kept).st_mtime_ns == kept_mtime

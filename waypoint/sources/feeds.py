@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,21 +92,26 @@ def refresh_feeds(
     After a feed commits, a marker ``out/_state/<name>-<fingerprint>`` records
     its row count. On a rerun with the same input a feed that is complete and
     has its marker is kept; every other feed is written again, replacing any
-    partial output of a stopped run.
+    partial output of a stopped run. The feeds are independent, so their jobs
+    are submitted together from driver threads and share the executors: one
+    feed's small final stages do not leave the cluster idle.
     """
     out = out.rstrip("/")
-    counts = []
-    for name, build in feeds.items():
+
+    def refresh(name: str, build: Callable[[], DataFrame]) -> str:
         target = f"{out}/{name}"
         marker = f"{out}/_state/{name}-{fingerprint}"
         if not (is_complete(spark, target) and is_complete(spark, marker)):
             export_dataset(build(), target, format)
-            written = spark.read.format(format).load(target)
-            n = written.count()
+            n = spark.read.format(format).load(target).count()
             spark.createDataFrame([(name, n)], "dataset string, row_count bigint").coalesce(1).write.mode(
                 "overwrite"
             ).parquet(marker)
-        counts.append(spark.read.parquet(marker))
+        return marker
+
+    with ThreadPoolExecutor(max_workers=max(1, len(feeds))) as pool:
+        markers = list(pool.map(lambda item: refresh(*item), feeds.items()))
+    counts = [spark.read.parquet(marker) for marker in markers]
     result = counts[0]
     for part in counts[1:]:
         result = result.unionByName(part)
