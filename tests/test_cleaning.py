@@ -40,3 +40,19 @@ def test_spellings_and_quarantine(spark):
     assert rides[101].row_status == "clean"
     reviews = _by(out["reviews"], "review_id")
     assert reviews[2].quarantine_reasons == ["unknown_ride"]
+
+
+def test_written_tables_equal_cleaned_tables(spark, tmp_path):
+    from collections import Counter
+
+    tables = tables_from_frames(frames(spark, {name: list(v) for name, v in GOLDEN.items()}))
+    want = cleaning.clean_tables(tables)
+    out = str(tmp_path / "clean")
+    counts = {(r.table_name, r.row_status): r.rows for r in cleaning.write_clean_tables(spark, tables, out).collect()}
+    expected_counts = {}
+    for name, df in want.items():
+        written = spark.read.parquet(f"{out}/{name}").select(*df.columns)
+        assert Counter(map(repr, written.collect())) == Counter(map(repr, df.collect()))
+        for r in df.groupBy("row_status").count().collect():
+            expected_counts[(name, r.row_status)] = r["count"]
+    assert counts == expected_counts

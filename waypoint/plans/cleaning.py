@@ -11,6 +11,8 @@ quarantined rows come from the same pass over the raw table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,15 +123,22 @@ def clean_tables(t: Tables) -> dict[str, DataFrame]:
 
 
 def write_clean_tables(spark: SparkSession, t: Tables, out: str) -> DataFrame:
-    """Write every cleaned table to ``out/<table>`` and return rows per table and status as written."""
+    """Write every cleaned table to ``out/<table>`` and return rows per table and status as written.
+
+    The five writes are independent jobs, submitted together from driver
+    threads so they share the executors instead of running one after another.
+    """
     out = out.rstrip("/")
-    parts = []
-    for name, df in clean_tables(t).items():
-        feeds.export_dataset(df, f"{out}/{name}", partition_by=[STATUS_COL])
-        written = spark.read.parquet(f"{out}/{name}")
-        parts.append(written.groupBy(F.lit(name).alias("table_name"), STATUS_COL).agg(
+    tables = clean_tables(t)
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        list(pool.map(lambda item: feeds.export_dataset(item[1], f"{out}/{item[0]}", partition_by=[STATUS_COL]),
+                      tables.items()))
+    parts = [
+        spark.read.parquet(f"{out}/{name}").groupBy(F.lit(name).alias("table_name"), STATUS_COL).agg(
             F.count(F.lit(1)).cast("bigint").alias("rows")
-        ))
+        )
+        for name in tables
+    ]
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
