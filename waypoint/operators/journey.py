@@ -101,9 +101,13 @@ def ride_owners(t: Tables) -> DataFrame:
     """Distinct (ride_id, ride_user_id) pairs of ride_requests.
 
     Review attribution and the orphan checks all read this one table, so a
-    plan that needs several of them scans and shuffles the rides once.
+    plan that needs several of them scans and shuffles the rides once. A null
+    ride_id matches no equi-join, so it is dropped here explicitly: an inner
+    join would infer that filter and an anti join would not, and the two
+    uses would then stop sharing one exchange.
     """
-    return t.ride_requests.select("ride_id", F.col("user_id").alias("ride_user_id")).distinct()
+    rides = t.ride_requests.where(F.col("ride_id").isNotNull())
+    return rides.select("ride_id", F.col("user_id").alias("ride_user_id")).distinct()
 
 
 def reviewer_pairs(t: Tables) -> DataFrame:
