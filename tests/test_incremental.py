@@ -128,6 +128,25 @@ def test_ride_snapshot_upsert_ignores_batch_order_and_replays(spark, tmp_path):
     assert len(want) == 4
 
 
+
+def test_ride_snapshot_spreads_buckets_over_write_tasks(spark, tmp_path):
+    """With more shuffle partitions than buckets, each bucket is written by several tasks; rows stay the same."""
+    batches = [spark.createDataFrame(rows, SCHEMAS["ride_requests"]) for rows in RIDE_FILES]
+    every = batches[0].unionByName(batches[1]).unionByName(batches[2])
+    want = _rows(current_rides(every))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        path = str(tmp_path / "spread")
+        for b in batches:
+            quality.ride_snapshot(b, path, buckets=2)
+        replayed = quality.ride_snapshot(batches[2], path, buckets=2)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert _rows(replayed) == want
+    buckets = [d for d in os.listdir(path) if d.startswith("_bucket=")]
+    assert 1 <= len(buckets) <= 2
+
 def test_connected_components_against_brute_force(spark):
     # accounts 1-4 form a chain through installs a, b, c; 6 and 7 share d; 5 is alone
     edges = [(1, "a"), (2, "a"), (2, "b"), (3, "b"), (3, "c"), (4, "c"), (6, "d"), (7, "d"), (7, "d"), (5, None)]
