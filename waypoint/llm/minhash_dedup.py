@@ -7,13 +7,13 @@ Jaccard similarity reaches a threshold. The steps:
    key for each band of values. Documents with equal sets form one class, and
    only its smallest document goes on, so thousands of copies cost one row.
 2. Documents that share a band key are candidates. In each bucket every
-   document is first compared with the bucket's smallest one only. Those that
-   are still in different groups are then compared with each other, leaving
-   out the bucket's largest group against itself. A bucket of many near copies
-   thus needs one comparison for each document, and no possible link between
-   two groups is skipped.
-3. A candidate's MinHash values are compared batch by batch. It is dropped as
-   soon as the posterior probability of reaching the threshold falls below
+   document is first compared only with the one that has the most company over
+   all its bands, which is the original rather than one of its edited copies.
+   Near copies thus need one comparison for each document, not for each pair.
+3. Documents that share a bucket but are still in different groups are compared
+   with each other on more MinHash values, in blocks and without writing out
+   the pairs, so that documents that merely share a passage cost little.
+4. MinHash values are compared batch by batch. A pair is dropped as soon as the posterior probability of reaching the threshold falls below
    ``MISS``; the survivors are checked on their full shingle sets.
 """
 
@@ -34,6 +34,10 @@ from waypoint.session import checkpoint_dir
 
 # 25 bands of 5 values: a pair at similarity 0.8 shares no band once in 20,000.
 BANDS, ROWS = 25, 5
+# Values, of one byte each, for documents still apart after the first comparisons.
+FINE = 512
+# Documents of one bucket compared in one place; larger buckets are split.
+BLOCK = 2048
 # A candidate is dropped when its chance of reaching the threshold is below this.
 MISS = 1e-5
 # Number of hash buckets by which texts are picked for the exact check. It
@@ -41,8 +45,8 @@ MISS = 1e-5
 FILTER_BUCKETS = 1 << 20
 
 _rng = np.random.default_rng(11)
-_SCALE = _rng.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFT = _rng.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
+_SCALE = _rng.integers(0, 1 << 31, FINE, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFT = _rng.integers(0, 1 << 32, FINE, dtype=np.uint32)
 _PLACE = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F,
                    0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
 
@@ -71,6 +75,15 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, int, np.nda
         yield first, last, code, np.searchsorted(doc, np.arange(len(counts) + 1))
 
 
+def _minhash(codes: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+    """``n`` MinHash values of each of the non-empty sets that begin at ``at`` in ``codes``."""
+    low = codes.astype(np.uint32)
+    values = np.empty((len(at), n), np.uint32)
+    for k in range(n):
+        values[:, k] = np.minimum.reduceat(low * _SCALE[k] + _SHIFT[k], at)
+    return values
+
+
 def _signatures(width: int):
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.binary()),
                         ("minhash", pa.binary()), ("bands", pa.list_(pa.int64()))])
@@ -85,10 +98,8 @@ def _signatures(width: int):
                     yield pa.RecordBatch.from_arrays(
                         [ids, pa.array(size), *(pa.nulls(len(ids), schema.field(i).type) for i in (2, 3, 4))], schema=schema)
                     continue
-                low, at = codes.astype(np.uint32), starts[full]
-                values = np.empty((len(full), BANDS * ROWS), np.uint32)
-                for k in range(BANDS * ROWS):
-                    values[:, k] = np.minimum.reduceat(low * _SCALE[k] + _SHIFT[k], at)
+                at = starts[full]
+                values = _minhash(codes, at, BANDS * ROWS)
                 sums = np.stack([np.add.reduceat(codes, at), np.add.reduceat(mix(codes), at)], 1)
                 bands = np.zeros((len(full), BANDS), np.uint64)
                 for r in range(ROWS):
@@ -115,7 +126,18 @@ def _sets(width: int):
     return run
 
 
-def least_matches(percent: int, miss: float) -> list[tuple[int, int]]:
+def _fine_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last byte of ``FINE`` MinHash values of ``(doc_id, component, shingles)`` rows, whose sets are not empty."""
+    for batch in batches:
+        for at in range(0, len(batch), 500):
+            part = batch.slice(at, 500)
+            starts = np.cumsum(np.append(0, part.column(2).value_lengths().to_numpy()))[:-1]
+            values = _minhash(part.column(2).flatten().to_numpy().view(np.uint64), starts, FINE).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), part.column(1), pa.array([v.tobytes() for v in values], pa.binary())], ["doc_id", "component", "fine"])
+
+
+def least_matches(percent: int, miss: float, batch: int, most: int) -> list[tuple[int, int]]:
     """After comparing ``n`` values, the fewest matches that keep a pair: ``[(n, matches), ...]``.
 
     With a uniform prior the similarity's posterior after ``m`` matches of
@@ -123,7 +145,7 @@ def least_matches(percent: int, miss: float) -> list[tuple[int, int]]:
     equals the chance of at most ``m`` successes in ``n + 1`` draws of ``t``.
     """
     t, steps = percent / 100, []
-    for n in range(ROWS * 5, BANDS * ROWS + 1, ROWS * 5):
+    for n in range(batch, most + 1, batch):
         mass, m = (1 - t) ** (n + 1), 0
         while mass < miss:
             m += 1
@@ -133,7 +155,7 @@ def least_matches(percent: int, miss: float) -> list[tuple[int, int]]:
 
 
 def _survives(percent: int, miss: float):
-    steps = least_matches(percent, miss)
+    steps = least_matches(percent, miss, 25, BANDS * ROWS)
 
     @F.pandas_udf("boolean")
     def survives(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -151,6 +173,29 @@ def _survives(percent: int, miss: float):
     return survives
 
 
+def _still_apart(percent: int, miss: float):
+    """Pairs of documents in different groups of a bucket that may reach the threshold."""
+    steps = least_matches(percent, miss, 64, FINE)
+
+    def run(f: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, own in f.groupby(["band", "i", "j"]):
+            ids, group, block = own.doc_id.to_numpy(), own.component.to_numpy(), own.block.to_numpy()
+            values = np.frombuffer(b"".join(own.fine), np.uint8).reshape(len(own), -1)
+            names, sizes = np.unique(group, return_counts=True)
+            within = own.i.iloc[0] == own.j.iloc[0]
+            for x in np.flatnonzero(group != names[sizes.argmax()]):
+                alive = np.flatnonzero((group != group[x]) & (within | (block != block[x])))
+                matches, done = np.zeros(len(alive), int), 0
+                for n, least in steps:
+                    matches += (values[alive, done:n] == values[x, done:n]).sum(1)
+                    alive, matches, done = alive[matches >= least], matches[matches >= least], n
+                found += [(min(ids[x], ids[y]), max(ids[x], ids[y])) for y in alive]
+        return pd.DataFrame(dict(zip("ab", np.array(sorted(set(found)), np.int64).reshape(-1, 2).T, strict=True)))
+
+    return run
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: float = MISS) -> DataFrame:
     """Group documents whose word shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -168,9 +213,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
     one_each = signed.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
 
     keys = one_each.select("doc_id", F.explode("bands").alias("band"))
-    shared = keys.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = keys.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = keys.join(shared, "band").checkpoint()
-    suspects = members.select("doc_id").distinct()
+    suspects = members.groupBy("doc_id").agg(F.sum("n").alias("company")).checkpoint()
+    hub = F.max(F.struct("company", -F.col("doc_id")))
+    leaders = members.join(suspects, "doc_id").groupBy("band").agg((-hub["col2"]).alias("leader"))
+    members = members.drop("n").join(leaders, "band").checkpoint()
+    suspects = suspects.select("doc_id")
     bucket = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BUCKETS)).cast("int")
     picked = suspects.select(bucket.alias("_bucket")).distinct()
     sets = (
@@ -193,20 +242,25 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
         union = F.size("shingles_a") + F.size("shingles_b") - common
         return both.where(100 * common >= percent * union).select("a", "b").checkpoint()
 
-    first = confirmed(members.where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct())
+    first = confirmed(members.where("doc_id <> leader").select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b")).distinct())
     grouped = members.join(linked_groups(first).withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "band", "leader", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    largest = (
-        grouped.groupBy("band", "component").agg(F.count("*").alias("n"))
-        .groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"))
-        .where("groups > 1").drop("groups")
+        "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    mixed = grouped.groupBy("band").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")
+    ).where("low < high").drop("low", "high")
+    apart = grouped.join(mixed, "band").checkpoint()
+    fine = apart.select("doc_id", "component").distinct().join(sets, "doc_id").mapInArrow(
+        _fine_values, "doc_id long, component long, fine binary")
+    # Every block of a bucket meets every other one and itself in a place of its own.
+    own, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"), F.col("other")
+    places = -(-apart.count() // BLOCK) or 1
+    dealt = (
+        apart.join(fine.drop("component"), "doc_id")
+        .select("band", "doc_id", "component", "fine", own.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("band", "doc_id", "component", "fine", "block", F.least("block", other).alias("i"), F.greatest("block", other).alias("j"))
     )
-    open_members = grouped.join(largest, "band").where("doc_id <> leader").checkpoint()
-    small = open_members.where("component <> largest").select(
-        "band", F.col("doc_id").alias("x"), F.col("component").alias("_component"))
-    second = confirmed(
-        small.join(open_members, "band").where("component <> _component")
-        .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct())
+    pairs = dealt.groupBy(F.pmod(F.xxhash64("band", "i", "j"), F.lit(places))).applyInPandas(_still_apart(percent, miss), "a long, b long")
+    second = confirmed(pairs.distinct())
 
     groups = linked_groups(first.union(second))
     roots = classes.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left").select(
