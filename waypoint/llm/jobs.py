@@ -7,10 +7,12 @@ Each function takes ``(spark, location)``, where ``location`` holds
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waypoint.llm import katz
 from waypoint.llm.chat_format import format_chats
 from waypoint.llm.embedding_dedup import near_duplicate_vectors
 from waypoint.llm.language_profiles import identify_language, learn_profiles
@@ -19,6 +21,7 @@ from waypoint.llm.mixture import mix_sources
 from waypoint.llm.packing import pack_pieces, token_pieces
 from waypoint.llm.url_model import judge_urls
 from waypoint.llm.vector_search import top_inner_products
+from waypoint.session import checkpoint_dir
 
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
 SEQUENCE_TOKENS = 2048
@@ -81,3 +84,11 @@ def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
     """Every document's tokens placed in sequences of 2,048."""
     pieces = token_pieces(read(spark, location, "documents"), tokenizer_file(), SEQUENCE_TOKENS)
     return pack_pieces(pieces, SEQUENCE_TOKENS)
+
+
+def document_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Log10 probability of every document under a bigram model learnt from six of seven folds."""
+    docs, held_out = read(spark, location, "documents").select("doc_id", "text"), fold(7) == 2
+    model = katz.fit(docs.where(~held_out), f"{checkpoint_dir(spark)}/katz-{uuid4().hex}", 2)
+    return katz.score(spark, model, docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
