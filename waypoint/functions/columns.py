@@ -160,7 +160,7 @@ def ride_status(dropoff="dropoff_ts", cancel="cancel_ts", pickup="pickup_ts", ac
 
 
 # A location parses when its whole text is two decimal numbers joined by one comma.
-LOCATION_PATTERN = r"^(-?[0-9]+)(?:\.([0-9]+))?,(-?[0-9]+)(?:\.([0-9]+))?$"
+LOCATION_PATTERN = r"^(-?[0-9]+)(?:\.([0-9]+))?,(-?[0-9]+)(?:\.([0-9]+))?\z"
 
 
 def location_zone(loc) -> Column:

@@ -112,20 +112,20 @@ def load_funnel_tables(spark: SparkSession, location: str) -> DataFrame:
     return table_row_counts(load_tables(spark, location))
 
 
-def export_segment_funnel_feed(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+def export_segment_funnel_feed(spark: SparkSession, location: str, out: str | None = None, format: str = "parquet") -> DataFrame:
     """Write the user funnel by segment feed and return it as read back from the folder."""
-    target = out or f"{feeds.output_dir(spark)}/user_funnel_by_segment"
+    target = out or f"{feeds.output_dir(spark)}/user_funnel_by_segment-{feeds.location_digest(location)}"
     df = reports.user_funnel_by_segment(load_tables(spark, location), ordered=False)
-    feeds.export_dataset(df, target)
-    return feeds.read_dataset(spark, target, df)
+    feeds.export_dataset(df, target, format)
+    return feeds.read_dataset(spark, target, df, format)
 
 
-def export_hourly_ride_feed(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+def export_hourly_ride_feed(spark: SparkSession, location: str, out: str | None = None, format: str = "parquet") -> DataFrame:
     """Write the ride funnel by request hour feed and return it as read back from the folder."""
-    target = out or f"{feeds.output_dir(spark)}/ride_funnel_by_hour"
+    target = out or f"{feeds.output_dir(spark)}/ride_funnel_by_hour-{feeds.location_digest(location)}"
     df = reports.ride_funnel_by_hour(load_tables(spark, location), ordered=False)
-    feeds.export_dataset(df, target)
-    return feeds.read_dataset(spark, target, df)
+    feeds.export_dataset(df, target, format)
+    return feeds.read_dataset(spark, target, df, format)
 
 
 DASHBOARD_FEEDS = {
@@ -137,17 +137,17 @@ DASHBOARD_FEEDS = {
 }
 
 
-def dashboard_refresh(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
-    """Read the tables once and write the five dashboard feeds; rerunnable after a stop.
+def dashboard_refresh(spark: SparkSession, location: str, out: str | None = None, format: str = "parquet") -> DataFrame:
+    """Write the five dashboard feeds as Parquet or CSV; rerunnable after a stop.
 
     Returns one row per feed with the number of rows it holds. Feeds go to
-    ``out`` or to ``<output dir>/dashboard``.
+    ``out`` or to a folder of this location under the output folder.
     """
     t = load_tables(spark, location)
-    target = out or f"{feeds.output_dir(spark)}/dashboard"
+    target = out or f"{feeds.output_dir(spark)}/dashboard-{feeds.location_digest(location)}"
     fingerprint = feeds.input_fingerprint(spark, dict(t.items()))
     builders = {name: (lambda build=build: build(t)) for name, build in DASHBOARD_FEEDS.items()}
-    return feeds.refresh_feeds(spark, builders, target, fingerprint)
+    return feeds.refresh_feeds(spark, builders, target, fingerprint, format)
 
 
 def orphan_report(spark: SparkSession, location: str) -> DataFrame:
@@ -184,7 +184,7 @@ def ride_milestone_violations(spark: SparkSession, location: str, out: str | Non
     The quarantine goes to ``out`` or ``<output dir>/quarantine/ride_requests``.
     """
     t = load_tables(spark, location)
-    target = out or f"{feeds.output_dir(spark)}/quarantine/ride_requests"
+    target = out or f"{feeds.output_dir(spark)}/quarantine/ride_requests-{feeds.location_digest(location)}"
     feeds.export_dataset(quality.quarantined_rides(t), target)
     return quality.ride_milestone_violations(t)
 

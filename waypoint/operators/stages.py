@@ -114,7 +114,8 @@ def stage_counts(df: DataFrame, stages: Sequence[Stage], by: Sequence[str] = (),
                 continue
             seen.add(s.step)
             pred = preds[0]
-            aggs.append(F.count_if(F.coalesce(_c(pred), F.lit(False))).alias(f"s{s.step}__rows"))
+            accepted = F.lit(True) if pred is None else F.coalesce(_c(pred), F.lit(False))
+            aggs.append(F.count_if(accepted).alias(f"s{s.step}__rows"))
     return df.groupBy(*by).agg(*aggs)
 
 

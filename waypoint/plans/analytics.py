@@ -565,26 +565,12 @@ p AS (SELECT pickup_zone, dropoff_zone, COUNT(*)::BIGINT AS rides FROM z
 SELECT * FROM (SELECT *, RANK() OVER (ORDER BY rides DESC)::INTEGER AS route_rank FROM p) WHERE route_rank <= 20
 """
 
-WEEKLY_FUNNEL_TREND_SQL = (
-    "WITH totals AS (" + reports.SEGMENT_FUNNEL_WIDE_SQL.replace(
-        """    ad.platform,
-    COALESCE(s.age_range, 'Unknown') AS age_ranges,
-    ad.download_ts::DATE AS download_date,""",
-        "    DATE_TRUNC('week', ad.download_ts)::DATE AS download_week,",
-    ) + """), steps AS (
-    SELECT download_week, 0 AS funnel_step, 'downloads' AS funnel_name, users_downloaded AS users FROM totals
-    UNION ALL SELECT download_week, 1, 'signups', users_signed_up FROM totals
-    UNION ALL SELECT download_week, 2, 'ride_requested', users_requested FROM totals
-    UNION ALL SELECT download_week, 3, 'ride_accepted', users_accepted FROM totals
-    UNION ALL SELECT download_week, 4, 'ride_completed', users_completed FROM totals
-    UNION ALL SELECT download_week, 5, 'payment', users_paid FROM totals
-    UNION ALL SELECT download_week, 6, 'review', users_reviewed FROM totals
-)
-SELECT download_week, funnel_step::INTEGER AS funnel_step, funnel_name, users::BIGINT AS users,
-    users::DOUBLE / NULLIF(FIRST_VALUE(users) OVER (PARTITION BY download_week ORDER BY funnel_step), 0) * 100 AS percent_of_top
-FROM steps WHERE download_week IS NOT NULL
+WEEKLY_FUNNEL_TREND_SQL = f"""{reports.SEGMENT_MARKS},
+weeks AS (SELECT date_trunc('week', download_date)::DATE AS week, list(DISTINCT (step, person)) FILTER (person IS NOT NULL) AS reached
+    FROM marks WHERE download_date IS NOT NULL GROUP BY week),
+sizes AS (SELECT week, step, len(list_filter(reached, lambda x: x[1] = step)) AS n FROM weeks, range(7) AS r(step))
+SELECT week, step, {list(WEEK_STEPS)}[step + 1], n, 100 * (n / nullif(first(n ORDER BY step) OVER (PARTITION BY week), 0)) FROM sizes
 """
-)
 
 RIDE_STATUS_BY_DAY_SQL = """
 SELECT request_ts::DATE AS request_date,

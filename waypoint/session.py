@@ -34,24 +34,22 @@ TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 # Share of the input bytes a report shuffles: scans keep the id and time
 # columns (not locations or review text) and partial aggregation runs first.
 SHUFFLED_FRACTION = 0.25
-# Upper bound on reduce partitions: the number of shuffle blocks is map tasks
-# times reduce partitions, and past this the block metadata costs more than
-# larger partitions do.
-MAX_SHUFFLE_PARTITIONS = 50_000
 
 
-def cluster_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
+def cluster_conf(input_bytes: int, total_cores: int, max_partitions: int | None = None) -> dict[str, str]:
     """Settings for a cluster run over ``input_bytes`` of journey tables on ``total_cores`` cores.
 
     The initial shuffle partition count aims at 256 MB of shuffled data per
-    partition, with at least two waves over the cores and at most
-    ``MAX_SHUFFLE_PARTITIONS``; adaptive execution then coalesces partitions
+    partition, with at least two waves over the cores and, if given,
+    at most ``max_partitions``; adaptive execution then coalesces partitions
     that turn out small and splits skewed ones (such as the business
     account's rides). Apply the result to the session builder together with
     ``RECOMMENDED_CONF``.
     """
     wanted = -(-int(input_bytes * SHUFFLED_FRACTION) // TARGET_PARTITION_BYTES)
-    shuffle = min(max(2 * total_cores, wanted), MAX_SHUFFLE_PARTITIONS)
+    shuffle = max(2 * total_cores, wanted)
+    if max_partitions:
+        shuffle = min(shuffle, max_partitions)
     return {
         "spark.sql.shuffle.partitions": str(shuffle),
         "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),

@@ -80,6 +80,9 @@ def input_fingerprint(spark: SparkSession, frames: Mapping[str, DataFrame]) -> s
     return hashlib.sha256("\n".join(items).encode()).hexdigest()[:20]
 
 
+MARKER = "dataset string, row_count bigint, source string"
+
+
 def refresh_feeds(
     spark: SparkSession,
     feeds: Mapping[str, Callable[[], DataFrame]],
@@ -89,24 +92,28 @@ def refresh_feeds(
 ) -> DataFrame:
     """Write every feed under ``out/<name>`` and return (dataset, row_count) per feed.
 
-    After a feed commits, a marker ``out/_state/<name>-<fingerprint>`` records
-    its row count. On a rerun with the same input a feed that is complete and
-    has its marker is kept; every other feed is written again, replacing any
-    partial output of a stopped run. The feeds are independent, so their jobs
-    are submitted together from driver threads and share the executors: one
-    feed's small final stages do not leave the cluster idle.
+    The marker ``out/_state/<name>`` names the input a feed was built from and
+    its row count. It is cleared before the feed is written again and set once
+    the feed is complete, so it never speaks for rows of another input. On a
+    rerun with the same input and format a feed that has its marker is kept.
+    The feeds are independent, so their jobs are submitted together from
+    driver threads and share the executors: one feed's small final stages do
+    not leave the cluster idle.
     """
     out = out.rstrip("/")
+    built_from = f"{fingerprint}-{format}"
+
+    def mark(name: str, source: str, rows: int) -> None:
+        spark.createDataFrame([(name, rows, source)], MARKER).coalesce(1).write.mode("overwrite").parquet(f"{out}/_state/{name}")
 
     def refresh(name: str, build: Callable[[], DataFrame]) -> str:
-        target = f"{out}/{name}"
-        marker = f"{out}/_state/{name}-{fingerprint}"
-        if not (is_complete(spark, target) and is_complete(spark, marker)):
-            export_dataset(build(), target, format)
-            n = spark.read.format(format).load(target).count()
-            spark.createDataFrame([(name, n)], "dataset string, row_count bigint").coalesce(1).write.mode(
-                "overwrite"
-            ).parquet(marker)
+        target, marker = f"{out}/{name}", f"{out}/_state/{name}"
+        known = is_complete(spark, target) and is_complete(spark, marker)
+        if not known or spark.read.schema(MARKER).parquet(marker).where(F.col("source") == built_from).isEmpty():
+            df = build()
+            mark(name, "", 0)
+            export_dataset(df, target, format)
+            mark(name, built_from, read_dataset(spark, target, df, format).count())
         return marker
 
     with ThreadPoolExecutor(max_workers=max(1, len(feeds))) as pool:

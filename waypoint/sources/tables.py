@@ -160,9 +160,14 @@ def stream_source_pattern(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+# Spark skips files much older than the newest one it has seen, seven days by
+# default. Backfills and copies keep old times, so no file is too old here.
+ANY_AGE = "36500d"
+
+
 def read_table_stream(spark: SparkSession, location: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one journey table as a stream of new files, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_source_pattern(table_path(location, name)))

@@ -58,8 +58,11 @@ def read_latest(spark: SparkSession, root: str, schema: str, before: int | None
 
 
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one complete version of a small table, replacing a partial earlier attempt."""
-    df.coalesce(1).write.mode("overwrite").parquet(version_path(root, batch_id))
+    """Write one complete version of a small table, replacing a partial earlier attempt.
+
+    The shuffle leaves the stage that holds the stream's state all its tasks.
+    """
+    df.repartition(1).write.mode("overwrite").parquet(version_path(root, batch_id))
 
 
 # Versions a sink keeps of those it wrote itself: the newest, and the one
@@ -125,9 +128,15 @@ def stream_name(name: str, location: str) -> str:
 
 
 def default_paths(spark: SparkSession, name: str, location: str) -> tuple[str, str]:
-    """Output and checkpoint folders of a named stream, under the session's shared folders."""
+    """Output and checkpoint folders of a named stream, under the session's shared folders.
+
+    The output's name depends on the checkpoint's: a stream that starts anew
+    from another checkpoint counts its batches from 0 again, and must not find
+    versions of the earlier one.
+    """
     folder = stream_name(name, location)
-    return f"{feeds.output_dir(spark)}/streams/{folder}", f"{checkpoint_dir(spark).rstrip('/')}/streams/{folder}"
+    checkpoint = f"{checkpoint_dir(spark).rstrip('/')}/streams/{folder}"
+    return f"{feeds.output_dir(spark)}/streams/{stream_name(folder, checkpoint)}", checkpoint
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> None:
