@@ -63,7 +63,8 @@ def learn_profiles(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> dict[
     """
     usable = labelled.where("text is not null and label is not null")
     share = usable.groupBy("label").agg((F.lit(float(sample_docs)) / F.count("*")).alias("share"))
-    picked = usable.join(share, "label").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    # One row for each language, as few as the profiles that the driver receives.
+    picked = usable.join(F.broadcast(share), "label").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
     counts = picked.select("label", "text").mapInArrow(_counted, "label string, gram long, n long")
     order = Window.partitionBy("label").orderBy(F.desc("n"), "gram")
     top = counts.groupBy("label", "gram").agg(F.sum("n").alias("n")).withColumn("rank", F.row_number().over(order))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypoint.llm.tokens import WordEncoder
+from waypoint.llm.tokens import shared_encoder
 from waypoint.session import checkpoint_dir
 
 # Pieces packed together: a group wastes less than one sequence beyond its own best packing.
@@ -33,7 +33,7 @@ PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 def _pieces(tokenizer_json: str, capacity: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_json)
+        encoder = shared_encoder(tokenizer_json)
         for batch in batches:
             for first, last, ids, starts in encoder.encode(batch.column(1), end):
                 size = np.diff(starts)

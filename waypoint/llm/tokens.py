@@ -1,12 +1,17 @@
 """Token ids of whole texts, with every distinct word encoded only once.
 
 For tokenizers that drop white space and never join words across a space, a
-text's ids are the ids of its space-separated words in order.
+text's ids are the ids of its space-separated words in order. If they also
+split letters and digits from punctuation and ignore case, a word's ids are
+those of its stem and of the punctuation after it, so that "the", "The" and
+"the," share one stem.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,32 +20,50 @@ from tokenizers import Tokenizer
 
 # Texts are encoded in slices of about this many bytes to bound working memory.
 SLICE_BYTES = 4 << 20
-# Words remembered between slices before the memory is cleared.
-MAX_WORDS = 400_000
+# Words remembered by a Python worker, across its tasks, before the memory is
+# cleared; they take some 250 MB.
+MAX_WORDS = 1_000_000
+# A stem ending in a letter or digit, then ASCII punctuation without apostrophes.
+STEM = re.compile(r"(.*[^\W_])([!-&(-/:-@\[-`{-~]+)", re.DOTALL)
+UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
 class WordEncoder:
-    """Encodes columns of texts with a tokenizer file whose vocabulary drops white space."""
+    """Encodes columns of texts with a tokenizer of the kind described above."""
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        self.words: dict[str, int] = {}
+        self.stems: dict[str, int] = {}
+        self.parts = np.zeros((0, 2), np.int32)
+        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def _lookup(self, words: list[str]) -> np.ndarray:
-        if len(self.known) > MAX_WORDS:
+        """Positions of each word's stem and of its punctuation, which may be empty."""
+        if len(self.words) > MAX_WORDS:
             self.clear()
-        new = [w for w in words if w not in self.known]
-        if new:
+        fresh = [w for w in words if w not in self.words]
+        if fresh:
+            parts = []
+            for w in fresh:
+                if "<|" in w:  # may be a special token, which is matched as it stands
+                    parts += (w, "")
+                elif (m := STEM.fullmatch(w)) is None:
+                    parts += (w.translate(UPPER), "")
+                else:
+                    parts += (m[1].translate(UPPER), m[2])
+            new = [p for p in dict.fromkeys(parts) if p not in self.stems]
             found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-            self.sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-            self.ids.append(np.array([i for f in found for i in f], np.uint32))
-            self.ids, self.sizes = [np.concatenate(self.ids)], [np.concatenate(self.sizes)]
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+            self.stems.update(zip(new, range(len(self.stems), len(self.stems) + len(new)), strict=True))
+            self.sizes = np.append(self.sizes, np.fromiter(map(len, found), np.int64, len(found)))
+            self.ids = np.append(self.ids, np.array([i for f in found for i in f], np.uint32))
+            self.words.update(zip(fresh, range(len(self.words), len(self.words) + len(fresh)), strict=True))
+            at = np.fromiter(map(self.stems.__getitem__, parts), np.int32, len(parts))
+            self.parts = np.append(self.parts, at.reshape(-1, 2), axis=0)
+        return self.parts[np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))]
 
     def encode(self, texts: pa.Array, end: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Yield ``(first, last, ids, starts)`` for slices of ``texts``, the id ``end`` after each text."""
@@ -52,14 +75,20 @@ class WordEncoder:
             split = pc.split_pattern(texts.slice(first, last - first), " ")
             counts = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
             coded = split.flatten().dictionary_encode()
-            word = self._lookup(coded.dictionary.to_pylist())[coded.indices.to_numpy(zero_copy_only=False)]
-            sizes, ids = self.sizes[0], self.ids[0]
+            word = self._lookup(coded.dictionary.to_pylist())[coded.indices.to_numpy(zero_copy_only=False)].ravel()
+            sizes, ids = self.sizes, self.ids
             begin = (np.cumsum(sizes) - sizes)[word]
             # The end id is stored as one more word after each text's own.
-            stop = np.cumsum(counts)
+            stop = 2 * np.cumsum(counts)
             begin, size = np.insert(begin, stop, len(ids)), np.insert(sizes[word], stop, 1)
             done = np.cumsum(size)
             at = np.arange(done[-1]) + np.repeat(begin - (done - size), size)
             starts = np.append(0, done[stop + np.arange(len(stop))])
             yield first, last, np.append(ids, np.uint32(end))[at], starts
             first = last
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder that all tasks of a Python worker share, with the words it has met."""
+    return WordEncoder(tokenizer_json)
