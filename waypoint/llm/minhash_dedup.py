@@ -35,7 +35,7 @@ from waypoint.session import checkpoint_dir
 # 25 bands of 5 values: a pair at similarity 0.8 shares no band once in 20,000.
 BANDS, ROWS = 25, 5
 # Values, of one byte each, for documents still apart after the first comparisons.
-FINE = 512
+FINE = 1024
 # Documents of one bucket compared in one place; larger buckets are split.
 BLOCK = 2048
 # A candidate is dropped when its chance of reaching the threshold is below this.
@@ -175,7 +175,7 @@ def _survives(percent: int, miss: float):
 
 def _still_apart(percent: int, miss: float):
     """Pairs of documents in different groups of a bucket that may reach the threshold."""
-    steps = least_matches(percent, miss, 64, FINE)
+    steps = least_matches(percent, miss, 128, FINE)
 
     def run(f: pd.DataFrame) -> pd.DataFrame:
         found = []

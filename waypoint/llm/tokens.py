@@ -19,10 +19,10 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Texts are encoded in slices of about this many bytes to bound working memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 # Words remembered by a Python worker, across its tasks, before the memory is
-# cleared; they take some 250 MB.
-MAX_WORDS = 1_000_000
+# cleared; they take some 80 MB.
+MAX_WORDS = 300_000
 # A stem ending in a letter or digit, then ASCII punctuation without apostrophes.
 STEM = re.compile(r"(.*[^\W_])([!-&(-/:-@\[-`{-~]+)", re.DOTALL)
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
