@@ -38,7 +38,7 @@ def test_chats(spark):
             (3, None, None, "x <|im_end|>"), (4, 0, "user", "a"), (4, 1, "user", "b"), (5, 0, "user", "p"), (5, 5000, "user", "q")]
     got = {(r.conv_id, r.part): r for r in format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
     assert got[1, 0].text == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nyes<|im_end|>\n"
-    assert got[2, 0].inserted == 1 and got[4, 0].merged == 1 and got[3, 0].relabelled == 1
+    assert got[2, 0].relabelled == 1 and got[4, 0].merged == 1 and got[3, 0].relabelled == 1
     assert got[3, 0].text.count("<|im_end|>") == 1
     assert {k for k in got if k[0] == 5} == {(5, 0), (5, 4)}
 
