@@ -85,16 +85,21 @@ def _learnt(grams: DataFrame) -> DataFrame:
 
 
 def _threshold(scored: DataFrame) -> DataFrame:
-    """One row with the score that best separates ``scored(score, label)``; 0 without both labels."""
+    """One row with the score that best separates ``scored(score, label)``; 0 without both labels.
+
+    It lies halfway between the scores on its two sides, so that URLs less
+    typical than the labelled ones still fall on the right one.
+    """
     bins = scored.select(F.round(F.greatest(F.least("score", F.lit(5.0)), F.lit(-5.0)) / BIN).cast("int").alias("bin"), "label").groupBy("bin").agg(
         F.count_if(F.col("label") == "allow").alias("allow"), F.count_if(F.col("label") == "block").alias("block"))
     below, everything = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
     blocked = F.coalesce(F.sum("block").over(below), F.lit(0)) / F.sum("block").over(everything)
     allowed = 1 - F.coalesce(F.sum("allow").over(below), F.lit(0)) / F.sum("allow").over(everything)
     both = (F.sum("allow").over(everything) > 0) & (F.sum("block").over(everything) > 0)
-    rated = bins.select("bin", F.when(both, blocked + allowed).alias("rate"))
-    best = F.max_by("bin", F.when(F.col("rate").isNotNull(), F.struct("rate", -F.abs("bin"), "bin")))
-    return rated.agg(F.coalesce((best - 0.5) * BIN, F.lit(0.0)).alias("threshold"))
+    cut = (F.col("bin") + F.coalesce(F.lag("bin").over(Window.orderBy("bin")), F.col("bin") - 1)) / 2
+    rated = bins.select(cut.alias("cut"), F.when(both, blocked + allowed).alias("rate"))
+    best = F.max_by("cut", F.when(F.col("rate").isNotNull(), F.struct("rate", -F.abs("cut"), "cut")))
+    return rated.agg(F.coalesce(best * BIN, F.lit(0.0)).alias("threshold"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
