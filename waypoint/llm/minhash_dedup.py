@@ -174,18 +174,24 @@ def _survives(percent: int, miss: float):
 
 
 def _still_apart(percent: int, miss: float):
-    """Pairs of documents in different groups of a bucket that may reach the threshold."""
+    """Pairs of documents in different groups of a bucket that may reach the threshold.
+
+    A pair that shares several buckets is compared only in the first of them.
+    """
     steps = least_matches(percent, miss, 128, FINE)
 
     def run(f: pd.DataFrame) -> pd.DataFrame:
         found = []
-        for _, own in f.groupby(["band", "i", "j"]):
+        for (band, *_), own in f.groupby(["band", "i", "j"]):
             ids, group, block = own.doc_id.to_numpy(), own.component.to_numpy(), own.block.to_numpy()
             values = np.frombuffer(b"".join(own.fine), np.uint8).reshape(len(own), -1)
+            bands = np.stack(own.bands.to_numpy())
+            earlier = bands[:, : np.flatnonzero(bands[0] == band)[0]]
             names, sizes = np.unique(group, return_counts=True)
             within = own.i.iloc[0] == own.j.iloc[0]
             for x in np.flatnonzero(group != names[sizes.argmax()]):
                 alive = np.flatnonzero((group != group[x]) & (within | (block != block[x])))
+                alive = alive[~(earlier[alive] == earlier[x]).any(1)]
                 matches, done = np.zeros(len(alive), int), 0
                 for n, least in steps:
                     matches += (values[alive, done:n] == values[x, done:n]).sum(1)
@@ -250,14 +256,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
     ).where("low < high").drop("low", "high")
     apart = grouped.join(mixed, "band").checkpoint()
     fine = apart.select("doc_id", "component").distinct().join(sets, "doc_id").mapInArrow(
-        _fine_values, "doc_id long, component long, fine binary")
+        _fine_values, "doc_id long, component long, fine binary").join(signed.select("doc_id", "bands"), "doc_id")
     # Every block of a bucket meets every other one and itself in a place of its own.
     own, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"), F.col("other")
     places = -(-apart.count() // BLOCK) or 1
     dealt = (
         apart.join(fine.drop("component"), "doc_id")
-        .select("band", "doc_id", "component", "fine", own.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("band", "doc_id", "component", "fine", "block", F.least("block", other).alias("i"), F.greatest("block", other).alias("j"))
+        .select("band", "doc_id", "component", "fine", "bands", own.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("band", "doc_id", "component", "fine", "bands", "block", F.least("block", other).alias("i"), F.greatest("block", other).alias("j"))
     )
     pairs = dealt.groupBy(F.pmod(F.xxhash64("band", "i", "j"), F.lit(places))).applyInPandas(_still_apart(percent, miss), "a long, b long")
     second = confirmed(pairs.distinct())
