@@ -17,6 +17,10 @@ def test_spellings_and_quarantine(spark):
                               ("d9", "tablet", ts("2021-01-03 09:00:00"))]
     rows["signups"] += [(10, "d8", "18 - 24", ts("2021-01-03 08:10:00")), (11, "d9", "unknown", None)]
     rows["transactions"] += [(7, 101, 20.0, "approved ", ts("2021-01-05 09:07:00"))]
+    place = {"A": "34.05000,-118.25000", "B": "34.06000,-118.26000", "C": "34.07000,-118.27000"}
+    rows["ride_requests"] = [(*r[:5], place[r[5]], r[6], place[r[7]], *r[8:]) for r in rows["ride_requests"]]
+    noted = "34.05000,-118.25000 by the side door"  # made up
+    rows["ride_requests"] += [(108, *rows["ride_requests"][0][1:5], noted, *rows["ride_requests"][0][6:])]
     tables = tables_from_frames(frames(spark, rows))
     out = cleaning.clean_tables(tables)
 
@@ -38,6 +42,8 @@ def test_spellings_and_quarantine(spark):
     rides = _by(out["ride_requests"], "ride_id")
     assert rides[106].quarantine_reasons == ["missing_request_ts"]
     assert rides[101].row_status == "clean"
+    assert (rides[108].pickup_location, rides[108].pickup_location_raw) == (None, noted)
+    assert rides[108].quarantine_reasons == ["unreadable_pickup_location"]
     reviews = _by(out["reviews"], "review_id")
     assert reviews[2].quarantine_reasons == ["unknown_ride"]
 

@@ -15,9 +15,10 @@ import pyarrow.parquet as pq
 from tests.conftest import GOLDEN, frames, ts
 from waypoint.operators.components import connected_components
 from waypoint.operators.current import current_rides
+from waypoint.plans import quality
+from waypoint.sources.snapshots import read_snapshot
 from waypoint.sources.tables import SCHEMAS
 from waypoint.streaming import streams
-from waypoint.plans import quality
 
 
 def _rows(df):
@@ -119,33 +120,29 @@ def test_ride_snapshot_upsert_ignores_batch_order_and_replays(spark, tmp_path):
     want = _rows(current_rides(every))
     forward, backward = str(tmp_path / "f"), str(tmp_path / "b")
     for b in batches:
-        quality.ride_snapshot(b, forward, buckets=4)
+        quality.ride_snapshot(b, forward, merge_after=2)
     for b in reversed(batches):
-        quality.ride_snapshot(b, backward, buckets=4)
-    replayed = quality.ride_snapshot(batches[1], forward, buckets=4)
+        quality.ride_snapshot(b, backward, merge_after=4)
+    replayed = quality.ride_snapshot(batches[1], forward, merge_after=2)
     assert _rows(replayed) == want
-    assert _rows(quality.ride_snapshot(batches[0], backward, buckets=4)) == want
+    assert _rows(quality.ride_snapshot(batches[0], backward, merge_after=4)) == want
     assert len(want) == 4
 
 
 
-def test_ride_snapshot_spreads_buckets_over_write_tasks(spark, tmp_path):
-    """With more shuffle partitions than buckets, each bucket is written by several tasks; rows stay the same."""
+def test_stopped_ride_upsert_loses_nothing(spark, tmp_path):
+    """Rows of a write that was never committed do not show, and later upserts keep all earlier rides."""
     batches = [spark.createDataFrame(rows, SCHEMAS["ride_requests"]) for rows in RIDE_FILES]
-    every = batches[0].unionByName(batches[1]).unionByName(batches[2])
-    want = _rows(current_rides(every))
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    try:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
-        path = str(tmp_path / "spread")
-        for b in batches:
-            quality.ride_snapshot(b, path, buckets=2)
-        replayed = quality.ride_snapshot(batches[2], path, buckets=2)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
-    assert _rows(replayed) == want
-    buckets = [d for d in os.listdir(path) if d.startswith("_bucket=")]
-    assert 1 <= len(buckets) <= 2
+    path = str(tmp_path / "rides")
+    first = _rows(quality.ride_snapshot(batches[0], path))
+    for stopped in ("batch-2", "merged-3"):
+        batches[1].limit(1).write.parquet(f"{path}/{stopped}")
+        os.remove(f"{path}/{stopped}/_SUCCESS")
+    assert _rows(read_snapshot(spark, path, SCHEMAS["ride_requests"], current_rides)) == first
+    for b in batches[1:]:
+        got = quality.ride_snapshot(b, path, merge_after=1)
+    assert _rows(got) == _rows(current_rides(batches[0].unionByName(batches[1]).unionByName(batches[2])))
+
 
 def test_connected_components_against_brute_force(spark):
     # accounts 1-4 form a chain through installs a, b, c; 6 and 7 share d; 5 is alone

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from tests.conftest import frames, ts
 from waypoint.plans import reports
+from waypoint.sources.tables import tables_from_frames
 
 
 def col(df, name):
@@ -119,3 +121,23 @@ def test_building_blocks(spark, golden):
     flagged = {r.ride_id: r.transacting for r in flag_transacting_users(journey, golden).collect()}
     assert flagged[101] and flagged[103] and not flagged[104] and flagged[107]
     assert journey.count() == len(flagged)
+
+
+def test_download_journey(spark):
+    """Repeated rows multiply, unmatched ones stay with nulls, and rows without an install are absent."""
+    day, asked = ts("2021-01-01 08:00:00"), ts("2021-01-05 23:10:00")
+    rows = {
+        "app_downloads": [("a", "ios", day), ("b", "web", None), ("b", "web", None), ("c", "ios", day)],
+        "signups": [(1, "a", "25-34", day), (2, "b", None, day), (3, None, "25-34", day)],
+        "ride_requests": [(10, 1, None, asked, None, None, None, None, None, None), (11, 3, None, asked, None, None, None, None, None, None),
+                          (12, 1, None, None, None, None, None, None, None, None)],
+        "transactions": [(1, 10, 5.0, "Declined", day), (2, 10, 5.0, "Approved", day), (3, 99, 5.0, "Approved", day)],
+        "reviews": [(1, 10, 5, 1, 5, None, day), (2, 10, 5, 7, 1, None, day)],
+    }
+    got = reports.download_journey(tables_from_frames(frames(spark, rows))).collect()
+    short = sorted(((r.app_download_key, r.signup_user_id, r.ride_id, r.charge_status, r.review_user_id) for r in got), key=repr)
+    assert short == sorted([
+        ("a", 1, 10, "Declined", 1), ("a", 1, 10, "Declined", 7), ("a", 1, 10, "Approved", 1), ("a", 1, 10, "Approved", 7),
+        ("a", 1, 12, None, None), ("b", 2, None, None, None), ("b", 2, None, None, None), ("c", None, None, None, None)], key=repr)
+    ride = next(r for r in got if r.ride_id == 10)
+    assert (ride.download_date, ride.request_hour) == (ts("2021-01-01 00:00:00"), 23)

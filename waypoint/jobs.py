@@ -107,6 +107,10 @@ def first_ride_dropoff(spark: SparkSession, location: str) -> DataFrame:
     return insights.first_ride_dropoff(load_tables(spark, location))
 
 
+def download_journey(spark: SparkSession, location: str) -> DataFrame:
+    return reports.download_journey(load_tables(spark, location))
+
+
 def load_funnel_tables(spark: SparkSession, location: str) -> DataFrame:
     """Read the five tables with their declared schemas and count the stored rows of each."""
     return table_row_counts(load_tables(spark, location))

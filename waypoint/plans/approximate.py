@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from waypoint.functions.columns import cohort_date
 from waypoint.operators.joins import with_scalars
+from waypoint.operators.journey import reviewer_pairs
 from waypoint.operators.rates import with_percent_rates
 from waypoint.operators.stages import Measure, Stage, merge_totals, unpivot_stages
 from waypoint.plans import analytics
@@ -36,28 +37,29 @@ def _approx_users(c, rsd: float) -> Column:
 
 
 def approx_funnel_overview(t: Tables, rsd: float = SKETCH_RSD) -> DataFrame:
-    """The seven-stage download-rooted user funnel with sketched distinct counts.
+    """The seven-stage download-rooted user funnel, with sketches where rows would have to meet by key.
 
     Same journey as the exact overview: signups reachable from a download,
     their rides, the charges of those rides (any status) and their reviews.
-    Rides are semi-joined to the reachable users and flagged by a join to the
-    distinct charged ride ids, so no join multiplies rows; the rider stages
-    are four sketches of one aggregation.
+    Installs and reviewers are sketched. Rides shrink to one row per user
+    before they meet the reachable users, whose stages are then plain counts.
     """
     reach = _reachable_users(t)
-    rides = t.ride_requests.select("ride_id", "user_id", "accept_ts", "dropoff_ts").join(reach, "user_id", "left_semi")
     charged_ids = t.transactions.select("ride_id").distinct().withColumn("_charged", F.lit(True))
-    flagged = rides.join(charged_ids, "ride_id", "left")
+    users = t.ride_requests.select("ride_id", "user_id", "accept_ts", "dropoff_ts").join(charged_ids, "ride_id", "left").groupBy("user_id").agg(
+        F.bool_or(F.col("accept_ts").isNotNull()).alias("accepted"),
+        F.bool_or(F.col("dropoff_ts").isNotNull()).alias("dropped_off"),
+        F.bool_or("_charged").alias("charged"),
+    )
     downloads = t.app_downloads.agg(_approx_users("app_download_key", rsd).alias("s0"))
-    signed = reach.agg(_approx_users("user_id", rsd).alias("s1"))
-    riders = flagged.agg(
-        _approx_users("user_id", rsd).alias("s2"),
-        _approx_users(F.when(F.col("accept_ts").isNotNull(), F.col("user_id")), rsd).alias("s3"),
-        _approx_users(F.when(F.col("dropoff_ts").isNotNull(), F.col("user_id")), rsd).alias("s4"),
-        _approx_users(F.when(F.col("_charged"), F.col("user_id")), rsd).alias("s5"),
+    signed = reach.agg(F.count(F.lit(1)).alias("s1"))
+    riders = users.join(reach, "user_id", "left_semi").agg(
+        F.count(F.lit(1)).alias("s2"), F.count_if("accepted").alias("s3"),
+        F.count_if("dropped_off").alias("s4"), F.count_if("charged").alias("s5"),
     )
-    reviewers = t.reviews.select("ride_id", "user_id").join(rides.select("ride_id"), "ride_id", "left_semi").agg(
-        _approx_users("user_id", rsd).alias("s6")
+    pairs = reviewer_pairs(t)
+    reviewers = pairs.join(reach, pairs.ride_user_id == reach.user_id, "left_semi").agg(
+        _approx_users("reviewer_id", rsd).alias("s6")
     )
     totals = merge_totals(downloads, signed, riders, reviewers)
     stages = [Stage(step, name, {"total_users": Measure()}) for step, name in OVERVIEW_STEPS]

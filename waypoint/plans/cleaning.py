@@ -3,8 +3,9 @@
 Each table is reduced to one row per key (identical repeats collapse; for
 rides the current row is kept), its spellings are normalised to the declared
 values, and every row is checked against a list of rules. A row breaking any
-rule keeps its values unchanged, gets the names of the rules it breaks, and
-lands in the quarantine part instead of the clean part. Each table is
+rule gets the names of the rules it breaks and lands in the quarantine part
+instead of the clean part. Columns whose values are normalised keep the stored
+value beside them, with ``_raw`` after their name. Each table is
 computed and written once, partitioned by ``row_status``, so the clean and
 quarantined rows come from the same pass over the raw table.
 """
@@ -96,10 +97,12 @@ def clean_tables(t: Tables) -> dict[str, DataFrame]:
     ])
 
     rides = current_rides(t.ride_requests).withColumns({
+        "pickup_location_raw": F.col("pickup_location"), "dropoff_location_raw": F.col("dropoff_location"),
         "pickup_location": parsed_location("pickup_location"),
         "dropoff_location": parsed_location("dropoff_location"),
     })
-    rides = _with_status(rides, [("missing_request_ts", F.col("request_ts").isNull())]
+    unreadable = [(f"unreadable_{c}", F.col(f"{c}_raw").isNotNull() & F.col(c).isNull()) for c in ("pickup_location", "dropoff_location")]
+    rides = _with_status(rides, [("missing_request_ts", F.col("request_ts").isNull()), *unreadable]
                          + [(name, F.expr(cond)) for name, cond in VIOLATION_RULES])
 
     charges = t.transactions.distinct().withColumns({

@@ -325,7 +325,7 @@ SELECT user_id, cluster_id, COUNT(*) OVER (PARTITION BY cluster_id)::BIGINT AS c
 """
 
 
-def ride_snapshot(batch: DataFrame, path: str, buckets: int = 64) -> DataFrame:
-    """Upsert a batch of ride_requests rows into the one-row-per-ride table at ``path`` and return the table."""
-    upsert(batch, path, "ride_id", current_rides, buckets)
-    return read_snapshot(batch.sparkSession, path, batch.schema)
+def ride_snapshot(batch: DataFrame, path: str, merge_after: int = 16) -> DataFrame:
+    """Upsert a batch of ride_requests rows into the table at ``path`` and return the table."""
+    upsert(batch, path, current_rides, merge_after)
+    return read_snapshot(batch.sparkSession, path, batch.schema, current_rides)

@@ -41,22 +41,6 @@ from waypoint.operators.stages import (
 )
 from waypoint.sources.tables import Tables
 
-T = "total"  # measure name used for one-measure funnels
-
-
-def _long(row: DataFrame, stages: list[Stage], nonempty: bool = False) -> DataFrame:
-    return unpivot_stages(row, stages, nonempty=nonempty)
-
-
-def _stages(steps: list[tuple[int, str]], measure: str = T, extra: dict | None = None) -> list[Stage]:
-    extra = extra or {}
-    out = []
-    for step, name in steps:
-        measures = {measure: Measure()}
-        measures.update(extra.get(step, {}))
-        out.append(Stage(step, name, measures))
-    return out
-
 
 def _reachable_users(t: Tables) -> DataFrame:
     """Distinct signups.user_id whose session_id is some download key."""
@@ -422,6 +406,19 @@ PAYMENT_COLUMNS = [
 ]
 
 
+def download_journey(t: Tables) -> DataFrame:
+    """The customer journey as reached from installs, one row per matched combination.
+
+    Installs, signups and rides that lead no further appear once, with nulls
+    after them; rows that no install leads to are absent.
+    """
+    return J.journey_left(t).select(
+        "app_download_key", "platform", day_start("download_ts").alias("download_date"), "signup_user_id", "age_range",
+        "ride_id", "ride_user_id", "request_ts", hour_of_day("request_ts").alias("request_hour"), "accept_ts", "pickup_ts",
+        "dropoff_ts", "transaction_ride_id", "charge_status", "review_ride_id", "review_user_id",
+    )
+
+
 def ride_payments(t: Tables) -> DataFrame:
     """Detail feed: one row per pair of a ride row and a charge row of the same ride."""
     return J.rides_with_transactions(t).select(*PAYMENT_COLUMNS)

@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it does not exist."""
+    fs, p = _fs_path(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when the folder holds a committed dataset (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
@@ -70,14 +77,19 @@ def read_dataset(spark: SparkSession, path: str, like: DataFrame, format: str =
 
 
 def input_fingerprint(spark: SparkSession, frames: Mapping[str, DataFrame]) -> str:
-    """A digest of the files behind the given frames: names, sizes and modification times."""
+    """A digest of the files behind the given frames: names, sizes and modification times.
+
+    The file system is asked once for each folder, however many files it holds.
+    """
     items = []
     for name in sorted(frames):
-        for f in sorted(frames[name].inputFiles()):
-            fs, p = _fs_path(spark, f)
-            st = fs.getFileStatus(p)
-            items.append(f"{name}|{f}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha256("\n".join(items).encode()).hexdigest()[:20]
+        files = {unquote(f).rpartition("/")[::2] for f in frames[name].inputFiles()}
+        for folder in sorted({folder for folder, _ in files}):
+            fs, p = _fs_path(spark, folder)
+            for st in fs.listStatus(p):
+                if (folder, file := st.getPath().getName()) in files:
+                    items.append(f"{name}|{folder}/{file}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(items)).encode()).hexdigest()[:20]
 
 
 MARKER = "dataset string, row_count bigint, source string"

@@ -1,78 +1,61 @@
 """A keyed Parquet table kept current by upserting batches of rows.
 
-The table is partitioned by a hash bucket of its key. A batch is first
-reduced to one current row per key; then only the buckets the batch touches
-are read, merged with it and written back with dynamic partition overwrite,
-so a batch costs the size of the buckets it touches, not of the table. The
-merge keeps, per key, the row that is greatest under a total order over whole
-rows, so the result does not depend on batch boundaries or arrival order and
-upserting the same rows again changes nothing. The merged buckets are
-checkpointed to the session's shared checkpoint folder before the overwrite,
-so the write never reads the files it replaces, and a stopped upsert can be
-rerun: a bucket that was already replaced merges to the same rows again.
+Every batch is reduced to one row per key and lands in a numbered folder of
+its own, so an upsert costs the size of the batch. Readers take one row per
+key over all folders, by a total order over whole rows: batch boundaries,
+arrival order and repeated batches change nothing. After some batches the
+whole table is written into one new folder, which from then on stands for all
+folders with lower numbers.
+
+A folder counts only once Spark has committed it. An upsert therefore shows in
+one step, and one that was stopped leaves the table as it was and can be
+rerun. Nothing is overwritten or removed: readers keep their files, and
+folders below the last ``merged`` one may be deleted when no reader is left.
+One upsert runs at a time.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from waypoint.session import checkpoint_dir
 from waypoint.sources import feeds
 
-BUCKET_COL = "_bucket"
+FOLDER = re.compile(r"(batch|merged)-([0-9]+)")
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def _folders(spark: SparkSession, path: str) -> tuple[list[str], int]:
+    """The folders that make up the table now, and the highest number in use."""
+    found = [(int(m[2]), m[1]) for m in map(FOLDER.fullmatch, feeds.names_in(spark, path)) if m]
+    current = []
+    for number, kind in sorted(found, reverse=True):
+        folder = f"{path}/{kind}-{number}"
+        if feeds.is_complete(spark, folder):
+            current.append(folder)
+            if kind == "merged":
+                break
+    return current, max(found, default=(0, ""))[0]
 
 
-def _with_bucket(schema: StructType) -> StructType:
-    return StructType(list(schema.fields)).add(BUCKET_COL, IntegerType())
-
-
-def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The table's rows without the bucket column; empty when nothing was written yet."""
-    if not feeds.path_exists(spark, path):
+def read_snapshot(spark: SparkSession, path: str, schema: StructType, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The table's rows, one per key by ``pick``; empty when nothing was written yet."""
+    folders, _ = _folders(spark, path.rstrip("/"))
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(_with_bucket(schema)).parquet(path).drop(BUCKET_COL)
+    rows = spark.read.schema(schema).parquet(*folders)
+    return pick(rows) if len(folders) > 1 else rows
+
 
+def upsert(batch: DataFrame, path: str, pick: Callable[[DataFrame], DataFrame], merge_after: int = 16) -> None:
+    """Merge ``batch`` into the table at ``path``; ``pick`` keeps one row per key.
 
-def upsert(
-    batch: DataFrame,
-    path: str,
-    key: str,
-    pick: Callable[[DataFrame], DataFrame],
-    buckets: int = 64,
-) -> None:
-    """Merge ``batch`` into the table at ``path``; ``pick`` keeps one row per key."""
-    spark = batch.sparkSession
-    checkpoint_dir(spark)
-    schema = batch.schema
-    incoming = pick(batch).withColumn(BUCKET_COL, bucket_of(key, buckets))
-    touched = [r[0] for r in incoming.select(BUCKET_COL).distinct().collect()]
-    if not touched:
-        return
-    if feeds.path_exists(spark, path):
-        stored = spark.read.schema(_with_bucket(schema)).parquet(path)
-        stored = stored.where(F.col(BUCKET_COL).isin(touched))
-        merged = pick(stored.drop(BUCKET_COL).unionByName(incoming.drop(BUCKET_COL))).withColumn(
-            BUCKET_COL, bucket_of(key, buckets)
-        )
-    else:
-        merged = incoming
-    # Each bucket is spread over several write tasks, so the write keeps the
-    # cluster's parallelism however few buckets there are: one task per bucket
-    # would write a 1/buckets share of a very large table alone.
-    spread = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // buckets)
-    part = F.pmod(F.xxhash64(F.col(key), F.lit("spread")), F.lit(spread))
-    merged = merged.repartition(buckets * spread, BUCKET_COL, part).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COL)
-        .parquet(path)
-    )
+    When more than ``merge_after`` folders make up the table, it is written anew as one.
+    """
+    spark, path = batch.sparkSession, path.rstrip("/")
+    _, last = _folders(spark, path)
+    pick(batch).write.parquet(f"{path}/batch-{last + 1}")
+    if len(_folders(spark, path)[0]) > merge_after:
+        read_snapshot(spark, path, batch.schema, pick).write.parquet(f"{path}/merged-{last + 2}")
