@@ -10,6 +10,7 @@ from pathlib import Path
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -17,6 +18,7 @@ from waypoint.llm import mixture, packing
 from waypoint.llm.language_profiles import identify_language, learn_profiles
 from waypoint.llm.mixture import mix_sources
 from waypoint.llm.packing import pack_pieces, token_pieces
+from waypoint.llm.tokens import WordEncoder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -133,6 +135,17 @@ def test_packing(spark, documents, tokenizer_json, monkeypatch):
     assert len(sequences) <= fewest * 1.02 + 4
 
 
+def test_word_ids_are_text_ids(tokenizer_json):
+    # Made-up texts: special tokens, control characters and capitals whose lower case ends in a mark.
+    texts = [None, "", " ", "The, the THE. x_ _x \"Hi!\" don't. 'a',", "<|endoftext|> <|endoftext|>. a<|endoftext|>b", "İ. É. ẞ! ½. 中文。",
+             "a\nb.\n\tc", "a\x01b \x01 \x01\x01 c. x\x01.", "\x1c a\x1cb a\u00a0b.\u3000c"]
+    tokenizer, encoder = Tokenizer.from_str(tokenizer_json), WordEncoder(tokenizer_json)
+    for _ in range(2):
+        for first, last, ids, starts in encoder.encode(pa.array(texts), 0):
+            found = [part.tolist() for part in np.split(ids, starts[1:-1])]
+            assert found == [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for t in texts[first:last]]
+
+
 def test_packing_repeats_and_nothing(spark, tokenizer_json):
     docs = spark.createDataFrame([(1, "a b c", 0)] * 5, "doc_id long, text string, offset int")
     rows = pack_pieces(token_pieces(docs, tokenizer_json, 8), 8).collect()
