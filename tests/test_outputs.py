@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 import time
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from waypoint import jobs
 from waypoint.functions.columns import location_zone
+from waypoint.operators.journey import ride_rollup
 from waypoint.operators.stages import Measure, Stage, nonempty_stage_counts
+from waypoint.sources.tables import load_tables
 from waypoint.streaming import streams
 
 
@@ -29,6 +32,30 @@ def test_refresh_after_another_input(spark, folders, tmp_path):
     assert sorted(map(str, stored.collect())) == sorted(map(str, jobs.ride_payments(spark, folders[0]).collect()))
 
 
+def test_refreshed_feeds_equal_their_reports(spark, folders, tmp_path):
+    """Feeds built from the stored ride totals hold the rows of the reports built from the tables."""
+    jobs.dashboard_refresh(spark, folders[0], str(tmp_path))
+    for name in jobs.DASHBOARD_FEEDS:
+        stored, report = spark.read.parquet(f"{tmp_path}/{name}"), getattr(jobs, name)(spark, folders[0])
+        assert sorted(map(str, stored.collect())) == sorted(map(str, report.collect())), name
+
+
+def test_funnel_feeds_read_stored_rides_only(spark, folders):
+    t = load_tables(spark, folders[0])
+    stored = replace(t, ride_requests=t.ride_requests.where("false"), rides=ride_rollup(t))
+    for name in ("general_funnel", "user_funnel_by_segment", "ride_funnel_by_segment", "ride_funnel_by_hour"):
+        build = jobs.DASHBOARD_FEEDS[name]
+        assert sorted(map(str, build(stored).collect())) == sorted(map(str, build(t).collect())), name
+
+
+def test_dashboard_filters_of_the_caller(spark, folders):
+    rows = jobs.filter_funnel(spark, folders[0], platforms=["web"], ages=None, start=None, end=None)
+    expected = jobs.funnel_view(spark, folders[0]).where("level = 'user' and platform = 'web'").select(rows.columns)
+    assert sorted(map(str, rows.collect())) == sorted(map(str, expected.collect())) != []
+    total = jobs.dashboard_funnel(spark, folders[0], platforms=["web"]).where("level = 'user' and funnel_step = 0").first().n
+    assert total == expected.where("funnel_step = 0").agg(F.sum("n")).first()[0]
+
+
 def test_exports_of_two_inputs_stay_apart(spark, folders):
     first = jobs.export_hourly_ride_feed(spark, folders[0])
     second = jobs.export_hourly_ride_feed(spark, folders[1])

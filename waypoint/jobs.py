@@ -7,12 +7,16 @@ DataFrame. Writing jobs also take an output folder.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 
+from waypoint.operators.journey import ride_rollup
 from waypoint.plans import analytics, approximate, cleaning, insights, models, quality, reports
 from waypoint.sources import feeds
 from waypoint.streaming import streams
-from waypoint.sources.tables import load_tables, table_row_counts
+from waypoint.sources.tables import Tables, load_tables, table_row_counts
 
 
 def funnel_overview(spark: SparkSession, location: str) -> DataFrame:
@@ -71,16 +75,18 @@ def funnel_view(spark: SparkSession, location: str) -> DataFrame:
     return insights.funnel_view(load_tables(spark, location))
 
 
-def filter_funnel(spark: SparkSession, location: str) -> DataFrame:
-    return insights.filter_funnel(load_tables(spark, location))
+def filter_funnel(spark: SparkSession, location: str, **filters) -> DataFrame:
+    """Segmented user funnel for the given ``platforms``, ``ages``, ``start`` and ``end`` (see ``insights.filter_funnel``)."""
+    return insights.filter_funnel(load_tables(spark, location), **filters)
 
 
 def rollup_funnel(spark: SparkSession, location: str) -> DataFrame:
     return insights.rollup_funnel(load_tables(spark, location))
 
 
-def dashboard_funnel(spark: SparkSession, location: str) -> DataFrame:
-    return insights.dashboard_funnel(load_tables(spark, location))
+def dashboard_funnel(spark: SparkSession, location: str, **filters) -> DataFrame:
+    """Overall funnel for the given ``platforms``, ``ages``, ``start`` and ``end`` (see ``insights.dashboard_funnel``)."""
+    return insights.dashboard_funnel(load_tables(spark, location), **filters)
 
 
 def funnel_by_platform(spark: SparkSession, location: str) -> DataFrame:
@@ -145,12 +151,24 @@ def dashboard_refresh(spark: SparkSession, location: str, out: str | None = None
     """Write the five dashboard feeds as Parquet or CSV; rerunnable after a stop.
 
     Returns one row per feed with the number of rows it holds. Feeds go to
-    ``out`` or to a folder of this location under the output folder.
+    ``out`` or to a folder of this location under the output folder. The four
+    funnel feeds share one pass over the rides, whose totals are stored in
+    ``_rides`` beside them.
     """
     t = load_tables(spark, location)
     target = out or f"{feeds.output_dir(spark)}/dashboard-{feeds.location_digest(location)}"
     fingerprint = feeds.input_fingerprint(spark, dict(t.items()))
-    builders = {name: (lambda build=build: build(t)) for name, build in DASHBOARD_FEEDS.items()}
+    lock, stored = Lock(), []
+
+    def with_rides() -> Tables:
+        with lock:
+            if not stored:
+                rides = ride_rollup(t)
+                feeds.export_dataset(rides, f"{target}/_rides")
+                stored.append(replace(t, rides=feeds.read_dataset(spark, f"{target}/_rides", rides)))
+        return stored[0]
+
+    builders = {name: (lambda build=build: build(with_rides())) for name, build in DASHBOARD_FEEDS.items()}
     return feeds.refresh_feeds(spark, builders, target, fingerprint, format)
 
 

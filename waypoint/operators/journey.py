@@ -41,6 +41,8 @@ def ride_rollup(t: Tables) -> DataFrame:
     ``approved_journey_rows`` how many of those carry an approved charge.
     All three inputs are partitioned by ride_id, so the joins add no shuffle.
     """
+    if t.rides is not None:
+        return t.rides
     rr = t.ride_requests.select(
         "ride_id", "user_id", "request_ts", "accept_ts", "pickup_ts", "dropoff_ts", "cancel_ts"
     )
@@ -106,7 +108,7 @@ def ride_owners(t: Tables) -> DataFrame:
     join would infer that filter and an anti join would not, and the two
     uses would then stop sharing one exchange.
     """
-    rides = t.ride_requests.where(F.col("ride_id").isNotNull())
+    rides = (t.ride_requests if t.rides is None else t.rides).where(F.col("ride_id").isNotNull())
     return rides.select("ride_id", F.col("user_id").alias("ride_user_id")).distinct()
 
 

@@ -73,7 +73,7 @@ def rollup_view(view: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-# Example dashboard selections used by the registered queries.
+# Dashboard selections used where the caller gives none.
 DASHBOARD_PLATFORMS = ["ios", "android", "web"]
 FILTER_PLATFORMS = ["ios", "android"]
 FILTER_AGES = ["25-34", "35-44"]
@@ -81,10 +81,19 @@ FILTER_START = "2025-03-01"
 FILTER_END = "2025-05-31"
 
 
-def filter_funnel(t: Tables) -> DataFrame:
-    """User-level view rows for iOS and Android, ages 25-44, downloads March to May 2025."""
+def filter_funnel(
+    t: Tables,
+    platforms: Sequence[str] | None = FILTER_PLATFORMS,
+    ages: Sequence[str] | None = FILTER_AGES,
+    start: str | None = FILTER_START,
+    end: str | None = FILTER_END,
+) -> DataFrame:
+    """User-level view rows of a selection; ``None`` leaves a filter out.
+
+    By default iOS and Android, ages 25-44, downloads from March to May 2025.
+    """
     view = funnel_view(t).where(F.col("level") == "user")
-    out = filter_funnel_view(view, FILTER_PLATFORMS, FILTER_AGES, FILTER_START, FILTER_END)
+    out = filter_funnel_view(view, platforms, ages, start, end)
     return out.select("funnel_step", "funnel_name", "platform", "age_range", "download_date", "n")
 
 
@@ -101,9 +110,15 @@ def dashboard_funnel_view(view: DataFrame, **filters) -> DataFrame:
     return out.select("level", "funnel_step", "funnel_name", "n", "percent_of_previous", "percent_of_top")
 
 
-def dashboard_funnel(t: Tables) -> DataFrame:
-    """The overall funnel at both levels for the three known platform spellings."""
-    return dashboard_funnel_view(funnel_view(t), platforms=DASHBOARD_PLATFORMS)
+def dashboard_funnel(
+    t: Tables,
+    platforms: Sequence[str] | None = DASHBOARD_PLATFORMS,
+    ages: Sequence[str] | None = None,
+    start: str | None = None,
+    end: str | None = None,
+) -> DataFrame:
+    """The overall funnel at both levels for a selection, by default the three known platform spellings."""
+    return dashboard_funnel_view(funnel_view(t), platforms=platforms, ages=ages, start=start, end=end)
 
 
 def funnel_by_dimension(view: DataFrame, dim: str) -> DataFrame:

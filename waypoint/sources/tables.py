@@ -72,16 +72,21 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class Tables:
-    """The five journey tables as DataFrames with their declared columns."""
+    """The five journey tables as DataFrames with their declared columns.
+
+    ``rides`` may hold the stored result of ``ride_rollup`` over these tables,
+    for jobs that need it several times.
+    """
 
     app_downloads: DataFrame
     signups: DataFrame
     ride_requests: DataFrame
     transactions: DataFrame
     reviews: DataFrame
+    rides: DataFrame | None = None
 
     def items(self):
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+        return [(f.name, getattr(self, f.name)) for f in fields(self) if f.name in SCHEMAS]
 
 
 def table_path(location: str, name: str) -> str:
