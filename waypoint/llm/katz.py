@@ -109,6 +109,13 @@ def _ngrams(spark: SparkSession, path: str, m: int) -> DataFrame:
     return _stored(spark, f"{path}/ngrams/order={m}", f"w long{context}, p double, uses long")
 
 
+def _counts(grams: DataFrame, path: str, *keys: str) -> DataFrame:
+    """How often each n-gram occurs. Only the fit reads this table, so it stays as the count dealt it out."""
+    counts = grams.groupBy(*keys).agg(F.sum("n").alias("c"))
+    counts.write.parquet(path)
+    return grams.sparkSession.read.schema(counts.schema).parquet(path)
+
+
 def _store(table: DataFrame, path: str, key: str) -> DataFrame:
     part = F.pmod(F.xxhash64(key), F.lit(PARTITIONS)).cast("int")
     table.withColumn("part", part).repartition("part", key).write.partitionBy("part").parquet(path)
@@ -119,7 +126,7 @@ def fit(docs: DataFrame, path: str, order: int = 2) -> Model:
     """Learn from all ``docs(doc_id, text)`` and write the model's tables to the new folder ``path``."""
     spark = docs.sparkSession
     seen = ngrams(docs, order)
-    counts = _store(seen.groupBy("w").agg(F.sum("n").alias("c")), f"{path}/counts/order=1", "w")
+    counts = _counts(seen, f"{path}/counts/order=1", "w")
     tokens, words = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     kept = _kept(counts)
     # Without rare words nothing is set aside; one more token then stands for the unknown.
@@ -129,7 +136,7 @@ def fit(docs: DataFrame, path: str, order: int = 2) -> Model:
 
     for m in range(2, order + 1):
         keys = [f"c{i}" for i in range(max(2, m - 1), m + 1)]
-        counts = _store(seen.groupBy("w", *keys).agg(F.sum("n").alias("c")), f"{path}/counts/order={m}", f"c{m}")
+        counts = _counts(seen, f"{path}/counts/order={m}", "w", *keys)
         lower = _ngrams(spark, path, m - 1).withColumnRenamed("p", "lower")
         on = ["w"] if m == 2 else ["w", f"c{m - 1}"]
         rows = counts.withColumn("kept", _kept(counts)).join(lower, on)
