@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from waypoint.llm.arc_to_warc import convert_archives, digest_of, read_warcs
-from waypoint.llm.chat_format import INSERT, MERGE, MERGE_OTHER, NEXT, RELABEL, format_chats, repair
+from waypoint.llm.chat_format import INSERT, MERGE, MERGE_OTHER, NEXT, PART_TURNS, RELABEL, format_chats, render, repair
 from waypoint.llm.url_model import judge_urls
 
 
@@ -43,6 +44,26 @@ def test_chats(spark):
     assert {k for k in got if k[0] == 5} == {(5, 0), (5, 4)}
 
 
+def test_long_chats_are_repaired_as_a_whole(spark):
+    # Turns made up for this test: two legal conversations, one of them without id, and one with roles in any order.
+    rng, n = random.Random(3), 2 * PART_TURNS + 5
+    legal = ["system", *["user", "assistant"] * n][:n]
+    chats = {None: legal, 2**60 + 1: legal[1:], 7: rng.choices(["system", "user", "assistant", "tool"], k=n)}
+    rows = [(conv, turn, role, f"{turn}") for conv, roles in chats.items() for turn, role in enumerate(roles, conv == 2**60 + 1)]
+    rows.append((7, None, "assistant", "without number"))
+    chats[7].append("assistant")
+    got = format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).orderBy("part").collect()
+    for conv, roles in chats.items():
+        parts = [r for r in got if r.conv_id == conv]
+        assert [r.part for r in parts] == [0, 1, 2]
+        assert sum(r.n_turns for r in parts) == len(roles)
+        assert sum(r.cost for r in parts) == repair(tuple(roles))[0]
+        if conv != 7:
+            assert "".join(r.text for r in parts) == render(roles, [f"{t}" for t in range(conv is not None, n)])[0]
+        else:
+            assert "without number" in parts[-1].text
+
+
 def test_archives_round_trip(spark, tmp_path):
     def record(uri, body, more=""):
         content = b"HTTP/1.1 200 OK\r\n\r\n" + body

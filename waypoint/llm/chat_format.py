@@ -3,7 +3,9 @@
 A legal conversation may open with a system turn and then alternates between
 user and assistant, the user first. For any other sequence of roles, dynamic
 programming finds the cheapest repair: joining a turn to the one before,
-giving it another role, or inserting an empty turn before it.
+giving it another role, or inserting an empty turn before it. A long
+conversation is held in parts: what each part costs from every role before it
+to every role at its end is enough to find the cheapest repair of the whole.
 """
 
 from __future__ import annotations
@@ -11,7 +13,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,15 +29,9 @@ MERGE, RELABEL, INSERT, MERGE_OTHER = 1, 2, 3, 4
 PART_TURNS = 1024
 
 
-@lru_cache(maxsize=100_000)
-def repair(roles: tuple[str, ...]) -> tuple[int, tuple[tuple[str, str], ...]]:
-    """Cheapest repair of a sequence of roles: ``(cost, ((action, role), ...))``, one action per turn.
-
-    Actions are ``keep``, ``merge``, ``relabel`` and ``insert``; the last puts
-    an empty turn before a kept one. Of equally cheap repairs, the one first in
-    this order of trying wins, so the choice is always the same.
-    """
-    best: dict[str, int] = {"": 0}
+def _reached(roles: tuple[str, ...], start: str) -> tuple[dict[str, int], list[dict[str, tuple[str, str]]]]:
+    """Least cost of each role at the end of ``roles`` when they follow ``start``, and the steps that lead there."""
+    best: dict[str, int] = {start: 0}
     steps: list[dict[str, tuple[str, str]]] = []
     for role in roles:
         reached: dict[str, int] = {}
@@ -56,7 +53,20 @@ def repair(roles: tuple[str, ...]) -> tuple[int, tuple[tuple[str, str], ...]]:
                     offer(role, cost + INSERT, "insert", before)
         best = reached
         steps.append(step)
-    state = min(best, key=best.__getitem__)
+    return best, steps
+
+
+@lru_cache(maxsize=100_000)
+def repair(roles: tuple[str, ...], start: str = "", end: str | None = None) -> tuple[int, tuple[tuple[str, str], ...]]:
+    """Cheapest repair of a sequence of roles: ``(cost, ((action, role), ...))``, one action per turn.
+
+    Actions are ``keep``, ``merge``, ``relabel`` and ``insert``; the last puts
+    an empty turn before a kept one. Of equally cheap repairs, the one first in
+    this order of trying wins, so the choice is always the same. The roles
+    follow a turn of the role ``start`` and, if ``end`` is given, end with it.
+    """
+    best, steps = _reached(roles, start)
+    state = end or min(best, key=best.__getitem__)
     cost, actions = best[state], []
     for step in reversed(steps):
         action, before = step[state]
@@ -65,18 +75,44 @@ def repair(roles: tuple[str, ...]) -> tuple[int, tuple[tuple[str, str], ...]]:
     return cost, tuple(reversed(actions))
 
 
+@lru_cache(maxsize=10_000)
+def crossing(roles: tuple[str, ...]) -> tuple[float, ...]:
+    """Cost of the cheapest repair from each key of ``NEXT`` before ``roles`` to each at their end, row by row."""
+    return tuple(float(best.get(end, np.inf)) for best in (_reached(roles, start)[0] for start in NEXT) for end in NEXT)
+
+
+def join_parts(crossings: list[list[float]]) -> list[tuple[str, str]]:
+    """The roles before and at the end of each part in the cheapest repair of all parts in order."""
+    names = list(NEXT)
+    cost = np.array([np.inf if name else 0.0 for name in names])
+    origins = []
+    for costs in crossings:
+        total = cost[:, None] + np.reshape(costs, (len(names), -1))
+        origins.append(total.argmin(0))
+        cost = total.min(0)
+    at, out = int(cost.argmin()), []
+    for origin in reversed(origins):
+        out.append((names[origin[at]], names[at]))
+        at = int(origin[at])
+    return out[::-1]
+
+
 def _escaped(text: str) -> str:
     """Keeps a turn's text from forging turn marks."""
     return text.replace("<|im_", "<| im_")
 
 
-def render(roles: list[str], texts: list[str]) -> tuple[str, list[str], int]:
-    """The repaired conversation as text, the action for each turn, and the repair's cost."""
-    cost, steps = repair(tuple(roles))
+def render(roles: list[str], texts: list[str], start: str = "", end: str | None = None) -> tuple[str, list[str], int]:
+    """The repaired conversation as text, the action for each turn, and the repair's cost.
+
+    ``start`` and ``end`` are those of ``repair``. A first turn that is joined
+    to the one before it has its role marked again, so each text can stand alone.
+    """
+    cost, steps = repair(tuple(roles), start, end)
     turns: list[tuple[str, list[str]]] = []
-    at = ""
+    at = start
     for (action, role), text in zip(steps, texts, strict=True):
-        if action == "merge":
+        if action == "merge" and turns:
             turns[-1][1].append(text)
             continue
         if action == "insert":
@@ -87,13 +123,29 @@ def render(roles: list[str], texts: list[str]) -> tuple[str, list[str], int]:
     return out, [a for a, _ in steps], cost
 
 
-def _rendered(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for f in frames:
-        done = [render(list(r), list(t)) for r, t in zip(f.roles, f.texts, strict=True)]
-        yield pd.DataFrame({
-            "conv_id": f.conv_id, "part": f.part, "n_turns": [len(d[1]) for d in done],
-            **{name: [d[1].count(action) for d in done] for name, action in (("merged", "merge"), ("relabelled", "relabel"), ("inserted", "insert"))},
-            "cost": [d[2] for d in done], "text": [d[0] for d in done]})
+def _rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        roles, texts, starts, ends = (batch.column(name).to_pylist() for name in ("roles", "texts", "start", "end"))
+        done = [render(r, t, start or "", end) for r, t, start, end in zip(roles, texts, starts, ends, strict=True)]
+        counts = [[len(d[1]) for d in done], *([d[1].count(action) for d in done] for action in ("merge", "relabel", "insert")), [d[2] for d in done]]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("conv_id"), batch.column("part"), *(pa.array(c, pa.int32()) for c in counts), pa.array([d[0] for d in done], pa.string())],
+            ["conv_id", "part", "n_turns", "merged", "relabelled", "inserted", "cost", "text"])
+
+
+def _crossed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        costs = [crossing(tuple(roles)) for roles in batch.column(2).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(costs, pa.list_(pa.float64()))], ["conv_id", "part", "costs"])
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for conv, parts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            start, end = zip(*join_parts([p["costs"] for p in parts]), strict=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([conv] * len(parts), pa.int64()), pa.array([p["part"] for p in parts], pa.int64()), pa.array(start), pa.array(end)],
+                ["conv_id", "part", "start", "end"])
 
 
 def format_chats(turns: DataFrame) -> DataFrame:
@@ -104,16 +156,26 @@ def format_chats(turns: DataFrame) -> DataFrame:
     by number, those without one last, and ties by role and text. Roles are
     read without regard to case and white space; an unknown or null one always
     has to be changed or joined. A null text is empty. Every ``PART_TURNS``
-    turn numbers begin a new part, which bounds the rows that meet in one group.
+    turn numbers begin a new part with a text of its own, which bounds the rows
+    that meet in one group; the repair is the cheapest of the whole conversation.
     """
     role = F.lower(F.trim(F.coalesce(F.col("role").cast("string"), F.lit(""))))
     names = F.create_map(*[F.lit(x) for pair in ALIASES.items() for x in pair])
     turn = F.col("turn").cast("long")
+    # The id is in a struct because a null key would find no partner in a join.
     listed = turns.select(
-        F.col("conv_id").cast("long").alias("conv_id"), F.coalesce(F.floor(turn / PART_TURNS), F.lit(0)).cast("long").alias("part"),
+        F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("conv"), F.floor(turn / PART_TURNS).cast("long").alias("part"),
         F.struct(turn.isNull().alias("last"), turn.alias("turn"), F.coalesce(F.try_element_at(names, role), role, F.lit("")).alias("role"),
                  F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).alias("t"))
-    whole = listed.groupBy("conv_id", "part").agg(F.array_sort(F.collect_set("t")).alias("t")).select(
-        "conv_id", "part", F.col("t.role").alias("roles"), F.col("t.text").alias("texts"))
-    return whole.mapInPandas(
+    numbered = listed.where(~F.col("t.last"))
+    final = numbered.groupBy("conv").agg(F.max("part").alias("final"))
+    unnumbered = listed.where("t.last").join(final, "conv", "left").select("conv", F.coalesce("final", F.lit(0)).alias("part"), "t")
+    whole = numbered.union(unnumbered).groupBy("conv", "part").agg(F.array_sort(F.collect_set("t")).alias("t")).select(
+        "conv", "part", F.col("t.role").alias("roles"), F.col("t.text").alias("texts"))
+    costs = whole.select("conv.conv_id", "part", "roles").mapInArrow(_crossed, "conv_id long, part long, costs array<double>")
+    long = costs.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("part", "costs"))).alias("parts")).where(F.size("parts") > 1)
+    ends = long.mapInArrow(_joined, "conv_id long, part long, start string, end string").select(
+        F.struct("conv_id").alias("conv"), "part", "start", "end")
+    # Hashing the few ends spares sorting the texts.
+    return whole.join(ends.hint("shuffle_hash"), ["conv", "part"], "left").select("conv.conv_id", "part", "roles", "texts", "start", "end").mapInArrow(
         _rendered, "conv_id long, part long, n_turns int, merged int, relabelled int, inserted int, cost int, text string")
