@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from waypoint.llm import mixture, packing
 from waypoint.llm.language_profiles import identify_language, learn_profiles
 from waypoint.llm.mixture import mix_sources
@@ -55,6 +56,15 @@ def test_language_of_odd_rows(spark):
     assert {r.lang_pred for r in identify_language(docs, nothing).collect()} == {"und"}
 
 
+def test_texts_in_no_labelled_language_are_dropped(spark, documents):
+    # Made-up texts: other scripts, random letters and nothing at all.
+    odd = [(-1, "Это простой текст"), (-2, "这是一个简单的文本"), (-3, "xqz jkw vvv qqq zxcv"), (-4, "12 !?"), (-5, None), (-6, "this is a plain text")]
+    columns = documents.select("doc_id", "text", "lang")
+    docs = columns.union(spark.createDataFrame([(*r, None) for r in odd], columns.schema))
+    kept = {r.doc_id for r in corpus_pipeline.with_language(spark, docs, "").collect()}
+    assert kept == {r.doc_id for r in documents.select("doc_id").collect()} | {-6}
+
+
 def targets_by_filling(sizes, weights, percent, most):
     """Share the total by weight, again and again among those below their cap."""
     names = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))

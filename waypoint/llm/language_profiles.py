@@ -22,6 +22,14 @@ PROFILE = 300
 # About so many labelled documents per language are enough for a profile.
 SAMPLE_DOCS = 2000
 UNDETERMINED = "und"
+# A text that scores less is in none of the languages. Of 369,000 labelled documents the lowest score was 0.35;
+# other scripts score 0, and random letters or a Polish text against English, German, French and Spanish 0.1 to 0.26.
+LEAST_SCORE = 0.3
+
+
+def least_score(profiles: dict[str, list[int]]) -> float:
+    """``LEAST_SCORE``, and less in proportion if a profile is short of ``PROFILE`` n-grams and so misses common ones."""
+    return LEAST_SCORE * min(map(len, profiles.values()), default=0) / PROFILE
 
 
 @cache
