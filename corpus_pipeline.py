@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypoint.llm.jobs import SEQUENCE_TOKENS, tokenizer_file
-from waypoint.llm.language_profiles import UNDETERMINED, identify_language, learn_profiles, least_score
+from waypoint.llm.language_profiles import in_known_language, learn_profiles
 from waypoint.llm.minhash_dedup import near_duplicates
 from waypoint.llm.mixture import mix_sources
 from waypoint.llm.packing import pack_pieces, token_pieces
@@ -21,11 +21,14 @@ from waypoint.session import checkpoint_dir
 
 
 def with_language(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Drop documents in none of the labelled languages: a null text, one without letters or one far from every profile."""
+    """Drop documents in none of the labelled languages: a null text, one without letters or one far from every profile.
+
+    Documents without an id get one below all others, and below 0, as the later stages join by id.
+    """
+    lowest = min(docs.agg(F.min("doc_id")).first()[0] or 0, 0)
+    docs = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(lowest) - 1 - F.monotonically_increasing_id()))
     profiles = learn_profiles(docs.select("doc_id", "text", F.col("lang").alias("label")))
-    close = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score(profiles))
-    found = identify_language(docs, profiles).where(close).select("doc_id")
-    return docs.join(found, "doc_id", "left_semi").select(docs.columns)
+    return in_known_language(docs, profiles)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

@@ -12,6 +12,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -65,6 +66,16 @@ def test_texts_in_no_labelled_language_are_dropped(spark, documents):
     assert kept == {r.doc_id for r in documents.select("doc_id").collect()} | {-6}
 
 
+def test_documents_without_id_or_labels_are_kept(spark):
+    # Made-up documents; two have no id.
+    rows = [(None, "the cat and the dog", "en"), (None, "the dog", "en"), (-3, "le chat et le chien", "fr"), (4, "12 !?", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for given in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
+        kept = corpus_pipeline.with_language(spark, given, "").collect()
+        assert sorted(r.text for r in kept) == sorted(text for _, text, _ in rows[:3])
+        assert len({r.doc_id for r in kept}) == 3 and max(r.doc_id for r in kept) == -3
+
+
 def targets_by_filling(sizes, weights, percent, most):
     """Share the total by weight, again and again among those below their cap."""
     names = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))

@@ -82,7 +82,7 @@ def learn_profiles(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> dict[
     return profiles
 
 
-def _identified(profiles: dict[str, list[int]]):
+def _judge(profiles: dict[str, list[int]]):
     names = sorted(profiles)
     known = np.unique(np.concatenate([np.zeros(1, np.int64), *(np.array(profiles[n], np.int64) for n in names)]))
     ranks = np.full((len(names), len(known)), 10 * PROFILE)
@@ -103,6 +103,12 @@ def _identified(profiles: dict[str, list[int]]):
         best = int(distance.argmin())
         return names[best], 1 - float(distance[best]) / (PROFILE * len(grams))
 
+    return judge
+
+
+def _identified(profiles: dict[str, list[int]]):
+    judge = _judge(profiles)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [judge(t.as_py()) for t in batch.column(1)]
@@ -122,3 +128,27 @@ def identify_language(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFr
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(_identified(profiles), "doc_id long, lang_pred string, score double")
+
+
+def _close(profiles: dict[str, list[int]]):
+    judge, least = _judge(profiles), least_score(profiles)
+
+    def close(text: str | None) -> bool:
+        if not profiles:
+            return len(ngrams(text or "")[0]) > 1
+        name, score = judge(text)
+        return name != UNDETERMINED and score >= least
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([close(t.as_py()) for t in batch.column("text")], pa.bool_()))
+
+    return run
+
+
+def in_known_language(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
+    """The rows of ``docs`` whose own string ``text`` has a letter and is close enough to a profile.
+
+    Without profiles there is nothing to compare with, and every text with a letter stays.
+    """
+    return docs.mapInArrow(_close(profiles), docs.schema)
