@@ -156,6 +156,19 @@ def test_packing(spark, documents, tokenizer_json, monkeypatch):
     assert len(sequences) <= fewest * 1.02 + 4
 
 
+def test_short_pieces_fill_sequences_across_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP", 100)
+    pieces = spark.range(2000).selectExpr("id as doc_id", "0 as piece", "0L as start", "5 + id % 7 as length", "id as ids_crc32")
+    rows = pack_pieces(pieces, 512).collect()
+    assert sorted((r.doc_id, r.length, r.ids_crc32) for r in rows) == [(i, 5 + i % 7, i) for i in range(2000)]
+    ends = defaultdict(int)
+    for r in sorted(rows, key=lambda r: r.offset):
+        assert r.offset == ends[r.sequence_id]
+        ends[r.sequence_id] += r.length
+    assert max(ends.values()) <= 512
+    assert len(ends) <= -(-sum(ends.values()) // 512) + 1
+
+
 def test_word_ids_are_text_ids(tokenizer_json):
     # Made-up texts: special tokens, control characters and capitals whose lower case ends in a mark.
     texts = [None, "", " ", "The, the THE. x_ _x \"Hi!\" don't. 'a',", "<|endoftext|> <|endoftext|>. a<|endoftext|>b", "İ. É. ẞ! ½. 中文。",

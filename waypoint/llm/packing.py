@@ -7,13 +7,15 @@ falling lengths. A child takes whole well-filled sequences from one parent,
 drops the other parent's sequences that hold the same pieces and puts the
 pieces displaced by this back by best fit. After each round every island sends
 its best packing to the next island. Spark deals out the islands of all groups
-and moves the migrants in one shuffle per round.
+and moves the migrants in one shuffle per round. At last the least filled sequences
+of a few groups at a time are packed together, level by level, until one is left.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import reduce
 from zlib import crc32
 
 import numpy as np
@@ -25,8 +27,10 @@ from pyspark.sql import functions as F
 from waypoint.llm.tokens import shared_encoder
 from waypoint.session import checkpoint_dir
 
-# Pieces packed together: a group wastes less than one sequence beyond its own best packing.
+# Pieces packed together.
 GROUP = 4096
+# Groups whose least filled sequences are packed together: even of one-token pieces, few enough for one task.
+FAN_IN = 4
 ISLANDS, ROUNDS, CHILDREN, POPULATION = 2, 2, 6, 3
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -150,13 +154,36 @@ def _evolved(capacity: int, number: int):
     return run
 
 
+PLACED = f"{PIECE}, sequence_id long, offset long, group int, open boolean"
+
+
+def _laid_out(pieces: pd.DataFrame, group: int) -> pd.DataFrame:
+    """``pieces`` with their offsets, those of the least filled sequence marked as ``open``."""
+    sequences = pieces.groupby("sequence_id").length
+    pieces["offset"] = sequences.cumsum() - pieces.length
+    pieces["group"], pieces["open"] = group, pieces.sequence_id == sequences.sum().idxmin()
+    return pieces[["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "group", "open"]]
+
+
 def _placed(key: tuple, pieces: pd.DataFrame, states: pd.DataFrame) -> pd.DataFrame:
     pieces = _sorted(pieces)
     best = min(sorted(p for ps in states.packings for p in ps), key=lambda p: np.frombuffer(p, np.int32).max())
     number = np.frombuffer(best, np.int32)
     pieces["sequence_id"] = (int(key[0]) << 32) + number.astype(np.int64)
-    pieces["offset"] = pieces.groupby("sequence_id").length.cumsum() - pieces.length
-    return pieces[["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]]
+    return _laid_out(pieces, int(key[0]))
+
+
+def _merged(capacity: int):
+    """Packs the pieces of several sequences again, into as many or fewer of them."""
+    def run(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
+        pieces = pieces.sort_values(["length", "doc_id", "piece", "sequence_id", "offset"], ascending=[False, True, True, True, True])
+        ids = np.unique(pieces.sequence_id)
+        bins = best_fit(pieces.length.tolist(), capacity, list(range(len(pieces))), [])
+        if len(bins) <= len(ids):
+            pieces["sequence_id"] = ids[np.frombuffer(_coded(bins, len(pieces)), np.int32)]
+        return _laid_out(pieces, int(key[0]))
+
+    return run
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -172,5 +199,11 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     states = dealt.select("group", "doc_id", "piece", "copy", "length").groupBy("group").applyInPandas(_settled(capacity), STATE)
     for number in range(ROUNDS):
         states = states.groupBy("group", "island").applyInPandas(_evolved(capacity, number), STATE)
-    return dealt.groupBy("group").cogroup(states.select("group", "packings").groupBy("group")).applyInPandas(
-        _placed, f"{PIECE}, sequence_id long, offset long")
+    placed = dealt.groupBy("group").cogroup(states.select("group", "packings").groupBy("group")).applyInPandas(_placed, PLACED).checkpoint()
+    settled = []
+    while groups > 1:
+        groups = -(-groups // FAN_IN)
+        settled.append(placed.where("not open"))
+        left = placed.where("open").withColumn("group", F.floor(F.col("group") / FAN_IN).cast("int"))
+        placed = left.groupBy("group").applyInPandas(_merged(capacity), PLACED).checkpoint()
+    return reduce(DataFrame.union, settled, placed).drop("group", "open")
