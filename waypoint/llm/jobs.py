@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypoint.llm import katz
+from waypoint.llm.centroid_clusters import cluster_vectors
 from waypoint.llm.chat_format import format_chats
 from waypoint.llm.embedding_dedup import near_duplicate_vectors
+from waypoint.llm.hard_negatives import hard_negatives
 from waypoint.llm.language_profiles import identify_language, learn_profiles
 from waypoint.llm.minhash_dedup import near_duplicates
 from waypoint.llm.mixture import mix_sources
 from waypoint.llm.packing import pack_pieces, token_pieces
+from waypoint.llm.repeated_passages import repeat_digests
 from waypoint.llm.url_model import judge_urls
 from waypoint.llm.vector_search import top_inner_products
 from waypoint.session import checkpoint_dir
@@ -92,3 +95,24 @@ def document_scores(spark: SparkSession, location: str) -> DataFrame:
     model = katz.fit(docs.where(~held_out), f"{checkpoint_dir(spark)}/katz-{uuid4().hex}", 2)
     return katz.score(spark, model, docs).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def vector_clusters(spark: SparkSession, location: str) -> DataFrame:
+    """Every embedding's cluster among 16, after three rounds, with a digest of the cluster's centroid."""
+    found = cluster_vectors(read(spark, location, "embeddings"), k=16, rounds=3, scale=64, width=64, seed=1)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def mined_negatives(spark: SparkSession, location: str) -> DataFrame:
+    """Three hard negatives for the five best positives of every fiftieth vector id.
+
+    Every seventh id moves on to the next of the ten labels first, so that
+    labels do not merely follow the vectors.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(read(spark, location, "embeddings").withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def documents_without_repeats(spark: SparkSession, location: str) -> DataFrame:
+    """What removing every repeated passage of 400 bytes leaves of each document, as a digest."""
+    return repeat_digests(read(spark, location, "documents"), 400)
