@@ -77,9 +77,13 @@ def _pack_places(places: np.ndarray) -> bytes:
     return _pack(np.diff(places, prepend=0).astype(np.uint32))
 
 
-def _unpack_places(parts: list[bytes]) -> np.ndarray:
-    """Ascending distinct places from all parts."""
-    return np.unique(np.concatenate([np.cumsum(_unpack(p, np.uint32), dtype=np.int64) for p in parts]))
+def _unpack_places(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(packed, np.uint32), dtype=np.int64)
+
+
+def _runs(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal values start."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, np.int64)
 
 
 def _texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -121,8 +125,8 @@ def _before_samples(period: int) -> Chooser:
     """Starts less than one period in front of a sampled string that has an equal."""
     def choose(batch: pa.RecordBatch, offsets: np.ndarray) -> Callable[[int, int], np.ndarray]:
         change = np.zeros(int(offsets[-1]) + 1, np.int16)
-        for start, parts in zip(offsets, batch.column(2).to_pylist(), strict=False):
-            places = _unpack_places(parts)
+        for start, packed in zip(offsets, batch.column(2).to_pylist(), strict=False):
+            places = _unpack_places(packed)
             np.add.at(change, start + np.maximum(places - period + 1, 0), 1)
             np.add.at(change, start + places + 1, -1)
         chosen = np.cumsum(change, dtype=np.int16)[:-1] > 0
@@ -179,8 +183,8 @@ def _dealt(length: int, buckets: int, kind: type, choose: Chooser):
     return run
 
 
-def _ties(kind: type):
-    """Sort one bucket; returns the places of suffixes that tie with another one, by text."""
+def _ties(kind: type, shares: int):
+    """Sort one bucket; returns the suffixes that tie with another one, a row for each share of the texts."""
     def run(bucket: pa.Table) -> pa.Table:
         keys, owners, places, known = [], [], [], []
         for row in bucket.select(["keys", "owners", "places"]).to_pylist():
@@ -194,26 +198,38 @@ def _ties(kind: type):
         keys, keyed = keys[order], keyed[order]
         # Equal texts in different tasks send the same suffix: it ties only with another one.
         suffix = mix(owners[keyed].view(np.uint64) + places[keyed].astype(np.uint64) * np.uint64(_BASE))
-        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+        first = _runs(keys)
         if len(first):
             tied = np.minimum.reduceat(suffix, first) != np.maximum.reduceat(suffix, first)
             known[keyed[np.repeat(tied, np.diff(np.append(first, len(keys))))]] = True
         owners, places = owners[known], places[known]
-        order = np.lexsort((places, owners))
-        owners, places = owners[order], places[order].astype(np.int64)
-        cuts = np.flatnonzero(np.append(True, owners[1:] != owners[:-1])) if len(owners) else np.zeros(0, np.int64)
-        return pa.table({"text_key": pa.array(owners[cuts]),
-                         "places": pa.array([_pack_places(p) for p in np.split(places, cuts[1:])] if len(cuts) else [], pa.binary())})
+        share = owners % shares
+        order = np.argsort(share, kind="stable")
+        owners, places, share = owners[order], places[order], share[order]
+        cuts = _runs(share)
+        parts = [slice(a, b) for a, b in zip(cuts, np.append(cuts, len(share))[1:], strict=True)]
+        return pa.table({"share": pa.array(share[cuts]), "owners": pa.array([_pack(owners[p]) for p in parts], pa.binary()),
+                         "places": pa.array([_pack(places[p]) for p in parts], pa.binary())})
 
     return run
 
 
+def _by_text(share: pa.Table) -> pa.Table:
+    """Ascending places of each text from what the buckets found for one share of the texts."""
+    owners, places = (np.concatenate([_unpack(p, kind) for p in share.column(c).to_pylist()])
+                      for c, kind in (("owners", np.int64), ("places", np.uint32)))
+    order = np.lexsort((places, owners))
+    owners, places = owners[order], places[order].astype(np.int64)
+    cuts = _runs(owners)
+    return pa.table({"text_key": pa.array(owners[cuts]), "places": pa.array(map(_pack_places, np.split(places, cuts[1:])), pa.binary())})
+
+
 def _repeated(texts: DataFrame, length: int, suffixes: int, kind: type, choose: Chooser) -> DataFrame:
     """``text_key, places``: for each text, the chosen suffixes that tie with another to a depth of ``length``."""
-    dealt = texts.mapInArrow(_dealt(length, -(-suffixes // BUCKET) or 1, kind, choose),
-                             "bucket long, keys binary, owners binary, places binary")
-    return dealt.groupBy("bucket").applyInArrow(_ties(kind), "text_key long, places binary").groupBy("text_key").agg(
-        F.collect_list("places").alias("places"))
+    buckets = -(-suffixes // BUCKET) or 1
+    dealt = texts.mapInArrow(_dealt(length, buckets, kind, choose), "bucket long, keys binary, owners binary, places binary")
+    tied = dealt.groupBy("bucket").applyInArrow(_ties(kind, buckets), "share long, owners binary, places binary")
+    return tied.groupBy("share").applyInArrow(_by_text, "text_key long, places binary")
 
 
 def _cut(length: int):
@@ -221,8 +237,8 @@ def _cut(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed, spans, kept = [], [], []
-            for text, parts in zip(batch.column(1), batch.column(2), strict=True):
-                text, starts = text.as_py(), _unpack_places(parts.as_py())
+            for text, packed in zip(batch.column(1), batch.column(2), strict=True):
+                text, starts = text.as_py(), _unpack_places(packed.as_py())
                 new = np.flatnonzero(np.diff(starts) > length) + 1
                 begin = starts[np.append(0, new)]
                 end = starts[np.append(new - 1, -1)] + length
