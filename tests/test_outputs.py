@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import time
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from waypoint import jobs
 from waypoint.functions.columns import location_zone
 from waypoint.operators.journey import ride_rollup
 from waypoint.operators.stages import Measure, Stage, nonempty_stage_counts
+from waypoint.sources import feeds
 from waypoint.sources.tables import load_tables
 from waypoint.streaming import streams
 
@@ -92,3 +94,27 @@ def test_stage_without_a_predicate(spark):
     stages = [Stage(1, "all", {"n": Measure("id")}), Stage(2, "none", {"n": Measure("id", F.col("id") > 9)})]
     assert [tuple(r) for r in nonempty_stage_counts(spark.range(3), stages).collect()] == [(1, "all", 3)]
     assert nonempty_stage_counts(spark.range(0), stages).collect() == []
+
+
+def test_csv_keeps_every_text(spark, tmp_path):
+    """Text made up to break CSV files comes back as it was, and so do nulls, times and numbers."""
+    texts = [None, "", " ", "  outer  ", 'say "hi"', '"', '""', "a,b", "a\\", '\\"', "line\nbreak", "cr\rlf\r\n", "\n", "NULL", "\\N", "#x", "tab\t", "ünï 🚕", "nbsp "]
+    rows = [(t, i, 0.1 * i if i else None, datetime(2025, 1, 2, 3, 4, 5, i), t) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "a string, n bigint, x double, at timestamp_ntz, z string")
+    for part in (df, df.limit(0)):
+        feeds.export_dataset(part, str(tmp_path / "texts"), "csv")
+        back = feeds.read_dataset(spark, str(tmp_path / "texts"), df, "csv")
+        assert sorted(map(repr, back.collect())) == sorted(map(repr, part.collect()))
+    manifest = {tuple(r) for r in feeds.column_manifest("texts", df).collect()}
+    n = len(texts)
+    assert manifest == {("texts", "a", n, 1, n - 1), ("texts", "n", n, 0, n), ("texts", "x", n, 1, n - 1), ("texts", "at", n, 0, n), ("texts", "z", n, 1, n - 1)}
+    assert {tuple(r)[2:] for r in feeds.column_manifest("none", df.limit(0)).collect()} == {(0, 0, 0)}
+
+
+def test_csv_feeds(spark, folders, tmp_path):
+    manifest = jobs.dashboard_csv_feeds(spark, folders[0], str(tmp_path)).collect()
+    expected = jobs.ride_payments(spark, folders[0])
+    got = feeds.read_dataset(spark, str(tmp_path / "ride_payments"), expected, "csv")
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+    assert {r.dataset for r in manifest} == set(jobs.DASHBOARD_FEEDS)
+    assert {r.row_count for r in manifest if r.dataset == "ride_payments"} == {expected.count()}

@@ -14,8 +14,8 @@ import duckdb
 import pytest
 
 from waypoint import jobs
-from waypoint.plans import analytics, approximate, insights, quality, reports
-from waypoint.sources.tables import TABLE_NAMES
+from waypoint.plans import analytics, approximate, cohorts, insights, quality, reports, supply
+from waypoint.sources.tables import SUPPLY_SCHEMAS, TABLE_NAMES
 from waypoint.streaming import streams
 
 CASES = [
@@ -72,6 +72,13 @@ CASES = [
     (jobs.weekly_funnel_trend, analytics.WEEKLY_FUNNEL_TREND_SQL),
     (jobs.ride_status_by_day, analytics.RIDE_STATUS_BY_DAY_SQL),
     (jobs.rides_per_user_histogram, analytics.RIDES_PER_USER_HISTOGRAM_SQL),
+    (jobs.driver_utilisation, supply.DRIVER_UTILISATION_SQL),
+    (jobs.surge_supply_gap, supply.SURGE_SUPPLY_GAP_SQL),
+    (jobs.trip_attempts, cohorts.TRIP_ATTEMPTS_SQL),
+    (jobs.ride_conversion_alerts, cohorts.RIDE_CONVERSION_ALERTS_SQL),
+    (jobs.install_cohort_revenue, cohorts.INSTALL_COHORT_REVENUE_SQL),
+    (jobs.stalled_installs, cohorts.STALLED_INSTALLS_SQL),
+    (jobs.dashboard_saved_views, insights.DASHBOARD_SAVED_VIEWS_SQL),
     (jobs.heavy_hitter_users, approximate.HEAVY_HITTER_USERS_SQL),
     (jobs.streaming_hourly_demand, streams.HOURLY_DEMAND_STREAM_SQL),
     (jobs.streaming_ride_funnel, streams.RIDE_FUNNEL_STREAM_SQL),
@@ -100,7 +107,7 @@ def _folders():
 @pytest.fixture(scope="module", params=_folders(), ids=os.path.basename)
 def duck(request):
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, *SUPPLY_SCHEMAS):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{request.param}/{name}.parquet')")
     yield request.param, con
     con.close()

@@ -7,16 +7,19 @@ DataFrame. Writing jobs also take an output folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import reduce
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waypoint.operators.journey import ride_rollup
-from waypoint.plans import analytics, approximate, cleaning, insights, models, quality, reports
+from waypoint.operators.journey import ride_rollup, signup_segments
+from waypoint.plans import analytics, approximate, cleaning, cohorts, incremental, insights, models, quality, reports, supply
 from waypoint.sources import feeds
 from waypoint.streaming import streams
-from waypoint.sources.tables import Tables, load_tables, table_row_counts
+from waypoint.sources.tables import Tables, load_tables, read_table, table_row_counts
 
 
 def funnel_overview(spark: SparkSession, location: str) -> DataFrame:
@@ -147,6 +150,23 @@ DASHBOARD_FEEDS = {
 }
 
 
+def _feed_builders(spark: SparkSession, t: Tables, target: str) -> dict[str, Callable[[], DataFrame]]:
+    """The five feeds; ride totals and signup segments are stored once beside them, when first needed."""
+    lock, stored = Lock(), []
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        feeds.export_dataset(df, f"{target}/{name}")
+        return feeds.read_dataset(spark, f"{target}/{name}", df)
+
+    def shared() -> Tables:
+        with lock:
+            if not stored:
+                stored.append(replace(t, rides=keep("_rides", ride_rollup(t)), segments=keep("_segments", signup_segments(t))))
+        return stored[0]
+
+    return {name: (lambda build=build: build(shared())) for name, build in DASHBOARD_FEEDS.items()}
+
+
 def dashboard_refresh(spark: SparkSession, location: str, out: str | None = None, format: str = "parquet") -> DataFrame:
     """Write the five dashboard feeds as Parquet or CSV; rerunnable after a stop.
 
@@ -158,18 +178,21 @@ def dashboard_refresh(spark: SparkSession, location: str, out: str | None = None
     t = load_tables(spark, location)
     target = out or f"{feeds.output_dir(spark)}/dashboard-{feeds.location_digest(location)}"
     fingerprint = feeds.input_fingerprint(spark, dict(t.items()))
-    lock, stored = Lock(), []
+    return feeds.refresh_feeds(spark, _feed_builders(spark, t, target), target, fingerprint, format)
 
-    def with_rides() -> Tables:
-        with lock:
-            if not stored:
-                rides = ride_rollup(t)
-                feeds.export_dataset(rides, f"{target}/_rides")
-                stored.append(replace(t, rides=feeds.read_dataset(spark, f"{target}/_rides", rides)))
-        return stored[0]
 
-    builders = {name: (lambda build=build: build(with_rides())) for name, build in DASHBOARD_FEEDS.items()}
-    return feeds.refresh_feeds(spark, builders, target, fingerprint, format)
+def dashboard_csv_feeds(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Write the five dashboard feeds as CSV and return a manifest of every column, read back from the files."""
+    target = out or f"{feeds.output_dir(spark)}/dashboard_csv-{feeds.location_digest(location)}"
+
+    def written(item: tuple[str, Callable[[], DataFrame]]) -> DataFrame:
+        name, build = item
+        feeds.export_dataset(df := build(), f"{target}/{name}", "csv")
+        return feeds.column_manifest(name, feeds.read_dataset(spark, f"{target}/{name}", df, "csv"))
+
+    builders = _feed_builders(spark, load_tables(spark, location), target)
+    with ThreadPoolExecutor(len(builders)) as pool:
+        return reduce(DataFrame.union, pool.map(written, builders.items()))
 
 
 def orphan_report(spark: SparkSession, location: str) -> DataFrame:
@@ -365,3 +388,46 @@ def review_ratings_by_segment(spark: SparkSession, location: str) -> DataFrame:
 
 def driver_supply_by_hour(spark: SparkSession, location: str) -> DataFrame:
     return analytics.driver_supply_by_hour(load_tables(spark, location))
+
+
+def segment_funnel_daily_merge_incremental(
+    spark: SparkSession, location: str, state: str | None = None, first_until: str | None = None,
+) -> DataFrame:
+    """The user funnel by segment, merged day by day; each day rereads only its own customers' earlier rows.
+
+    ``state`` holds the rows received, the totals after each day and a log. By
+    default it belongs to the files at ``location``, so a stopped run is
+    resumed and changed files start anew. Dates up to ``first_until`` form one
+    first batch, by default all but the last 28.
+    """
+    t = load_tables(spark, location)
+    path = state or f"{feeds.output_dir(spark)}/segment_funnel-{feeds.input_fingerprint(spark, dict(t.items()))}"
+    return incremental.merged_segment_funnel(spark, t, path, first_until)
+
+
+def driver_utilisation(spark: SparkSession, location: str) -> DataFrame:
+    return supply.driver_utilisation(*(read_table(spark, location, name) for name in ("ride_requests", "driver_shifts")))
+
+
+def surge_supply_gap(spark: SparkSession, location: str) -> DataFrame:
+    return supply.surge_supply_gap(*(read_table(spark, location, name) for name in ("ride_requests", "driver_shifts")))
+
+
+def trip_attempts(spark: SparkSession, location: str) -> DataFrame:
+    return cohorts.trip_attempts(load_tables(spark, location))
+
+
+def ride_conversion_alerts(spark: SparkSession, location: str) -> DataFrame:
+    return cohorts.ride_conversion_alerts(load_tables(spark, location))
+
+
+def install_cohort_revenue(spark: SparkSession, location: str) -> DataFrame:
+    return cohorts.install_cohort_revenue(load_tables(spark, location))
+
+
+def stalled_installs(spark: SparkSession, location: str) -> DataFrame:
+    return cohorts.stalled_installs(load_tables(spark, location))
+
+
+def dashboard_saved_views(spark: SparkSession, location: str) -> DataFrame:
+    return insights.dashboard_saved_views(load_tables(spark, location))

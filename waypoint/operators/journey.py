@@ -134,6 +134,8 @@ def signup_segments(t: Tables) -> DataFrame:
     Columns: signup_user_id, age_range, app_download_key, platform,
     download_ts. Signups without an install id skip the shuffle.
     """
+    if t.segments is not None:
+        return t.segments
     s = t.signups.select(F.col("user_id").alias("signup_user_id"), "session_id", "age_range")
     d = t.app_downloads.select("app_download_key", "platform", "download_ts")
     joined = outer_join_routed(s, d, "session_id", "app_download_key", "left", right_nullable=False)

@@ -553,13 +553,13 @@ u AS (SELECT o.user_id, SUM(sp.purchase_amount_usd) AS approved_usd, COUNT(DISTI
 SELECT * FROM (SELECT *, RANK() OVER (ORDER BY approved_usd DESC)::INTEGER AS spend_rank FROM u) WHERE spend_rank <= 100
 """
 
-_ZONE_SQL = """CASE WHEN regexp_full_match({c}, '-?[0-9]+(\\.[0-9]+)?,-?[0-9]+(\\.[0-9]+)?') THEN
+ZONE_SQL = """CASE WHEN regexp_full_match({c}, '-?[0-9]+(\\.[0-9]+)?,-?[0-9]+(\\.[0-9]+)?') THEN
     printf('%.2f', ROUND(split_part({c}, ',', 1)::DECIMAL(38,10), 2)) || ',' ||
     printf('%.2f', ROUND(split_part({c}, ',', 2)::DECIMAL(38,10), 2)) END"""
 
 TOP_ROUTES_SQL = f"""
-WITH z AS (SELECT DISTINCT ride_id, {_ZONE_SQL.format(c='pickup_location')} AS pickup_zone,
-    {_ZONE_SQL.format(c='dropoff_location')} AS dropoff_zone FROM ride_requests),
+WITH z AS (SELECT DISTINCT ride_id, {ZONE_SQL.format(c='pickup_location')} AS pickup_zone,
+    {ZONE_SQL.format(c='dropoff_location')} AS dropoff_zone FROM ride_requests),
 p AS (SELECT pickup_zone, dropoff_zone, COUNT(*)::BIGINT AS rides FROM z
     WHERE pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL GROUP BY 1, 2)
 SELECT * FROM (SELECT *, RANK() OVER (ORDER BY rides DESC)::INTEGER AS route_rank FROM p) WHERE route_rank <= 20
@@ -589,7 +589,7 @@ SELECT *, (completed_rides * users)::DOUBLE / NULLIF(SUM(completed_rides * users
 
 ZONE_HOUR_SUPPLY_SQL = f"""
 WITH c AS ({quality.CURRENT_RIDES_SQL}),
-z AS (SELECT {_ZONE_SQL.format(c='pickup_location')} AS pickup_zone,
+z AS (SELECT {ZONE_SQL.format(c='pickup_location')} AS pickup_zone,
     EXTRACT(HOUR FROM request_ts)::INTEGER AS request_hour, accept_ts IS NOT NULL AS accepted
     FROM c WHERE request_ts IS NOT NULL)
 SELECT pickup_zone, request_hour, COUNT(*)::BIGINT AS requests, COUNT(*) FILTER (WHERE accepted)::BIGINT AS accepted,

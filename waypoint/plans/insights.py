@@ -10,8 +10,9 @@ the view, so none of them adds a large shuffle to the feed it reads.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypoint.functions.columns import UNKNOWN_AGE, safe_percent
@@ -42,6 +43,19 @@ def funnel_view(t: Tables) -> DataFrame:
     return users.unionByName(rides).select(*VIEW_COLUMNS)
 
 
+def _selected(platforms: Sequence[str] | None, ages: Sequence[str] | None, start: str | None, end: str | None) -> Column:
+    cond = F.lit(True)
+    if platforms is not None:
+        cond = cond & F.col("platform").isin(list(platforms))
+    if ages is not None:
+        cond = cond & F.col("age_range").isin(list(ages))
+    if start is not None:
+        cond = cond & (F.col("download_date") >= F.to_date(F.lit(start)))
+    if end is not None:
+        cond = cond & (F.col("download_date") <= F.to_date(F.lit(end)))
+    return F.coalesce(cond, F.lit(False))
+
+
 def filter_funnel_view(
     view: DataFrame,
     platforms: Sequence[str] | None = None,
@@ -54,16 +68,7 @@ def filter_funnel_view(
     Platform and age must equal one of the values exactly; dates are
     inclusive at both ends. A row with a null in a filtered column is dropped.
     """
-    cond = F.lit(True)
-    if platforms is not None:
-        cond = cond & F.col("platform").isin(list(platforms))
-    if ages is not None:
-        cond = cond & F.col("age_range").isin(list(ages))
-    if start is not None:
-        cond = cond & (F.col("download_date") >= F.to_date(F.lit(start)))
-    if end is not None:
-        cond = cond & (F.col("download_date") <= F.to_date(F.lit(end)))
-    return view.where(F.coalesce(cond, F.lit(False)))
+    return view.where(_selected(platforms, ages, start, end))
 
 
 def rollup_view(view: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -121,6 +126,48 @@ def dashboard_funnel(
     return dashboard_funnel_view(funnel_view(t), platforms=platforms, ages=ages, start=start, end=end)
 
 
+@dataclass(frozen=True)
+class SavedView:
+    """A named dashboard selection; a filter left out keeps everything."""
+
+    name: str
+    platforms: Sequence[str] | None = None
+    ages: Sequence[str] | None = None
+    start: str | None = None
+    end: str | None = None
+
+    def holds(self) -> Column:
+        return _selected(self.platforms, self.ages, self.start, self.end)
+
+
+EXAMPLE_VIEWS = [
+    SavedView("everything"),
+    SavedView("mobile", platforms=["ios", "android"]),
+    SavedView("young spring", ages=["18-24", "25-34"], start="2025-03-01", end="2025-05-31"),
+    SavedView("late web", platforms=["web"], start="2025-07-01"),
+]
+
+
+def saved_view_funnels(view: DataFrame, saved: Sequence[SavedView]) -> DataFrame:
+    """The dashboard funnel of every saved view, all matched in one pass over ``view``.
+
+    Each view has all thirteen steps, with zeros where it keeps no row.
+    """
+    spark = view.sparkSession
+    steps = [("user", step, name) for step, name in reports.SEGMENT_STEPS] + [("ride", step, name) for step, name, _ in reports.RIDE_SEGMENT_STEPS]
+    empty = spark.createDataFrame([(v.name, *step, 0) for v in saved for step in steps],
+                                  "view_name string, level string, funnel_step int, funnel_name string, n bigint")
+    names = F.filter(F.array(*[F.when(v.holds(), F.lit(v.name)) for v in saved]), lambda name: name.isNotNull())
+    kept = view.select(F.explode(names).alias("view_name"), "level", "funnel_step", "funnel_name", "n")
+    summed = kept.union(empty).groupBy("view_name", "level", "funnel_step", "funnel_name").agg(F.sum("n").alias("n"))
+    return with_percent_rates(summed, "n", by=["view_name", "level"])
+
+
+def dashboard_saved_views(t: Tables, saved: Sequence[SavedView] = tuple(EXAMPLE_VIEWS)) -> DataFrame:
+    """The dashboard funnel of a caller's own list of selections, from one computation of the view."""
+    return saved_view_funnels(funnel_view(t), saved)
+
+
 def funnel_by_dimension(view: DataFrame, dim: str) -> DataFrame:
     """Conversion per value of ``dim`` at both levels, with its share of every stage."""
     summed = rollup_view(view, [dim])
@@ -273,3 +320,14 @@ FIRST_RIDE_DROPOFF_SQL = (
     "SELECT platform, funnel_step, MIN(funnel_name) AS funnel_name, SUM(n)::BIGINT AS users FROM ("
     + FUNNEL_VIEW_SQL + ") WHERE level = 'user' AND funnel_step BETWEEN 0 AND 4 GROUP BY platform, funnel_step)"
 )
+
+DASHBOARD_SAVED_VIEWS_SQL = f"""
+WITH v AS ({FUNNEL_VIEW_SQL}), kept AS (
+    SELECT 'everything' AS view_name, * FROM v
+    UNION ALL SELECT 'mobile', * FROM v WHERE platform IN ('ios', 'android')
+    UNION ALL SELECT 'young spring', * FROM v WHERE age_range IN ('18-24', '25-34') AND download_date BETWEEN '2025-03-01' AND '2025-05-31'
+    UNION ALL SELECT 'late web', * FROM v WHERE platform = 'web' AND download_date >= '2025-07-01'
+), cell AS (SELECT * FROM (SELECT DISTINCT level, funnel_step, funnel_name FROM v), (VALUES ('everything'), ('mobile'), ('young spring'), ('late web')) x(view_name)),
+size AS (SELECT view_name, level, funnel_step, funnel_name, ifnull(sum(n), 0)::BIGINT AS n FROM cell LEFT JOIN kept USING (view_name, level, funnel_step, funnel_name) GROUP BY ALL)
+SELECT *, 100 * n / nullif(lag(n) OVER w, 0), 100 * n / nullif(first(n) OVER w, 0) FROM size WINDOW w AS (PARTITION BY view_name, level ORDER BY funnel_step)
+"""

@@ -216,6 +216,8 @@ def segment_totals(t: Tables, segment: dict | None = None) -> DataFrame:
     ride is completed when it has no cancellation time. ``segment`` maps
     output column names to expressions over ``platform``, ``age_range`` and
     ``download_ts``; the default is platform, age range and download date.
+    ``fact_rows`` counts the rows that put the segment on the map, so totals
+    of separate customers add up to the totals of all of them.
     """
     if segment is None:
         segment = {
@@ -235,8 +237,7 @@ def segment_totals(t: Tables, segment: dict | None = None) -> DataFrame:
     ).select("platform", "age_range", "download_ts", "reviewer_id")
     lone_reviews = J.orphan_reviews(t).select(F.col("user_id").alias("reviewer_id"))
     lone_tx = (
-        J.orphan_transactions(t).groupBy().agg(F.count(F.lit(1)).alias("_n")).where("_n > 0")
-        .select(F.lit(None).cast("bigint").alias("reviewer_id"))
+        J.orphan_transactions(t).groupBy().agg(F.count(F.lit(1)).alias("fact_rows")).where("fact_rows > 0")
     )
     facts = (
         people.unionByName(reviewed, allowMissingColumns=True)
@@ -247,6 +248,7 @@ def segment_totals(t: Tables, segment: dict | None = None) -> DataFrame:
             "app_download_key", "signup_user_id", "user_id", "reviewer_id",
             "accepted", "uncancelled", "paid",
             "journey_rides", "journey_accepted", "journey_uncancelled", "journey_paid",
+            F.coalesce("fact_rows", F.lit(1)).alias("fact_rows"),
         )
     )
     return _segment_counts(facts, list(segment))
@@ -265,7 +267,7 @@ SEGMENT_USER_MEASURES = [
 ]
 SEGMENT_RIDE_MEASURES = [
     ("rides_requested", "journey_rides"), ("rides_accepted", "journey_accepted"),
-    ("rides_completed", "journey_uncancelled"), ("rides_paid", "journey_paid"),
+    ("rides_completed", "journey_uncancelled"), ("rides_paid", "journey_paid"), ("fact_rows", "fact_rows"),
 ]
 
 
@@ -306,7 +308,7 @@ def _segment_counts(facts: DataFrame, segment: list[str]) -> DataFrame:
 
 def segment_funnel_wide(t: Tables) -> DataFrame:
     """One wide row per platform, age range and download date with every stage total."""
-    return segment_totals(t)
+    return segment_totals(t).drop("fact_rows")
 
 
 SEGMENT_USER_COLS = ["users_downloaded", "users_signed_up", "users_requested", "users_accepted",
@@ -321,7 +323,12 @@ def user_funnel_by_segment(t: Tables, ordered: bool = True) -> DataFrame:
     and repeats the paid-ride total at the review step. Sorted by step and
     segment, nulls last, unless ``ordered`` is false (for further work).
     """
-    wide = segment_totals(t)
+    out = segment_funnel_rows(segment_totals(t))
+    return order_by_segment(out, ["funnel_step", *SEGMENT]) if ordered else out
+
+
+def segment_funnel_rows(wide: DataFrame) -> DataFrame:
+    """The seven feed rows of every segment in ``segment_totals``."""
     rows = [
         F.struct(
             F.lit(step).cast("int").alias("funnel_step"), F.lit(name).alias("funnel_name"),
@@ -331,8 +338,7 @@ def user_funnel_by_segment(t: Tables, ordered: bool = True) -> DataFrame:
         for step, name in SEGMENT_STEPS
     ]
     out = wide.select(*SEGMENT, F.inline(F.array(*rows)))
-    out = out.select("funnel_step", "funnel_name", *SEGMENT, "user_count", "ride_count")
-    return order_by_segment(out, ["funnel_step", *SEGMENT]) if ordered else out
+    return out.select("funnel_step", "funnel_name", *SEGMENT, "user_count", "ride_count")
 
 
 RIDE_SEGMENT_STEPS = [

@@ -17,6 +17,7 @@ import hashlib
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,11 +57,17 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+# CSV as spreadsheets and BI tools read it: a quote inside quotes is doubled, an
+# empty text is quoted and a null is not, and nothing is trimmed.
+_CSV = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
+
+
 def export_dataset(df: DataFrame, path: str, format: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Write ``df`` to ``path``, replacing earlier output; CSV gets a header row."""
+    """Write ``df`` to ``path``, replacing earlier output; CSV gets a header row and loses nothing."""
     writer = df.write.mode("overwrite").format(format)
     if format == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**_CSV, nullValue="", emptyValue='""')
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -72,10 +79,25 @@ def read_dataset(spark: SparkSession, path: str, like: DataFrame, format: str =
         raise FileNotFoundError(f"no complete dataset at {path}")
     reader = spark.read.schema(like.schema).format(format)
     if format == "csv":
-        reader = reader.option("header", True)
+        # The reader turns unquoted nothing into its null value; no text equals a name made up for this read.
+        reader = reader.options(**_CSV, multiLine=True, nullValue=uuid4().hex, emptyValue="", mode="FAILFAST")
     return reader.load(path)
 
 
+def column_manifest(dataset: str, df: DataFrame) -> DataFrame:
+    """Rows, nulls and distinct non-null values of every column of ``df``, zeros if it has no rows.
+
+    All columns are counted together: values are grouped by column first, so
+    repeated ones are combined before the shuffle.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"), F.lit(1).alias("n")) for c in df.columns])
+    none = df.sparkSession.createDataFrame([(c, None, 0) for c in df.columns], "column_name string, value string, n int")
+    values = df.select(F.inline(cells)).union(none).groupBy("column_name", "value").agg(F.sum("n").alias("n"))
+    return values.groupBy(F.lit(dataset).alias("dataset"), "column_name").agg(
+        F.sum("n").alias("row_count"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+        F.count("value").alias("distinct_count"))
+
+
 def input_fingerprint(spark: SparkSession, frames: Mapping[str, DataFrame]) -> str:
     """A digest of the files behind the given frames: names, sizes and modification times.
 

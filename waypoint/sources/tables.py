@@ -65,6 +65,13 @@ SCHEMAS: dict[str, StructType] = {
 
 TABLE_NAMES = tuple(SCHEMAS)
 
+# Tables beside the customer journey.
+SUPPLY_SCHEMAS: dict[str, StructType] = {
+    "driver_shifts": _schema(
+        "shift_id bigint, driver_id bigint, start_ts timestamp_ntz, end_ts timestamp_ntz, start_location string"
+    ),
+}
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
@@ -74,8 +81,9 @@ class SchemaMismatch(ValueError):
 class Tables:
     """The five journey tables as DataFrames with their declared columns.
 
-    ``rides`` may hold the stored result of ``ride_rollup`` over these tables,
-    for jobs that need it several times.
+    ``rides`` and ``segments`` may hold the stored results of ``ride_rollup``
+    and ``signup_segments`` over these tables, for jobs that need them several
+    times.
     """
 
     app_downloads: DataFrame
@@ -84,6 +92,7 @@ class Tables:
     transactions: DataFrame
     reviews: DataFrame
     rides: DataFrame | None = None
+    segments: DataFrame | None = None
 
     def items(self):
         return [(f.name, getattr(self, f.name)) for f in fields(self) if f.name in SCHEMAS]
@@ -96,7 +105,7 @@ def table_path(location: str, name: str) -> str:
 
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Check ``df`` against the declared schema of table ``name`` and keep only its columns."""
-    declared = SCHEMAS[name]
+    declared = (SCHEMAS | SUPPLY_SCHEMAS)[name]
     stored = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for field in declared.fields:
@@ -113,7 +122,7 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, location: str, name: str, format: str = "parquet") -> DataFrame:
-    """Read one journey table with its declared schema.
+    """Read one table with its declared schema.
 
     ``format`` is ``parquet`` (a folder or file per table), ``table`` (a catalog
     table ``<location>.<name>``) or ``csv`` (a folder per table with a header).
@@ -122,7 +131,7 @@ def read_table(spark: SparkSession, location: str, name: str, format: str = "par
         df = spark.table(f"{location}.{name}")
     elif format == "csv":
         df = (
-            spark.read.schema(SCHEMAS[name])
+            spark.read.schema((SCHEMAS | SUPPLY_SCHEMAS)[name])
             .option("header", True)
             .option("mode", "FAILFAST")
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
