@@ -125,8 +125,9 @@ def test_mixture_expectation(spark):
     docs = spark.range(4000).selectExpr("id as doc_id", "case when id < 3000 then 'a' else 'b' end as source", "repeat('w ', int(1 + id % 7)) as text")
     rows = mix_sources(docs, (1,), 50, 1).collect()
     for k in range(7):
-        own = [r.copies for r in rows if r.doc_id % 7 == k]
-        assert abs(np.mean(own) - rows[0].target / rows[0].source_size) < 0.15
+        for source in (range(3000), range(3000, 4000)):
+            own = [r for r in rows if r.doc_id % 7 == k and r.doc_id in source]
+            assert abs(np.mean([r.copies for r in own]) - own[0].target / own[0].source_size) < 0.15
 
 
 def test_packing(spark, documents, tokenizer_json, monkeypatch):

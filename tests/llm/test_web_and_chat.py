@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import product
 
 import pytest
@@ -41,7 +42,7 @@ def test_chats(spark):
     assert got[1, 0].text == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nyes<|im_end|>\n"
     assert got[2, 0].relabelled == 1 and got[4, 0].merged == 1 and got[3, 0].relabelled == 1
     assert got[3, 0].text.count("<|im_end|>") == 1
-    assert {k for k in got if k[0] == 5} == {(5, 0), (5, 4)}
+    assert got[5, 0].text == "<|im_start|>user\np\n\nq<|im_end|>\n" and (5, 4) not in got
 
 
 def test_long_chats_are_repaired_as_a_whole(spark):
@@ -52,16 +53,38 @@ def test_long_chats_are_repaired_as_a_whole(spark):
     rows = [(conv, turn, role, f"{turn}") for conv, roles in chats.items() for turn, role in enumerate(roles, conv == 2**60 + 1)]
     rows.append((7, None, "assistant", "without number"))
     chats[7].append("assistant")
-    got = format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).orderBy("part").collect()
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = format_chats(turns, split=True).orderBy("part").collect()
+    joined = {r.conv_id: r for r in format_chats(turns).collect()}
+    assert len(joined) == len(chats)
     for conv, roles in chats.items():
         parts = [r for r in got if r.conv_id == conv]
         assert [r.part for r in parts] == [0, 1, 2]
-        assert sum(r.n_turns for r in parts) == len(roles)
-        assert sum(r.cost for r in parts) == repair(tuple(roles))[0]
+        assert sum(r.n_turns for r in parts) == joined[conv].n_turns == len(roles)
+        assert sum(r.cost for r in parts) == joined[conv].cost == repair(tuple(roles))[0]
+        first = int(conv == 2**60 + 1)
+        texts = [f"{t}" for t in range(first, first + n)][:len(roles)]
         if conv != 7:
-            assert "".join(r.text for r in parts) == render(roles, [f"{t}" for t in range(conv is not None, n)])[0]
+            assert joined[conv].text == render(roles, texts)[0]
         else:
-            assert "without number" in parts[-1].text
+            spoken = re.findall(r"<\|im_start\|>(\w+)\n", joined[conv].text)
+            assert all(b in NEXT[a] for a, b in zip(["", *spoken], spoken, strict=False))
+            assert joined[conv].text.split("<|im_end|>")[-2].endswith("without number")
+            assert re.findall(r"\b\d+\b", joined[conv].text) == texts[:n]
+
+
+def test_impossible_archive_dates(spark, tmp_path):
+    """A thirteenth month counts as the earliest time, and of equal pages the earliest stays a response."""
+    fields = b"1 0 X\nURL IP-address Archive-date Content-type Archive-length\n"
+    content = b"HTTP/1.1 200 OK\r\n\r\nsame"
+    data = b"filedesc://x 0.0.0.0 20250101000000 text/plain %d\n" % len(fields) + fields + b"\n"
+    for uri, date in ((b"http://a/", b"20250102030405"), (b"http://b/", b"20251302030405"), (b"http://c/", b"never")):
+        data += b"%s 192.0.2.1 %s text/html %d\n" % (uri, date, len(content)) + content + b"\n"
+    convert_archives(spark.createDataFrame([("x", data)], "path string, content binary"), f"{tmp_path}/out")
+    got = {r.uri: (r.record_type, r.date) for r in read_warcs(spark, f"{tmp_path}/out").where("uri is not null").collect()}
+    assert got["http://a/"] == ("revisit", "2025-01-02T03:04:05Z")
+    assert {got[u][1] for u in ("http://b/", "http://c/")} == {"1970-01-01T00:00:00Z"}
+    assert sorted(got[u][0] for u in ("http://b/", "http://c/")) == ["response", "revisit"]
 
 
 def test_archives_round_trip(spark, tmp_path):

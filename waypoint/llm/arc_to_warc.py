@@ -13,6 +13,7 @@ import gzip
 import re
 from base64 import b32encode
 from collections.abc import Iterator
+from datetime import datetime
 from hashlib import sha1
 from uuid import UUID
 
@@ -58,8 +59,11 @@ def arc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 def _iso(date: str) -> str:
     """A 14-digit time as WARC writes it; missing or invalid digits become the earliest time."""
-    d = date if re.fullmatch("[0-9]{8,14}", date) else "19700101"
-    d = d.ljust(14, "0")
+    d = date.ljust(14, "0")
+    try:
+        datetime.strptime(d if re.fullmatch("[0-9]{8,14}", date) else "", "%Y%m%d%H%M%S")
+    except ValueError:
+        d = "19700101000000"
     return f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z"
 
 

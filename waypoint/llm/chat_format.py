@@ -11,7 +11,7 @@ to every role at its end is enough to find the cheapest repair of the whole.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,12 @@ ALIASES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assi
 # Costs: joining turns of one role loses nothing; a new role changes who speaks;
 # an empty turn makes up a speaker; joining turns of different roles does both.
 MERGE, RELABEL, INSERT, MERGE_OTHER = 1, 2, 3, 4
-# Turn numbers in one training text; a longer conversation gives several texts.
+# Turn numbers repaired at a time.
 PART_TURNS = 1024
+# Longer sequences of roles are rare and each takes much memory, so their repairs are not kept.
+KEPT_TURNS = 32
+# Opens a part whose first turn goes on with the last one of the part before.
+MORE = "<|im_more|>"
 
 
 def _reached(roles: tuple[str, ...], start: str) -> tuple[dict[str, int], list[dict[str, tuple[str, str]]]]:
@@ -56,7 +60,13 @@ def _reached(roles: tuple[str, ...], start: str) -> tuple[dict[str, int], list[d
     return best, steps
 
 
-@lru_cache(maxsize=100_000)
+def _short_kept(find):
+    """Keeps the results for sequences of up to ``KEPT_TURNS`` roles: some 3 KB each, 60 MB in all."""
+    kept = lru_cache(maxsize=20_000)(find)
+    return wraps(find)(lambda roles, *rest: (kept if len(roles) <= KEPT_TURNS else find)(roles, *rest))
+
+
+@_short_kept
 def repair(roles: tuple[str, ...], start: str = "", end: str | None = None) -> tuple[int, tuple[tuple[str, str], ...]]:
     """Cheapest repair of a sequence of roles: ``(cost, ((action, role), ...))``, one action per turn.
 
@@ -75,7 +85,7 @@ def repair(roles: tuple[str, ...], start: str = "", end: str | None = None) -> t
     return cost, tuple(reversed(actions))
 
 
-@lru_cache(maxsize=10_000)
+@_short_kept
 def crossing(roles: tuple[str, ...]) -> tuple[float, ...]:
     """Cost of the cheapest repair from each key of ``NEXT`` before ``roles`` to each at their end, row by row."""
     return tuple(float(best.get(end, np.inf)) for best in (_reached(roles, start)[0] for start in NEXT) for end in NEXT)
@@ -97,19 +107,24 @@ def join_parts(crossings: list[list[float]]) -> list[tuple[str, str]]:
     return out[::-1]
 
 
+COUNTED = ("merge", "relabel", "insert")
+CHAT = "conv_id long, part long, n_turns int, merged int, relabelled int, inserted int, cost int, text string"
+
+
 def _escaped(text: str) -> str:
     """Keeps a turn's text from forging turn marks."""
     return text.replace("<|im_", "<| im_")
 
 
-def render(roles: list[str], texts: list[str], start: str = "", end: str | None = None) -> tuple[str, list[str], int]:
+def render(roles: list[str], texts: list[str], start: str = "", end: str | None = None, alone: bool = True) -> tuple[str, list[str], int]:
     """The repaired conversation as text, the action for each turn, and the repair's cost.
 
     ``start`` and ``end`` are those of ``repair``. A first turn that is joined
-    to the one before it has its role marked again, so each text can stand alone.
+    to the one before has its role marked again if the text is to stand
+    ``alone``; else the text opens with ``MORE``.
     """
     cost, steps = repair(tuple(roles), start, end)
-    turns: list[tuple[str, list[str]]] = []
+    turns: list[tuple[str, list[str]]] = [] if alone or not steps or steps[0][0] != "merge" else [(MORE, [""])]
     at = start
     for (action, role), text in zip(steps, texts, strict=True):
         if action == "merge" and turns:
@@ -119,18 +134,21 @@ def render(roles: list[str], texts: list[str], start: str = "", end: str | None
             turns.append((next(x for x in NEXT[at] if role in NEXT[x]), []))
         turns.append((role, [text]))
         at = role
-    out = "".join(f"<|im_start|>{role}\n{_escaped('\n\n'.join(parts))}<|im_end|>\n" for role, parts in turns)
+    out = "".join(f"{role if role == MORE else f'<|im_start|>{role}\n'}{_escaped('\n\n'.join(parts))}<|im_end|>\n" for role, parts in turns)
     return out, [a for a, _ in steps], cost
 
 
-def _rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        roles, texts, starts, ends = (batch.column(name).to_pylist() for name in ("roles", "texts", "start", "end"))
-        done = [render(r, t, start or "", end) for r, t, start, end in zip(roles, texts, starts, ends, strict=True)]
-        counts = [[len(d[1]) for d in done], *([d[1].count(action) for d in done] for action in ("merge", "relabel", "insert")), [d[2] for d in done]]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("conv_id"), batch.column("part"), *(pa.array(c, pa.int32()) for c in counts), pa.array([d[0] for d in done], pa.string())],
-            ["conv_id", "part", "n_turns", "merged", "relabelled", "inserted", "cost", "text"])
+def _rendered(alone: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            roles, texts, starts, ends = (batch.column(name).to_pylist() for name in ("roles", "texts", "start", "end"))
+            done = [render(r, t, start or "", end, alone) for r, t, start, end in zip(roles, texts, starts, ends, strict=True)]
+            counts = [[len(d[1]) for d in done], *([d[1].count(action) for d in done] for action in COUNTED), [d[2] for d in done]]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("conv_id"), batch.column("part"), *(pa.array(c, pa.int32()) for c in counts), pa.array([d[0] for d in done], pa.string())],
+                ["conv_id", "part", "n_turns", "merged", "relabelled", "inserted", "cost", "text"])
+
+    return run
 
 
 def _crossed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,16 +166,19 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["conv_id", "part", "start", "end"])
 
 
-def format_chats(turns: DataFrame) -> DataFrame:
+def format_chats(turns: DataFrame, split: bool = False) -> DataFrame:
     """One training text for each conversation of ``turns(conv_id, turn, role, text)``.
 
     Returns ``conv_id, part, n_turns, merged, relabelled, inserted, cost,
     text``. Rows equal in all four columns are copies and count once; turns go
     by number, those without one last, and ties by role and text. Roles are
     read without regard to case and white space; an unknown or null one always
-    has to be changed or joined. A null text is empty. Every ``PART_TURNS``
-    turn numbers begin a new part with a text of its own, which bounds the rows
-    that meet in one group; the repair is the cheapest of the whole conversation.
+    has to be changed or joined. A null text is empty.
+
+    The repair is the cheapest of the whole conversation, worked out in parts
+    of ``PART_TURNS`` turn numbers. With ``split``, each ``part`` keeps a text of
+    its own, for conversations whose text does not fit one value of 2 GB;
+    otherwise ``part`` is 0.
     """
     role = F.lower(F.trim(F.coalesce(F.col("role").cast("string"), F.lit(""))))
     names = F.create_map(*[F.lit(x) for pair in ALIASES.items() for x in pair])
@@ -177,5 +198,14 @@ def format_chats(turns: DataFrame) -> DataFrame:
     ends = long.mapInArrow(_joined, "conv_id long, part long, start string, end string").select(
         F.struct("conv_id").alias("conv"), "part", "start", "end")
     # Hashing the few ends spares sorting the texts.
-    return whole.join(ends.hint("shuffle_hash"), ["conv", "part"], "left").select("conv.conv_id", "part", "roles", "texts", "start", "end").mapInArrow(
-        _rendered, "conv_id long, part long, n_turns int, merged int, relabelled int, inserted int, cost int, text string")
+    found = whole.join(ends.hint("shuffle_hash"), ["conv", "part"], "left").select("conv.conv_id", "part", "roles", "texts", "start", "end")
+    if split:
+        return found.mapInArrow(_rendered(True), CHAT)
+    # Only conversations of several parts have ends; their texts are put together again.
+    parts = found.where("start IS NOT NULL").mapInArrow(_rendered(False), CHAT).groupBy("conv_id").agg(
+        *[F.sum(c).cast("int").alias(c) for c in ("n_turns", "merged", "relabelled", "inserted", "cost")],
+        F.array_sort(F.collect_list(F.struct("part", "text"))).alias("parts"))
+    text = F.replace(F.array_join("parts.text", ""), F.lit(f"<|im_end|>\n{MORE}"), F.lit(""))
+    short = found.where("start IS NULL").mapInArrow(_rendered(True), CHAT).withColumn("part", F.lit(0).cast("long"))
+    return short.unionByName(parts.select(
+        "conv_id", F.lit(0).cast("long").alias("part"), "n_turns", "merged", "relabelled", "inserted", "cost", text.alias("text")))
