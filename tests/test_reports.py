@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import frames, ts
-from waypoint.plans import reports
+from waypoint.operators.stages import Measure, Stage, stage_counts
+from waypoint.plans import analytics, reports
 from waypoint.sources.tables import tables_from_frames
 
 
@@ -141,3 +143,27 @@ def test_download_journey(spark):
         ("a", 1, 12, None, None), ("b", 2, None, None, None), ("b", 2, None, None, None), ("c", None, None, None, None)], key=repr)
     ride = next(r for r in got if r.ride_id == 10)
     assert (ride.download_date, ride.request_hour) == (ts("2021-01-01 00:00:00"), 23)
+
+
+def test_attributed_payments(golden):
+    got = {(r.transaction_id, r.ride_id, r.purchase_amount_usd, r.user_id) for r in reports.attributed_payments(golden).collect()}
+    assert got == {(1, 101, 20.0, 1), (3, 102, 15.5, 1), (None, 107, 30.0, 9), (6, 999, 5.0, None)}
+
+
+def test_platform_age_conversion(golden):
+    got = {tuple(r)[:4] for r in analytics.platform_age_conversion(golden).collect()}
+    assert got == {("ios", "25-34", 3, 2), ("android", "Unknown", 1, 0), ("android", None, 1, 0), ("web", None, 2, 0)}
+
+
+def test_stage_counts_of_every_kind(spark):
+    """Distinct values and rows of several keys, with and without a condition, and a segment whose keys are all null."""
+    rows = [("a", 1, "x", 5), ("a", 1, "y", None), ("a", 2, "x", 5), ("a", None, "x", 1), (None, None, None, None), ("b", 3, None, 7)]
+    df = spark.createDataFrame(rows, "seg string, id int, name string, v int")
+    some = F.col("v") > 4
+    stages = [Stage(0, "ids", {"n": Measure("id"), "rows": Measure("id", distinct=False)}),
+              Stage(1, "some", {"n": Measure("id", where=some), "rows": Measure("id", where=some, distinct=False)}),
+              Stage(2, "names", {"n": Measure("name"), "rows": Measure()})]
+    got = {tuple(r) for r in stage_counts(df, stages, ["seg"]).collect()}
+    assert got == {("a", 2, 3, 2, 2, 2, 4), (None, 0, 0, 0, 0, 0, 1), ("b", 1, 1, 1, 1, 0, 1)}
+    assert "Expand" not in stage_counts(df, stages, ["seg"])._jdf.queryExecution().toString()
+    assert [tuple(r) for r in stage_counts(df.limit(0), stages).collect()] in ([], [(0,) * 6])

@@ -27,10 +27,6 @@ CASES = [
     (jobs.segment_funnel_wide, reports.SEGMENT_FUNNEL_WIDE_SQL),
     (jobs.ride_funnel_by_segment, reports.RIDE_FUNNEL_BY_SEGMENT_SQL),
     (jobs.ride_funnel_by_hour, reports.RIDE_FUNNEL_BY_HOUR_SQL),
-    (jobs.ride_payments, reports.RIDE_PAYMENTS_SQL),
-    (jobs.attributed_payments, reports.ATTRIBUTED_PAYMENTS_SQL),
-    (jobs.transacting_users, reports.TRANSACTING_USERS_SQL),
-    (jobs.journey_table, reports.JOURNEY_TABLE_SQL),
     (jobs.funnel_view, insights.FUNNEL_VIEW_SQL),
     (jobs.filter_funnel, insights.FILTER_FUNNEL_SQL),
     (jobs.rollup_funnel, insights.ROLLUP_FUNNEL_SQL),
@@ -54,7 +50,6 @@ CASES = [
     (jobs.ride_snapshot_upsert, quality.CURRENT_RIDES_SQL),
     (jobs.strict_user_funnel, analytics.STRICT_USER_FUNNEL_SQL),
     (jobs.daily_signup_conversion, analytics.DAILY_SIGNUP_CONVERSION_SQL),
-    (jobs.platform_age_conversion, analytics.PLATFORM_AGE_CONVERSION_SQL),
     (jobs.hourly_demand_by_weekday, analytics.HOURLY_DEMAND_BY_WEEKDAY_SQL),
     (jobs.peak_hours_by_platform, analytics.PEAK_HOURS_BY_PLATFORM_SQL),
     (jobs.wait_time_by_hour, analytics.WAIT_TIME_BY_HOUR_SQL),

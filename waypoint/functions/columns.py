@@ -27,8 +27,6 @@ __all__ = [
     "seconds_between",
     "ride_status",
     "location_zone",
-    "reached",
-    "not_cancelled",
     "stage_keys",
     "pad_measure",
     "cast_measure",
@@ -49,15 +47,6 @@ def approved(status="charge_status") -> Column:
     return _c(status) == F.lit(APPROVED)
 
 
-def reached(milestone) -> Column:
-    """A milestone timestamp is reached when it is not null."""
-    return _c(milestone).isNotNull()
-
-
-def not_cancelled(cancel="cancel_ts") -> Column:
-    return _c(cancel).isNull()
-
-
 def stage_keys(key, pred) -> Column:
     """The key where the stage predicate holds, otherwise null (so distinct counts skip the row)."""
     return F.when(_c(pred), _c(key))

@@ -15,8 +15,6 @@ ride or per user before any user-keyed join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,13 +57,6 @@ def outer_join_routed(
     return joined
 
 
-def semi_join(df: DataFrame, keys: DataFrame, on: str | Sequence[str], key_col: str | None = None) -> DataFrame:
-    """Rows of ``df`` whose key occurs in ``keys``; a left semi join."""
-    if key_col is None:
-        return df.join(keys, on, "left_semi")
-    return df.join(keys, df[on] == keys[key_col], "left_semi")
-
-
 def anti_join(df: DataFrame, keys: DataFrame, on: str, key_col: str | None = None) -> DataFrame:
     """Rows of ``df`` whose key occurs nowhere in ``keys``; null keys are kept."""
     key_col = key_col or on

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waypoint.functions.columns import pad_measure
 
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -25,26 +26,11 @@ def count_rows() -> Column:
     return F.count(F.lit(1))
 
 
-def count_keys(key) -> Column:
-    """Number of non-null values of ``key``, repeats included."""
-    return F.count(_c(key))
-
-
 def count_entities(key) -> Column:
     """Exact number of distinct non-null values of ``key``."""
     return F.count_distinct(_c(key))
 
 
-def count_entities_where(key, pred) -> Column:
-    """Distinct non-null ``key`` values on rows where ``pred`` holds (a null predicate does not hold)."""
-    return F.count_distinct(F.when(_c(pred), _c(key)))
-
-
-def count_keys_where(key, pred) -> Column:
-    """Non-null ``key`` values on rows where ``pred`` holds, repeats included."""
-    return F.count(F.when(_c(pred), _c(key)))
-
-
 def distinct_entities(df: DataFrame, key: str) -> DataFrame:
     """The distinct values of one key column (null included once)."""
     return df.select(key).distinct()
@@ -52,19 +38,12 @@ def distinct_entities(df: DataFrame, key: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Measure:
-    """Counts ``key`` where ``where`` holds; distinct counts ignore nulls."""
+    """Counts non-null values of ``key``, distinct or not, on rows where ``where`` holds; without a key it counts rows."""
 
     key: object = None  # column name or Column; None counts rows
     where: object = None
     distinct: bool = True
 
-    def column(self) -> Column:
-        if self.key is None:
-            return count_rows() if self.where is None else count_keys_where(F.lit(1), self.where)
-        if self.distinct:
-            return count_entities(self.key) if self.where is None else count_entities_where(self.key, self.where)
-        return count_keys(self.key) if self.where is None else count_keys_where(self.key, self.where)
-
 
 @dataclass(frozen=True)
 class Stage:
@@ -80,43 +59,47 @@ def _wide_name(stage: Stage, measure: str) -> str:
 def stage_counts(df: DataFrame, stages: Sequence[Stage], by: Sequence[str] = (), nonempty: bool = False) -> DataFrame:
     """All measures of all stages in one ``groupBy(*by).agg(...)``.
 
-    When every measure is a distinct count of the same key, the counting goes
-    in two steps: one row per segment and key with a flag per stage, then a
-    count of flags. That avoids the row expansion Spark needs for several
-    distinct aggregates, and both steps combine partial results before the
-    shuffle. With ``nonempty``, each stage also carries ``s<step>__rows``, the
-    number of rows its predicate accepts.
+    Distinct keys are counted in two steps. Each row first becomes one narrow
+    row for every key column it fills, with a flag for each measure of that
+    key; these are grouped by segment and key, which combines repeats before the
+    shuffle, and then the flags are counted. Counts of rows take one more such
+    row. With ``nonempty``, each stage also carries ``s<step>__rows``, the number
+    of rows its predicate accepts.
     """
     by = list(by)
-    measured = [(s, m, meas) for s in stages for m, meas in s.measures.items() if isinstance(meas, Measure)]
-    keys = {str(_c(meas.key)) for _, _, meas in measured if meas.key is not None}
-    all_distinct = all(meas.distinct and meas.key is not None for _, _, meas in measured)
-    if measured and all_distinct and len(keys) == 1 and not nonempty:
-        key = _c(measured[0][2].key)
-        flags = [
-            F.bool_or(F.coalesce(_c(meas.where), F.lit(False)) if meas.where is not None else F.lit(True)).alias(
-                _wide_name(s, m)
-            )
-            for s, m, meas in measured
-        ]
-        per_key = df.groupBy(*by, key.alias("_key")).agg(*flags)
-        counts = [
-            F.count_if(F.col(_wide_name(s, m)) & F.col("_key").isNotNull()).alias(_wide_name(s, m))
-            for s, m, _ in measured
-        ]
-        return per_key.groupBy(*by).agg(*counts)
-    aggs = [meas.column().alias(_wide_name(s, m)) for s, m, meas in measured]
+    measured = [(_wide_name(s, m), meas) for s in stages for m, meas in s.measures.items() if isinstance(meas, Measure)]
+    keys: dict[str, tuple[Column, list[tuple[str, Column]]]] = {}
+    plain: list[tuple[str, Column]] = []
+    for name, meas in measured:
+        holds = F.lit(True) if meas.where is None else F.coalesce(_c(meas.where), F.lit(False))
+        if meas.key is not None and meas.distinct:
+            keys.setdefault(str(_c(meas.key)), (_c(meas.key), []))[1].append((name, holds))
+        else:
+            plain.append((name, holds if meas.key is None else holds & _c(meas.key).isNotNull()))
     if nonempty:
-        seen = set()
         for s in stages:
             preds = [meas.where for meas in s.measures.values() if isinstance(meas, Measure)]
-            if s.step in seen or not preds:
-                continue
-            seen.add(s.step)
-            pred = preds[0]
-            accepted = F.lit(True) if pred is None else F.coalesce(_c(pred), F.lit(False))
-            aggs.append(F.count_if(accepted).alias(f"s{s.step}__rows"))
-    return df.groupBy(*by).agg(*aggs)
+            rows = f"s{s.step}__rows"
+            if preds and rows not in dict(plain):
+                plain.append((rows, F.lit(True) if preds[0] is None else F.coalesce(_c(preds[0]), F.lit(False))))
+
+    width = max((len(flags) for _, flags in keys.values()), default=0)
+
+    def item(number: int, key: Column, flags: list[Column], counted: bool) -> Column:
+        flags = flags + [F.lit(False)] * (width - len(flags))
+        return F.struct(F.lit(number).alias("_kind"), key.alias("_key"), *[f.alias(f"_f{i}") for i, f in enumerate(flags)],
+                        *[(holds.cast("long") if counted else F.lit(0).cast("long")).alias(name) for name, holds in plain])
+
+    items = [item(i, key.cast("string"), [holds for _, holds in flags], False) for i, (key, flags) in enumerate(keys.values())]
+    # The row of no key keeps segments whose keys are all null.
+    items.append(item(-1, F.lit(None).cast("string"), [], True))
+    narrow = df.select(*by, F.inline(F.filter(F.array(*items), lambda x: x["_key"].isNotNull() | (x["_kind"] == -1))))
+    per_key = narrow.groupBy(*by, "_kind", "_key").agg(
+        *[F.bool_or(f"_f{i}").alias(f"_f{i}") for i in range(width)], *[F.sum(name).alias(name) for name, _ in plain])
+    where = {name: (F.col("_kind") == i) & F.col(f"_f{j}") for i, (_, flags) in enumerate(keys.values()) for j, (name, _) in enumerate(flags)}
+    return per_key.groupBy(*by).agg(*[
+        F.count_if(where[name]).alias(name) if name in where else F.coalesce(F.sum(name), F.lit(0)).alias(name)
+        for name in [*(name for name, _ in measured), *(name for name, _ in plain if name not in dict(measured))]])
 
 
 def unpivot_stages(
@@ -145,7 +128,7 @@ def unpivot_stages(
         items = [F.lit(s.step).cast("int").alias(step_col), F.lit(s.name).alias(name_col)]
         for m in measure_names:
             val = s.measures.get(m)
-            col = F.col(_wide_name(s, m)) if isinstance(val, Measure) else F.lit(val)
+            col = F.col(_wide_name(s, m)) if isinstance(val, Measure) else pad_measure(val)
             items.append(col.cast(types.get(m, "bigint")).alias(m))
         if nonempty:
             rows = f"s{s.step}__rows"
@@ -170,11 +153,6 @@ def nonempty_stage_counts(
     return unpivot_stages(wide, stages, step_col=step_col, name_col=name_col, nonempty=True)
 
 
-def label_stage(df: DataFrame, step: int, name: str, step_col: str = "funnel_step", name_col: str = "funnel_name") -> DataFrame:
-    """Adds the constant step number and label of a stage."""
-    return df.select(F.lit(step).cast("int").alias(step_col), F.lit(name).alias(name_col), "*")
-
-
 def append_stages(*dfs: DataFrame) -> DataFrame:
     """UNION ALL of separately counted stages, matched by column name."""
     out = dfs[0]
@@ -183,15 +161,6 @@ def append_stages(*dfs: DataFrame) -> DataFrame:
     return out
 
 
-def union_stages(*dfs: DataFrame) -> DataFrame:
-    """UNION (with de-duplication) of separately counted stages."""
-    return append_stages(*dfs).distinct()
-
-
-def order_by_step(df: DataFrame, step_col: str = "funnel_step") -> DataFrame:
-    return df.orderBy(step_col)
-
-
 def order_by_segment(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Ascending sort on several keys with nulls last."""
     return df.orderBy(*[F.asc_nulls_last(k) for k in keys])

@@ -293,9 +293,10 @@ def top_spenders(t: Tables) -> DataFrame:
     """The hundred riders with the highest approved spend, ties included."""
     spend = t.transactions.where(approved() & F.col("purchase_amount_usd").isNotNull()).distinct()
     owners = t.ride_requests.select("ride_id", "user_id").distinct()
-    joined = spend.select("ride_id", "purchase_amount_usd").join(owners, "ride_id")
+    # Decimal sums do not depend on the order of rows, so the ranking sees the same values as its threshold.
+    joined = spend.select("ride_id", F.col("purchase_amount_usd").cast("decimal(18,4)").alias("purchase_amount_usd")).join(owners, "ride_id")
     per_user = joined.groupBy("user_id").agg(
-        F.sum("purchase_amount_usd").alias("approved_usd"), F.count_distinct("ride_id").cast("bigint").alias("rides_paid")
+        F.sum("purchase_amount_usd").cast("double").alias("approved_usd"), F.count_distinct("ride_id").cast("bigint").alias("rides_paid")
     )
     return top_with_ties(per_user, "approved_usd", 100, "spend_rank")
 
@@ -451,16 +452,6 @@ SELECT download_date, COUNT(*)::BIGINT AS downloads,
 FROM k GROUP BY download_date
 """
 
-PLATFORM_AGE_CONVERSION_SQL = """
-SELECT ad.platform, s.age_range, COUNT(DISTINCT ad.app_download_key)::BIGINT AS downloads,
-    COUNT(DISTINCT CASE WHEN rr.dropoff_ts IS NOT NULL THEN rr.user_id END)::BIGINT AS completed_riders,
-    COUNT(DISTINCT CASE WHEN rr.dropoff_ts IS NOT NULL THEN rr.user_id END)::DOUBLE
-        / NULLIF(COUNT(DISTINCT ad.app_download_key), 0) * 100 AS conversion_pct
-FROM app_downloads ad LEFT JOIN signups s ON ad.app_download_key = s.session_id
-LEFT JOIN ride_requests rr ON s.user_id = rr.user_id
-GROUP BY ad.platform, s.age_range
-"""
-
 HOURLY_DEMAND_BY_WEEKDAY_SQL = """
 WITH c AS (SELECT ISODOW(request_ts)::INTEGER AS weekday, HOUR(request_ts)::INTEGER AS request_hour,
     COUNT(DISTINCT ride_id)::BIGINT AS requests FROM ride_requests WHERE request_ts IS NOT NULL GROUP BY 1, 2)
