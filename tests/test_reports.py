@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import frames, ts
 from waypoint.operators.stages import Measure, Stage, stage_counts
-from waypoint.plans import analytics, reports
+from waypoint.plans import analytics, distinct_rollup, reports
 from waypoint.sources.tables import tables_from_frames
 
 
@@ -167,3 +167,14 @@ def test_stage_counts_of_every_kind(spark):
     assert got == {("a", 2, 3, 2, 2, 2, 4), (None, 0, 0, 0, 0, 0, 1), ("b", 1, 1, 1, 1, 0, 1)}
     assert "Expand" not in stage_counts(df, stages, ["seg"])._jdf.queryExecution().toString()
     assert [tuple(r) for r in stage_counts(df.limit(0), stages).collect()] in ([], [(0,) * 6])
+
+
+def test_distinct_users_of_a_set_of_segments(spark):
+    """Someone in two segments counts once in both together, which the sum of the segments cannot tell."""
+    rows = {"app_downloads": [("a", "ios", ts("2025-01-01 00:00")), ("b", "web", ts("2025-02-01 00:00")), ("c", "web", ts("2025-02-01 00:00"))],
+            "signups": [(1, "a", "18-24", None), (1, "b", "18-24", None), (2, "c", "18-24", None)]}
+    summary = distinct_rollup.user_summary(tables_from_frames(frames(spark, rows)))
+    signed = {(r.platform, r.users) for r in distinct_rollup.distinct_users(summary, ["platform"]).where("funnel_step = 1").collect()}
+    assert signed == {("ios", 1), ("web", 2)}
+    both = distinct_rollup.distinct_users(summary.where("age_ranges = '18-24'")).orderBy("funnel_step").collect()
+    assert [r.users for r in both] == [3, 2, 0, 0, 0, 0, 0]

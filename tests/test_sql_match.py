@@ -14,7 +14,7 @@ import duckdb
 import pytest
 
 from waypoint import jobs
-from waypoint.plans import analytics, approximate, cohorts, insights, quality, reports, supply
+from waypoint.plans import analytics, approximate, cohorts, distinct_rollup, insights, quality, reports, supply
 from waypoint.sources.tables import SUPPLY_SCHEMAS, TABLE_NAMES
 from waypoint.streaming import streams
 
@@ -74,6 +74,7 @@ CASES = [
     (jobs.install_cohort_revenue, cohorts.INSTALL_COHORT_REVENUE_SQL),
     (jobs.stalled_installs, cohorts.STALLED_INSTALLS_SQL),
     (jobs.dashboard_saved_views, insights.DASHBOARD_SAVED_VIEWS_SQL),
+    (jobs.distinct_funnel_rollup, distinct_rollup.DISTINCT_FUNNEL_ROLLUP_SQL),
     (jobs.heavy_hitter_users, approximate.HEAVY_HITTER_USERS_SQL),
     (jobs.streaming_hourly_demand, streams.HOURLY_DEMAND_STREAM_SQL),
     (jobs.streaming_ride_funnel, streams.RIDE_FUNNEL_STREAM_SQL),

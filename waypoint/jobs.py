@@ -16,7 +16,19 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from waypoint.operators.journey import ride_rollup, signup_segments
-from waypoint.plans import analytics, approximate, cleaning, cohorts, incremental, insights, models, quality, reports, supply
+from waypoint.plans import (
+    analytics,
+    approximate,
+    cleaning,
+    cohorts,
+    distinct_rollup,
+    incremental,
+    insights,
+    models,
+    quality,
+    reports,
+    supply,
+)
 from waypoint.sources import feeds
 from waypoint.streaming import streams
 from waypoint.sources.tables import Tables, load_tables, read_table, table_row_counts
@@ -431,3 +443,11 @@ def stalled_installs(spark: SparkSession, location: str) -> DataFrame:
 
 def dashboard_saved_views(spark: SparkSession, location: str) -> DataFrame:
     return insights.dashboard_saved_views(load_tables(spark, location))
+
+
+def distinct_funnel_rollup(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Distinct users per funnel step for every grain of platform, age range and month, from one stored summary."""
+    target = out or f"{feeds.output_dir(spark)}/funnel_users-{feeds.location_digest(location)}"
+    summary = distinct_rollup.user_summary(load_tables(spark, location))
+    feeds.export_dataset(summary, target)
+    return distinct_rollup.rollup(feeds.read_dataset(spark, target, summary))

@@ -196,6 +196,11 @@ SEGMENT_STEPS = [
 SEGMENT = ["platform", "age_ranges", "download_date"]
 
 
+def day_segment() -> dict:
+    """The columns of ``SEGMENT`` over ``platform``, ``age_range`` and ``download_ts``."""
+    return {"platform": F.col("platform"), "age_ranges": fill_unknown("age_range"), "download_date": cohort_date("download_ts")}
+
+
 def segment_totals(t: Tables, segment: dict | None = None) -> DataFrame:
     """One row per user-level segment with every user and ride stage total.
 
@@ -209,12 +214,12 @@ def segment_totals(t: Tables, segment: dict | None = None) -> DataFrame:
     ``fact_rows`` counts the rows that put the segment on the map, so totals
     of separate customers add up to the totals of all of them.
     """
-    if segment is None:
-        segment = {
-            "platform": F.col("platform"),
-            "age_ranges": fill_unknown("age_range"),
-            "download_date": cohort_date("download_ts"),
-        }
+    segment = segment or day_segment()
+    return _segment_counts(segment_facts(t, segment), list(segment))
+
+
+def segment_facts(t: Tables, segment: dict) -> DataFrame:
+    """The rows behind ``segment_totals``: who is in a segment, what they reached and their ride totals."""
     segs = J.signup_segments(t)
     users = J.user_summary(t)
     joined = outer_join_routed(segs, users, "signup_user_id", "user_id", "full", right_nullable=False)
@@ -229,7 +234,7 @@ def segment_totals(t: Tables, segment: dict | None = None) -> DataFrame:
     lone_tx = (
         J.orphan_transactions(t).groupBy().agg(F.count(F.lit(1)).alias("fact_rows")).where("fact_rows > 0")
     )
-    facts = (
+    return (
         people.unionByName(reviewed, allowMissingColumns=True)
         .unionByName(lone_reviews, allowMissingColumns=True)
         .unionByName(lone_tx, allowMissingColumns=True)
@@ -241,7 +246,6 @@ def segment_totals(t: Tables, segment: dict | None = None) -> DataFrame:
             F.coalesce("fact_rows", F.lit(1)).alias("fact_rows"),
         )
     )
-    return _segment_counts(facts, list(segment))
 
 
 # Distinct-id measures of the segment totals: output column, id column, and
