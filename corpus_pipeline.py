@@ -37,8 +37,12 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, location: str)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Repeat or drop documents so that each source holds its share of the mixture."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy"))
+    """Repeat or drop documents so that each source holds its share of the mixture.
+
+    Rows that share an id are all repeated as often as the one drawn most.
+    """
+    drawn = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    copies = drawn.select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).select("doc_id")
     return docs.join(copies, "doc_id").select(docs.columns)
 
 
