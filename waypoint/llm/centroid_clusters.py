@@ -1,6 +1,8 @@
 """Exact k-means over integer vectors, with centroids filtered by n-simplex projection.
 
-The starting centroids also serve as pivots. The pivots form a simplex, and a
+The pivots are the starting centroids and further vectors, seven for every eight
+components: where vectors spread evenly over all directions, fewer pivots leave
+so much height that the bounds tell little. The pivots form a simplex, and a
 vector's distances to them place it as one more corner, the apex, of a simplex
 with that base. Distances are measured once and the apex is stored beside the
 vector. For two apexes, their Euclidean distance never exceeds the distance of
@@ -51,11 +53,11 @@ class Simplex:
 
 
 def possible(apexes: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Which centroids can be nearest to each vector, by the bounds on their distance."""
+    """Which centroids can be nearest to each vector, by the bounds on their distance; apexes may be in single precision."""
     lower = (apexes**2).sum(1)[:, None] + (centres**2).sum(1) - 2 * apexes @ centres.T
     upper = lower + 4 * np.outer(apexes[:, -1], centres[:, -1])
     least = upper.min(1, keepdims=True)
-    return lower <= least + 1e-6 * (1 + (apexes**2).sum(1, keepdims=True) + (centres**2).sum(1).max())
+    return lower <= least + 1e-5 * (1 + (apexes**2).sum(1, keepdims=True) + (centres**2).sum(1).max())
 
 
 def nearest(vectors: np.ndarray, apexes: np.ndarray, centroids: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,16 +84,16 @@ def _integers(scale: int, width: int, simplex: Simplex | None):
             apexes = simplex.apexes(values) if simplex else np.zeros((len(rows), 0))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows)), pa.array([v.tobytes() for v in values.astype(np.int32)], pa.binary()),
-                 pa.array([a.tobytes() for a in apexes], pa.binary())], ["vec_id", "vector", "apex"])
+                 pa.array([a.tobytes() for a in apexes.astype(np.float32)], pa.binary())], ["vec_id", "vector", "apex"])
 
     return run
 
 
 def _compared(batch: pa.RecordBatch, centroids: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     vectors, apexes = (np.frombuffer(b"".join(batch.column(c).to_pylist()), kind).reshape(len(batch), -1)
-                       for c, kind in (("vector", np.int32), ("apex", float)))
+                       for c, kind in (("vector", np.int32), ("apex", np.float32)))
     vectors = vectors.astype(np.int64)
-    return vectors, *nearest(vectors, apexes, centroids, centres)
+    return vectors, *nearest(vectors, apexes.astype(float), centroids, centres)
 
 
 def _sums(centroids: np.ndarray, centres: np.ndarray):
@@ -143,12 +145,13 @@ def cluster_vectors(vectors: DataFrame, k: int = 16, rounds: int = 3, scale: int
         F.size("embedding") == width)
     schema = "vec_id long, vector binary, apex binary"
     name = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
-    first = own.mapInArrow(_integers(scale, width, None), schema).orderBy(name.asc_nulls_last(), "vector").limit(k).collect()
+    first = own.mapInArrow(_integers(scale, width, None), schema).orderBy(name.asc_nulls_last(), "vector").limit(
+        max(k, width * 7 // 8)).collect()
     if not first:
         return spark.createDataFrame(
             [], "vec_id long, cluster int, distance long, cluster_inertia long, inertia long, centroid array<long>")
-    centroids = np.stack([np.frombuffer(r.vector, np.int32) for r in first]).astype(np.int64)
-    simplex = Simplex(centroids)
+    pivots = np.stack([np.frombuffer(r.vector, np.int32) for r in first]).astype(np.int64)
+    simplex, centroids = Simplex(pivots), pivots[:k]
     rows = stored(own.mapInArrow(_integers(scale, width, simplex), schema))
     for _ in range(rounds):
         sums = rows.mapInArrow(_sums(centroids, simplex.apexes(centroids)), "cluster long, place long, total long")
