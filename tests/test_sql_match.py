@@ -73,6 +73,9 @@ CASES = [
     (jobs.ride_conversion_alerts, cohorts.RIDE_CONVERSION_ALERTS_SQL),
     (jobs.install_cohort_revenue, cohorts.INSTALL_COHORT_REVENUE_SQL),
     (jobs.stalled_installs, cohorts.STALLED_INSTALLS_SQL),
+    (jobs.first_ride_curve, cohorts.FIRST_RIDE_CURVE_SQL),
+    (jobs.journey_transitions, cohorts.JOURNEY_TRANSITIONS_SQL),
+    (jobs.unserved_requests, supply.UNSERVED_REQUESTS_SQL),
     (jobs.dashboard_saved_views, insights.DASHBOARD_SAVED_VIEWS_SQL),
     (jobs.distinct_funnel_rollup, distinct_rollup.DISTINCT_FUNNEL_ROLLUP_SQL),
     (jobs.heavy_hitter_users, approximate.HEAVY_HITTER_USERS_SQL),

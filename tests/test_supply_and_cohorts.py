@@ -93,3 +93,39 @@ def test_stalled_installs(spark):
     }))
     got = {r[0]: (r.stalled_after, r.requests, r.last_active_ts.day) for r in cohorts.stalled_installs(t).collect()}
     assert got == {"a": ("download", 0, 1), "b": ("signup", 0, 2), "c": ("ride_requested", 1, 3), "d": ("ride_accepted", 1, 4)}
+
+
+def test_unserved_requests(spark):
+    """Free drivers are on shift, without a ride and last seen in the area."""
+    far = "35.50000,-101.80000"
+    online = shifts(spark, [
+        (1, "2025-01-01 20:00", "2025-01-02 08:00", HERE), (1, "2025-01-01 21:00", "2025-01-02 08:00", HERE),
+        (2, "2025-01-02 00:00", "2025-01-02 08:00", far), (3, "2025-01-02 01:00", "2025-01-02 02:00", "nowhere"), (4, "2025-01-02 01:00", None, HERE)])
+    moves = rides(spark, [
+        # Driver 2 comes over with a ride from 01:00 to 03:00, driver 1 is busy from 04:00 until a cancellation at 05:00.
+        (1, 9, 2, ts("2025-01-02 00:50"), ts("2025-01-02 01:00"), far, None, HERE, ts("2025-01-02 03:00"), None),
+        (2, 9, 1, ts("2025-01-02 03:50"), ts("2025-01-02 04:00"), HERE, None, far, None, ts("2025-01-02 05:00")),
+        *[(10 + hour, 9, None, ts(f"2025-01-02 {hour:02d}:00"), None, HERE, None, None, None, None) for hour in (0, 1, 3, 4, 5, 8)],
+        (30, 9, None, ts("2025-01-02 00:00"), None, far, None, None, None, None), (31, 9, None, ts("2025-01-02 00:00"), None, "?", None, None, None, None)])
+    got = {r.ride_id: r.free_drivers for r in supply.unserved_requests(moves, online).collect()}
+    assert got == {10: 1, 11: 1, 13: 2, 14: 1, 15: 2, 18: 0, 30: 1}
+
+
+def test_first_ride_curve(spark):
+    """An install of the last day leaves the curve before it could convert, instead of counting as lost."""
+    t = tables_from_frames(frames(spark, {
+        "app_downloads": [("a", "ios", ts("2025-01-01 00:00")), ("b", "ios", ts("2025-01-01 00:00")), ("c", "ios", ts("2025-01-04 00:00")), ("d", None, None)],
+        "signups": [(1, "a", None, None), (2, "b", None, None), (2, "b", None, None)],
+        "ride_requests": [ride(1, 1, dropoff="2025-01-02 23:00"), ride(2, 1, dropoff="2025-01-03 00:00"), ride(3, 2, dropoff="2025-01-04 00:00")]}))
+    got = [tuple(r) for r in cohorts.first_ride_curve(t).orderBy("days_since_download").collect()]
+    assert got == [("ios", 0, 3, 0, 0.0), ("ios", 1, 2, 1, 50.0), ("ios", 2, 1, 0, 50.0), ("ios", 3, 1, 1, 100.0)]
+
+
+def test_journey_transitions(spark):
+    """Journeys go on past midnight and repeated rows add nothing."""
+    t = tables_from_frames(frames(spark, {
+        "app_downloads": [("a", "ios", ts("2025-01-01 23:59"))] * 2, "signups": [(1, "a", None, ts("2025-01-02 00:00"))],
+        "ride_requests": [ride(1, 1, request="2025-01-05 10:00", accept="2025-01-05 10:00"), ride(1, 1, request="2025-01-05 10:00"), ride(2, 1, request="2025-01-05 10:02")]}))
+    got = {(r.from_event, r.to_event): (r.transitions, r.share_pct, r.median_seconds) for r in cohorts.journey_transitions(t).collect()}
+    assert got == {("download", "signup"): (1, 100.0, 60.0), ("signup", "request"): (1, 100.0, 3 * 86400.0 + 36000), ("request", "accept"): (1, 50.0, 0.0),
+                   ("accept", "request"): (1, 100.0, 120.0), ("request", "end"): (1, 50.0, None)}

@@ -152,19 +152,19 @@ def ride_status(dropoff="dropoff_ts", cancel="cancel_ts", pickup="pickup_ts", ac
 LOCATION_PATTERN = r"^(-?[0-9]+)(?:\.([0-9]+))?,(-?[0-9]+)(?:\.([0-9]+))?\z"
 
 
-def location_zone(loc) -> Column:
-    """Zone of a 'lat,lon' location: each number rounded half away from zero to two places.
+def location_zone(loc, places: int = 2) -> Column:
+    """Zone of a 'lat,lon' location: each number rounded half away from zero to ``places`` places.
 
-    Rounding to two places depends only on the first three fraction digits, so
-    the text is cut there before an exact decimal round. Null when the text
-    does not parse (null, free text, spaces or other forms).
+    Rounding depends only on one fraction digit more than is kept, so the text
+    is cut there before an exact decimal round. Null when the text does not
+    parse (null, free text, spaces or other forms).
     """
     c = _c(loc)
     ok = c.rlike(LOCATION_PATTERN)
 
     def part(whole: int, frac: int) -> Column:
-        digits = F.substring(F.concat(F.regexp_extract(c, LOCATION_PATTERN, frac), F.lit("000")), 1, 3)
+        digits = F.substring(F.concat(F.regexp_extract(c, LOCATION_PATTERN, frac), F.lit("0" * (places + 1))), 1, places + 1)
         text = F.concat(F.regexp_extract(c, LOCATION_PATTERN, whole), F.lit("."), digits)
-        return F.round(text.try_cast("decimal(38,3)"), 2).cast("decimal(38,2)").cast("string")
+        return F.round(text.try_cast(f"decimal(38,{places + 1})"), places).cast(f"decimal(38,{places})").cast("string")
 
     return F.when(ok, F.concat(part(1, 2), F.lit(","), part(3, 4)))

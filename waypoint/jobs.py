@@ -441,6 +441,18 @@ def stalled_installs(spark: SparkSession, location: str) -> DataFrame:
     return cohorts.stalled_installs(load_tables(spark, location))
 
 
+def first_ride_curve(spark: SparkSession, location: str) -> DataFrame:
+    return cohorts.first_ride_curve(load_tables(spark, location))
+
+
+def journey_transitions(spark: SparkSession, location: str) -> DataFrame:
+    return cohorts.journey_transitions(load_tables(spark, location))
+
+
+def unserved_requests(spark: SparkSession, location: str) -> DataFrame:
+    return supply.unserved_requests(*(read_table(spark, location, name) for name in ("ride_requests", "driver_shifts")))
+
+
 def dashboard_saved_views(spark: SparkSession, location: str) -> DataFrame:
     return insights.dashboard_saved_views(load_tables(spark, location))
 

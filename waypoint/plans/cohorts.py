@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from waypoint.functions.columns import APPROVED, approved, micros_between, safe_percent
 from waypoint.operators import journey as J
+from waypoint.operators.joins import with_scalars
+from waypoint.operators.quantiles import exact_quantiles
 from waypoint.plans.reports import RIDE_SEGMENT_STEPS
 from waypoint.sources.tables import Tables
 
 MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
+# What happens in a customer's journey; events at the same time follow each other in this order.
+EVENTS = ["download", "signup", "request", "accept", "pickup", "dropoff", "cancel", "payment", "review"]
 
 
 def _attempts(rides: DataFrame, key: list[str], minutes: int) -> DataFrame:
@@ -127,6 +132,79 @@ def stalled_installs(t: Tables) -> DataFrame:
         F.greatest("download_ts", "seen_ts").alias("last_active_ts"))
 
 
+def first_ride_curve(t: Tables) -> DataFrame:
+    """Share of installs with a completed ride within so many days of the download, per platform.
+
+    Installs too recent to have had the time count only up to their age at the
+    end of the data (the Kaplan-Meier estimate), so new installs do not pull
+    the curve down.
+    """
+    dropoffs = t.ride_requests.groupBy("user_id").agg(F.min("dropoff_ts").alias("ride_ts")).where("ride_ts IS NOT NULL")
+    first = t.signups.where("session_id IS NOT NULL").join(dropoffs, "user_id").groupBy(
+        F.col("session_id").alias("app_download_key")).agg(F.min("ride_ts").alias("ride_ts"))
+    installs = t.app_downloads.where("download_ts IS NOT NULL").groupBy("app_download_key").agg(
+        F.min("platform").alias("platform"), F.min("download_ts").alias("download_ts")).join(first, "app_download_key", "left")
+    end = t.app_downloads.select(F.col("download_ts").alias("at")).union(t.ride_requests.select("dropoff_ts")).agg(F.max("at").alias("end_ts"))
+    age = F.floor(micros_between("download_ts", F.coalesce("ride_ts", "end_ts")) / MICROS_PER_DAY)
+    days = with_scalars(installs, end).groupBy("platform", F.greatest(age, F.lit(0)).cast("int").alias("days_since_download")).agg(
+        F.count("*").alias("installs"), F.count("ride_ts").alias("first_rides"))
+    every = days.groupBy("platform").agg(F.max("days_since_download").alias("last")).select(
+        "platform", F.explode(F.sequence(F.lit(0), "last")).alias("days_since_download"), F.lit(0).alias("installs"), F.lit(0).alias("first_rides"))
+    days = days.union(every).groupBy("platform", "days_since_download").agg(F.sum("installs").alias("installs"), F.sum("first_rides").alias("first_rides"))
+    w = Window.partitionBy("platform").orderBy("days_since_download")
+    days = days.withColumn("at_risk", F.sum("installs").over(w.rowsBetween(0, Window.unboundedFollowing)))
+    # The logarithm has no value where every install left had its first ride that day.
+    waiting = F.exp(F.sum(F.log1p(-F.col("first_rides") / F.col("at_risk"))).over(w))
+    everyone = F.bool_or(F.col("first_rides") == F.col("at_risk")).over(w)
+    return days.select("platform", "days_since_download", "at_risk", "first_rides",
+                       F.when(everyone, 100.0).otherwise(100 * (1 - waiting)).alias("converted_pct"))
+
+
+def journey_events(t: Tables) -> DataFrame:
+    """Every dated event ``user_id, at, step, item`` of every account; ``step`` is its place in ``EVENTS``.
+
+    ``item`` is the install or the ride that the event belongs to. Repeated rows repeat their events.
+    """
+    def events(df: DataFrame, item: str, **times: str) -> DataFrame:
+        return df.select("user_id", F.col(item).cast("string").alias("item"), F.inline(F.array(*[
+            F.struct(F.lit(EVENTS.index(name)).alias("step"), F.col(at).alias("at")) for name, at in times.items()])))
+
+    riders = t.ride_requests.select("user_id", "ride_id").distinct()
+    installs = t.signups.select("user_id", "session_id").join(t.app_downloads, F.col("session_id") == F.col("app_download_key"))
+    found = events(installs, "session_id", download="download_ts").union(events(t.signups, "session_id", signup="signup_ts")).union(
+        events(t.ride_requests, "ride_id", **{name: f"{name}_ts" for name in EVENTS[2:7]})).union(
+        events(t.transactions.where(approved()).select("ride_id", "transaction_ts").join(riders, "ride_id"), "ride_id", payment="transaction_ts")).union(
+        events(t.reviews.select("ride_id", "review_ts").join(riders, "ride_id"), "ride_id", review="review_ts"))
+    return found.where("user_id IS NOT NULL AND at IS NOT NULL")
+
+
+def journey_transitions(t: Tables) -> DataFrame:
+    """Which event follows which in the journeys of all accounts, how often and after how long.
+
+    Events are put in order within each day of an account, then each day's last
+    event is linked to the next day's first, so an account with very many
+    rides is spread over many tasks.
+    """
+    w = Window.partitionBy("user_id", "day").orderBy("at", "step", "item")
+    event = F.struct("at", "step", "item")
+    ordered = journey_events(t).withColumn("day", F.to_date("at"))
+    ordered = ordered.withColumn("again", event.eqNullSafe(F.lag(event).over(w))).where("NOT again")
+    within = ordered.withColumn("then", F.lead(F.struct("at", "step")).over(w)).where("then IS NOT NULL").select("user_id", "at", "step", "then")
+    days = ordered.groupBy("user_id", "day").agg(F.min(F.struct("at", "step")).alias("first"), F.max(F.struct("at", "step")).alias("last"))
+    between = days.select("user_id", "last.*", F.lead("first").over(Window.partitionBy("user_id").orderBy("day")).alias("then"))
+    names = F.array(*map(F.lit, EVENTS))
+    pairs = within.union(between).select(
+        "user_id", F.get(names, F.col("step")).alias("from_event"), F.coalesce(F.get(names, F.col("then.step")), F.lit("end")).alias("to_event"),
+        micros_between("at", "then.at").alias("micros"))
+    key = ["from_event", "to_event"]
+    counts = pairs.groupBy(*key, "user_id").agg(F.count("*").alias("n")).groupBy(*key).agg(
+        F.sum("n").alias("transitions"), F.count("*").alias("accounts"))
+    medians = exact_quantiles(pairs, key, "micros", {"median": 50}, MICROS_PER_MINUTE)
+    return counts.join(medians, key, "left").select(
+        *key, "transitions", "accounts", safe_percent("transitions", F.sum("transitions").over(Window.partitionBy("from_event"))).alias("share_pct"),
+        (F.col("median") / 1e6).alias("median_seconds"))
+
+
 # Reference SQL (DuckDB dialect).
 
 TRIP_ATTEMPTS_SQL = """
@@ -171,3 +249,39 @@ SELECT k, min(platform), CASE WHEN count(accept_ts) > 0 THEN 'ride_accepted' WHE
     greatest(max(download_ts), max(signup_ts), max(request_ts), max(accept_ts), max(pickup_ts), max(cancel_ts))
 FROM seen GROUP BY k HAVING count(dropoff_ts) = 0
 """
+
+FIRST_RIDE_CURVE_SQL = """
+WITH ride AS (SELECT session_id AS k, min(dropoff_ts) AS first FROM signups JOIN ride_requests USING (user_id) GROUP BY k),
+install AS (
+    SELECT DISTINCT app_download_key, platform, first IS NOT NULL AS rode, greatest(0, floor((epoch_us(ifnull(first, greatest(
+        (SELECT max(download_ts) FROM app_downloads), (SELECT max(dropoff_ts) FROM ride_requests)))) - epoch_us(download_ts)) / 86400e6))::INT AS age
+    FROM app_downloads LEFT JOIN ride ON k = app_download_key WHERE download_ts IS NOT NULL
+),
+day AS (SELECT platform, unnest(range(max(age) + 1))::INT AS d FROM install GROUP BY platform),
+risk AS (
+    SELECT day.platform, d, count_if(age >= d) AS n, count_if(age = d AND rode) AS rides
+    FROM day JOIN install ON install.platform IS NOT DISTINCT FROM day.platform GROUP BY ALL
+)
+SELECT *, 100 * (1 - product(1 - rides / n) OVER (PARTITION BY platform ORDER BY d)) FROM risk
+"""
+
+JOURNEY_TRANSITIONS_SQL = """
+WITH event AS (
+    SELECT user_id AS u, 1 AS step, 'download' AS name, download_ts AS ts, session_id AS item
+    FROM signups JOIN app_downloads ON session_id = app_download_key
+    UNION SELECT user_id, 2, 'signup', signup_ts, session_id FROM signups
+    UNION SELECT user_id, 3, 'request', request_ts, ride_id::VARCHAR FROM ride_requests
+    UNION SELECT user_id, 4, 'accept', accept_ts, ride_id::VARCHAR FROM ride_requests
+    UNION SELECT user_id, 5, 'pickup', pickup_ts, ride_id::VARCHAR FROM ride_requests
+    UNION SELECT user_id, 6, 'dropoff', dropoff_ts, ride_id::VARCHAR FROM ride_requests
+    UNION SELECT user_id, 7, 'cancel', cancel_ts, ride_id::VARCHAR FROM ride_requests
+    UNION SELECT user_id, 8, 'payment', transaction_ts, ride_id::VARCHAR FROM ride_requests JOIN transactions USING (ride_id) WHERE charge_status = 'Approved'
+    UNION SELECT r.user_id, 9, 'review', review_ts, ride_id::VARCHAR FROM ride_requests r JOIN reviews USING (ride_id)
+),
+pair AS (
+    SELECT u, name, ifnull(lead(name) OVER w, 'end') AS follower, epoch_us(lead(ts) OVER w) - epoch_us(ts) AS gap
+    FROM event WHERE u IS NOT NULL AND ts IS NOT NULL WINDOW w AS (PARTITION BY u ORDER BY ts, step, item)
+)
+SELECT name, follower, count(*), count(DISTINCT u), 100 * count(*) / sum(count(*)) OVER (PARTITION BY name), quantile_disc(gap, 0.5) / 1e6
+FROM pair GROUP BY name, follower
+"""

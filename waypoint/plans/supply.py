@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypoint.functions.columns import hour_of_day, location_zone, safe_percent
+from waypoint.operators.current import current_rides
 from waypoint.operators.intervals import MICROS_PER_HOUR, edges, hours_touched, open_until_next
 from waypoint.plans.analytics import ZONE_SQL
+from waypoint.plans.quality import CURRENT_RIDES_SQL
 
 
 def _hours(micros) -> F.Column:
@@ -56,6 +58,49 @@ def surge_supply_gap(rides: DataFrame, shifts: DataFrame) -> DataFrame:
         F.try_divide(n.cast("double"), driver_hours).alias("requests_per_driver_hour"))
 
 
+def free_drivers(rides: DataFrame, shifts: DataFrame, places: int) -> DataFrame:
+    """Times ``(area, at, until)`` at which one driver is on shift, without a ride, and last seen in ``area``.
+
+    A driver is seen where a shift starts and where a ride ends. The times of
+    one driver never overlap. ``rides`` holds one row per ride.
+    """
+    def seen(at: str, kind: int, key: str, location: str) -> F.Column:
+        area = location_zone(location, places)
+        return F.when(area.isNotNull(), F.struct(F.col(at).alias("at"), F.lit(kind).alias("kind"), F.col(key).alias("id"), area.alias("area")))
+
+    end = F.coalesce("dropoff_ts", "cancel_ts")
+    online = shifts.select("driver_id", F.inline(edges("start_ts", "end_ts", "shifts")))
+    busy = rides.withColumn("end_ts", end).select("driver_id", F.inline(edges("accept_ts", "end_ts", "rides")))
+    places_seen = shifts.select("driver_id", seen("start_ts", 0, "shift_id", "start_location").alias("seen")).union(
+        rides.select("driver_id", seen("dropoff_ts", 1, "ride_id", "dropoff_location").alias("seen"))).withColumn("at", F.col("seen.at"))
+    events = online.unionByName(busy, allowMissingColumns=True).unionByName(places_seen, allowMissingColumns=True).where(
+        "driver_id IS NOT NULL AND at IS NOT NULL").fillna(0, ["shifts", "rides"])
+    latest = F.max("seen").over(Window.partitionBy("driver_id").orderBy("at"))
+    states = open_until_next(events.withColumn("area", latest["area"]), ["driver_id"], ["shifts", "rides"])
+    return states.where("shifts > 0 AND rides = 0 AND micros > 0 AND area IS NOT NULL").select("area", "at", "until")
+
+
+def unserved_requests(rides: DataFrame, shifts: DataFrame, places: int = 1) -> DataFrame:
+    """Requests that no driver accepted, each with the number of drivers who were free in its area.
+
+    None free means that drivers were missing; several free point to failed
+    matching. An area is a location rounded to ``places`` decimal places. Each
+    day of an area is counted on its own, starting from the drivers free at
+    midnight, so a busy area is spread over many tasks.
+    """
+    rides = current_rides(rides)
+    asked = rides.where("accept_ts IS NULL AND request_ts IS NOT NULL").select(
+        location_zone("pickup_location", places).alias("area"), F.col("request_ts").alias("at"), F.lit(0).alias("free"), "ride_id")
+    free = free_drivers(rides, shifts, places).select("area", F.inline(edges("at", "until", "free")))
+    events = asked.where("area IS NOT NULL").unionByName(free, allowMissingColumns=True).withColumn("day", F.to_date("at"))
+    before = Window.partitionBy("area").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    midnight = events.groupBy("area", "day").agg(F.sum("free").alias("free")).select(
+        "area", "day", F.col("day").cast("timestamp_ntz").alias("at"), F.coalesce(F.sum("free").over(before), F.lit(0)).alias("free"))
+    count = F.sum("free").over(Window.partitionBy("area", "day").orderBy("at"))
+    return events.unionByName(midnight, allowMissingColumns=True).withColumn("free_drivers", count).where("ride_id IS NOT NULL").select(
+        "ride_id", F.col("at").alias("request_ts"), F.col("area").alias("pickup_area"), "free_drivers")
+
+
 # Reference SQL (DuckDB dialect). It cuts time at every edge and asks for each
 # piece which intervals hold it.
 
@@ -97,3 +142,24 @@ demand AS (
 )
 SELECT zone, h, ifnull(n, 0), ifnull(hours, 0), ifnull(n, 0) / hours FROM demand FULL JOIN supply USING (zone, h)
 """
+
+AREA_SQL = ZONE_SQL.replace("%.2f", "%.1f").replace(", 2))", ", 1))")
+
+UNSERVED_REQUESTS_SQL = f"""
+WITH ride AS ({CURRENT_RIDES_SQL}),
+ask AS (
+    SELECT ride_id, request_ts AS t, {AREA_SQL.format(c='pickup_location')} AS area FROM ride
+    WHERE accept_ts IS NULL AND request_ts IS NOT NULL AND area IS NOT NULL
+),
+seen AS (
+    SELECT driver_id AS d, start_ts AS ts, 0 AS kind, shift_id AS id, {AREA_SQL.format(c='start_location')} AS area FROM driver_shifts
+    UNION ALL SELECT driver_id, dropoff_ts, 1, ride_id, {AREA_SQL.format(c='dropoff_location')} FROM ride
+),
+online AS (SELECT DISTINCT ride_id, t, driver_id AS d FROM ask JOIN driver_shifts ON t >= start_ts AND t < end_ts),
+busy AS (SELECT o.ride_id, o.d FROM online o JOIN ride r ON r.driver_id = o.d AND t >= accept_ts AND t < ifnull(dropoff_ts, cancel_ts)),
+free AS (
+    SELECT o.ride_id, o.d, arg_max(area, (ts, kind, id)) AS area FROM online o ANTI JOIN busy USING (ride_id, d)
+    JOIN seen s ON s.d = o.d AND ts <= t WHERE area IS NOT NULL GROUP BY ALL
+)
+SELECT ride_id, t, area, count(d) FROM ask LEFT JOIN free USING (ride_id, area) GROUP BY ALL
+"""
