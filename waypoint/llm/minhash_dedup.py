@@ -259,7 +259,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
         _fine_values, "doc_id long, component long, fine binary").join(signed.select("doc_id", "bands"), "doc_id")
     # Every block of a bucket meets every other one and itself in a place of its own.
     own, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"), F.col("other")
-    places = -(-apart.count() // BLOCK) or 1
+    places = -(-(apart.agg(F.sum("blocks")).first()[0] or 0) // BLOCK) or 1
     dealt = (
         apart.join(fine.drop("component"), "doc_id")
         .select("band", "doc_id", "component", "fine", "bands", own.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
