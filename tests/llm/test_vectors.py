@@ -55,10 +55,10 @@ def test_near_duplicates(spark, rows, monkeypatch, block):
     assert got == expected
 
 
-@pytest.mark.parametrize("blocks", [(8192, 1024), (30, 7)])
+@pytest.mark.parametrize("blocks", [(8192, 1 << 25), (30, 7 * 12 * 8)])
 def test_top_inner_products(spark, rows, monkeypatch, blocks):
     monkeypatch.setattr(vector_search, "CANDIDATES", blocks[0])
-    monkeypatch.setattr(vector_search, "QUERIES", blocks[1])
+    monkeypatch.setattr(vector_search, "CHUNK_BYTES", blocks[1])
     known = {i: np.floor(np.pad(np.array(v, float), (0, 12 - len(v))) * 256).astype(int) for i, v, *_ in rows if usable(v)}
     expected = set()
     for q in (i for i in known if i % 10 == 0):
