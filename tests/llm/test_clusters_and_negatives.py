@@ -92,3 +92,11 @@ def test_nothing_to_mine(spark):
     frame = spark.createDataFrame([(0, [1.0], None, "", 0), (20, None, 1, "", 0), (40, [1.0], 1, "", 0)], SCHEMA)
     assert hard_negatives(frame, F.col("vec_id") % 20 == 0).collect() == []
     assert hard_negatives(frame.limit(0), F.col("vec_id") % 20 == 0).collect() == []
+
+
+def test_more_chunks_than_anchors(spark, monkeypatch):
+    """Chunks that no anchor falls into are left out."""
+    monkeypatch.setattr(mining, "CHUNK_BYTES", 1)
+    rows = [(1, 1, [1.0, 0.0]), (2, 1, [1.0, 0.0]), (3, 2, [0.75, 0.5])]
+    got = hard_negatives(spark.createDataFrame(rows, "vec_id long, label long, embedding array<double>"), F.col("vec_id") == 1).collect()
+    assert [tuple(r) for r in got] == [(1, 2, 1, 3, 256 * 256, 256 * 192)]

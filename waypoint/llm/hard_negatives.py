@@ -179,9 +179,13 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     fields = Fields(width, peak)
     chunks = -(-count * 4 * width // CHUNK_BYTES)
     folder = f"{checkpoint_dir(spark)}/negatives-{uuid4().hex}"
+    written = []
     for chunk in range(chunks):
         anchors = rows.where(F.col("is_anchor") & (F.pmod(F.xxhash64("vec_id"), F.lit(chunks)) == chunk)).select(
             "vec_id", "label", "vector").toPandas().sort_values(["vec_id", "label", "vector"]).drop_duplicates("vec_id", ignore_index=True)
+        if anchors.empty:
+            continue
+        written.append(f"{folder}/{chunk}")
         every = pd.DataFrame({"row": np.arange(len(anchors)), "slot": np.int32(0), "positive_id": 0, "positive_score": 0,
                               "least": -(1 << 62), "most": 1 << 62})
         near = _ranked(rows.mapInArrow(_best(fields, anchors, every, True, positives), FOUND), positives).select(
@@ -191,7 +195,5 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
         near = near.sort_values(["slot", "row"], ignore_index=True)
         _ranked(rows.mapInArrow(_best(fields, anchors, near, False, negatives), FOUND), negatives).select(
             "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score",
-            F.col("score").alias("negative_score")).write.parquet(f"{folder}/{chunk}")
-    if not chunks:
-        return spark.createDataFrame([], PAIRS)
-    return spark.read.schema(PAIRS).parquet(*(f"{folder}/{chunk}" for chunk in range(chunks)))
+            F.col("score").alias("negative_score")).write.parquet(written[-1])
+    return spark.read.schema(PAIRS).parquet(*written) if written else spark.createDataFrame([], PAIRS)
