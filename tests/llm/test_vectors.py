@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from waypoint.llm import embedding_dedup, vector_search
 from waypoint.llm.embedding_dedup import near_duplicate_vectors
@@ -55,6 +56,24 @@ def test_near_duplicates(spark, rows, monkeypatch, block):
     assert got == expected
 
 
+def test_near_duplicates_copy_no_vector_per_pair_of_blocks(spark, monkeypatch, capsys):
+    """What the join of blocks reads is stored once; only its small result is shuffled."""
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 50)
+    plans, checkpoint = [], DataFrame.checkpoint
+
+    def noted(self, *args, **kwargs):
+        self.explain()
+        plans.append(capsys.readouterr().out)
+        return checkpoint(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", noted)
+    vectors = np.random.default_rng(1).normal(size=(2000, 12)).astype(np.float32).tolist()
+    assert near_duplicate_vectors(frame(spark, [(i, v, 1, 0) for i, v in enumerate(vectors)])).count() == 2000
+    joined = next(p for p in plans if "partners" in p)
+    assert "CartesianProduct" in joined
+    assert "Exchange" not in joined[joined.index("CartesianProduct"):]
+
+
 @pytest.mark.parametrize("blocks", [(8192, 1 << 25), (30, 7 * 12 * 8)])
 def test_top_inner_products(spark, rows, monkeypatch, blocks):
     monkeypatch.setattr(vector_search, "CANDIDATES", blocks[0])

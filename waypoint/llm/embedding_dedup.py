@@ -1,18 +1,17 @@
-"""Embedding near-duplicates: an exact metric range join over pivot cells.
-
-Angles between vectors are a metric, so the triangle inequality tells which
-vectors can have a partner elsewhere. Each vector belongs to the cell of its
-nearest pivot. A vector at angle ``a`` to a cell's pivot can have a partner
-within the range ``r`` in that cell only if ``a <= radius + r``, where
-``radius`` is the cell's largest angle; only such boundary vectors are copied
-to it. Cells larger than ``BLOCK`` vectors are split into blocks, and every
-pair of blocks is joined on its own, so no task holds more than two blocks,
-however many vectors one cell has. A pair of blocks returns one row for each
-vector with its number of partners and the smallest id it is connected to
-within the two blocks, never the pairs themselves.
+"""Embedding near-duplicates: an exact metric range join of blocks of vectors.
+
+Vectors are ordered by their nearest pivot and packed into blocks. Angles are a
+metric, so two blocks can hold partners within the range ``r`` only if their
+ranges of angles to every pivot come within ``r`` of each other; all other pairs
+of blocks are skipped. A task reads the blocks it compares from the session's
+shared folder: nothing is copied once per pair of blocks, so the stored data
+grow with the vectors, not with their square, and a task holds a few blocks at a
+time, however many vectors there are. A pair of blocks returns one row for each
+linked vector with its number of partners and the smallest id it is connected
+to within the two blocks, never the pairs themselves.
 
 The triangle inequality prunes well where vectors cluster. In data spread
-evenly over many dimensions all cells touch, and the join compares all blocks.
+evenly over many dimensions the join compares all blocks.
 """
 
 from __future__ import annotations
@@ -29,10 +28,11 @@ from waypoint.llm.linking import linked_groups
 from waypoint.llm.vectors import matrix
 from waypoint.session import checkpoint_dir
 
-# Vectors in a block: two blocks and a strip of their products take about 20 MB.
-BLOCK = 4096
-# Pivots grow with the number of vectors up to this many, which bounds what
-# tasks hold; larger cells are split into more blocks.
+# Vectors in a block: with 64 components a block takes 4 MB and a strip of products 16 MB.
+BLOCK = 8192
+# Blocks that a task reads from each side, and the fewest parts the blocks are split into.
+TASK_BLOCKS, MIN_PARTS = 8, 6
+# Pivots grow with the number of vectors up to this many, which bounds what tasks hold.
 MAX_PIVOTS = 256
 # Products in single precision are trusted to this much; closer ones are redone in double.
 MARGIN = 1e-5
@@ -55,42 +55,44 @@ def _distinct(width: int):
     return run
 
 
+def _vectors(packed: list[bytes]) -> np.ndarray:
+    """Packed vectors as unit vectors in double precision."""
+    return _unit(np.frombuffer(b"".join(packed), float).reshape(len(packed), -1))
+
+
 def _placed(pivots: np.ndarray):
-    """Nearest pivot of each vector and the angle to every pivot."""
+    """Each vector with its nearest pivot as ``cell``."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             if len(f):
-                cosine = np.clip(_unit(np.frombuffer(b"".join(f.vector), float).reshape(len(f), -1)) @ pivots.T, -1, 1)
-                cell = cosine.argmax(1)
-                yield f.assign(cell=cell, angle=np.arccos(cosine[np.arange(len(f)), cell]),
-                               angles=list(np.arccos(cosine).astype(np.float32)))
+                yield f.assign(cell=(_vectors(f.vector) @ pivots.T).argmax(1))
 
     return run
 
 
-def _tasks(cells: pd.DataFrame, reach: float):
-    """Send each vector to the block pairs in which it may have a partner."""
-    radius, blocks = cells.radius.to_numpy(), cells.blocks.to_numpy()
-    base = np.cumsum(blocks) - blocks
+def _block(f: pd.DataFrame, pivots: np.ndarray) -> pd.DataFrame:
+    f = f.sort_values("class_id")
+    vectors = _vectors(f.vector)
+    angles = np.arccos(np.clip(vectors @ pivots.T, -1, 1))
+    return pd.DataFrame({"block": [f.class_id.iloc[0]], "ids": [f.class_id.to_numpy(np.int64).tobytes()],
+                         "copies": [f.copies.to_numpy(np.int64).tobytes()], "vectors": [vectors.tobytes()],
+                         "least": [angles.min(0)], "most": [angles.max(0)]})
 
+
+def _blocks(pivots: np.ndarray):
+    """Successive vectors packed into one row for each ``BLOCK``, with the range of their angles to every pivot."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept, n = [], 0
         for f in frames:
-            if not len(f):
-                continue
-            near = np.stack(f.angles) <= radius + reach + 1e-6
-            own = f.cell.to_numpy()
-            near[np.arange(len(f)), own] = True
-            block = (base[own] + f.spread.to_numpy() % blocks[own]).astype(np.int64)
-            row, cell = np.nonzero(near)
-            row, cell = np.repeat(row, blocks[cell]), np.repeat(cell, blocks[cell])
-            change = np.ones(len(row), bool)
-            change[1:] = (row[1:] != row[:-1]) | (cell[1:] != cell[:-1])
-            start = np.flatnonzero(change)
-            step = np.arange(len(row)) - np.repeat(start, np.diff(np.append(start, len(row))))
-            other, mine = base[cell] + step, block[row]
-            yield pd.DataFrame({"low": np.minimum(mine, other), "high": np.maximum(mine, other), "block": mine,
-                                "class_id": f.class_id.to_numpy()[row], "copies": f.copies.to_numpy()[row],
-                                "vector": f.vector.to_numpy()[row]})
+            while len(f):
+                part, f = f.iloc[:BLOCK - n], f.iloc[BLOCK - n:]
+                kept.append(part)
+                n += len(part)
+                if n == BLOCK:
+                    yield _block(pd.concat(kept), pivots)
+                    kept, n = [], 0
+        if n:
+            yield _block(pd.concat(kept), pivots)
 
     return run
 
@@ -105,30 +107,40 @@ def _unite(root: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return root
 
 
+def _linked(cosine: float, ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, split: int) -> pd.DataFrame:
+    """Links between the first ``split`` vectors and the others, or among all if there are no others."""
+    right = split if split < len(ids) else 0
+    partners, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    short = vectors.astype(np.float32)
+    others = np.ascontiguousarray(short[right:].T)
+    for at in range(0, split, 512):
+        close = np.flatnonzero(short[at: min(at + 512, split)] @ others >= cosine - MARGIN)
+        for part in range(0, len(close), 100_000):
+            x, y = np.divmod(close[part: part + 100_000], others.shape[1])
+            x, y = x + at, y + right
+            linked = (np.einsum("ij,ij->i", vectors[x], vectors[y]) >= cosine) & (x != y)
+            x, y = x[linked], y[linked]
+            np.add.at(partners, x, copies[y])
+            if right:
+                np.add.at(partners, y, copies[x])
+            root = _unite(root, x, y)
+    # Positions follow the ids only within each block.
+    lowest = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(lowest, root, ids)
+    some = partners > 0
+    return pd.DataFrame({"class_id": ids[some], "partners": partners[some], "lowest": lowest[root[some]]})
+
+
 def _joined(cosine: float):
-    def run(key: tuple, f: pd.DataFrame) -> pd.DataFrame:
-        f = f.sort_values("class_id")
-        vectors = _unit(np.frombuffer(b"".join(f.vector), float).reshape(len(f), -1))
-        ids, copies = f.class_id.to_numpy(), f.copies.to_numpy()
-        in_low = f.block.to_numpy() == key[0]
-        left = np.flatnonzero(in_low)
-        right = left if key[0] == key[1] else np.flatnonzero(~in_low)
-        partners, root = np.zeros(len(f), np.int64), np.arange(len(f))
-        short = vectors.astype(np.float32)
-        for at in range(0, len(left), 512):
-            strip = left[at: at + 512]
-            a, b = np.nonzero(short[strip] @ short[right].T >= cosine - MARGIN)
-            a, b = strip[a], right[b]
-            for part in range(0, len(a), 100_000):
-                x, y = a[part: part + 100_000], b[part: part + 100_000]
-                linked = (np.einsum("ij,ij->i", vectors[x], vectors[y]) >= cosine) & (x != y)
-                x, y = x[linked], y[linked]
-                np.add.at(partners, x, copies[y])
-                root = _unite(root, x, y)
-                if key[0] != key[1]:
-                    np.add.at(partners, y, copies[x])
-        some = partners > 0
-        return pd.DataFrame({"class_id": ids[some], "partners": partners[some], "lowest": ids[root[some]]})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {name: batch.column(name)[i] for name in batch.schema.names}
+                sides = ("", "2") if row["block"] != row["block2"] else ("",)
+                ids, copies = (np.concatenate([np.frombuffer(row[c + side].as_buffer(), np.int64) for side in sides]) for c in ("ids", "copies"))
+                vectors = np.concatenate([np.frombuffer(row["vectors" + side].as_buffer(), float) for side in sides]).reshape(len(ids), -1)
+                yield pa.RecordBatch.from_pandas(
+                    _linked(cosine, ids, copies, vectors, len(row["ids"].as_buffer()) // 8), preserve_index=False)
 
     return run
 
@@ -155,18 +167,24 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFram
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                               F.lit(True).alias("kept"))
     pivots = _unit(np.stack([np.frombuffer(r.vector, float) for r in chosen]))
-    placed = classes.withColumn("spread", F.pmod(F.xxhash64("class_id"), F.lit(1 << 30))).mapInPandas(
-        _placed(pivots), "vector binary, class_id long, copies long, spread long, cell int, angle double, angles array<float>")
-    # One row for each pivot, so at most MAX_PIVOTS rows reach the driver.
-    found = placed.groupBy("cell").agg(F.max("angle").alias("radius"), F.count("*").alias("n")).toPandas()
-    cells = pd.DataFrame({"radius": -10.0, "blocks": 0}, index=range(len(pivots)))
-    cells.loc[found.cell, "radius"] = found.radius.to_numpy()
-    cells.loc[found.cell, "blocks"] = -(-found.n.to_numpy() // BLOCK)
-
-    tasks = placed.mapInPandas(
-        _tasks(cells, float(np.arccos(cosine))), "low long, high long, block long, class_id long, copies long, vector binary")
-    found = tasks.groupBy("low", "high").applyInPandas(_joined(cosine), "class_id long, partners long, lowest long")
-    found = found.checkpoint()
+    placed = classes.withColumn("spread", F.xxhash64("class_id")).mapInPandas(
+        _placed(pivots), "vector binary, class_id long, copies long, spread long, cell int")
+    parts = max(MIN_PARTS, -(-n // (BLOCK * TASK_BLOCKS)))
+    blocks = placed.repartitionByRange(parts, "cell", "spread").sortWithinPartitions("cell", "spread").mapInPandas(
+        _blocks(pivots), "block long, ids binary, copies binary, vectors binary, least array<double>, most array<double>").checkpoint()
+
+    reach = float(np.arccos(cosine)) + 1e-6
+    other = blocks.toDF(*[f"{c}2" for c in blocks.columns])
+    # Each pair once; which of the two blocks comes first alternates, so that tasks have equal shares.
+    once = (F.col("block") == F.col("block2")) | (
+        (F.col("block") < F.col("block2")) == (F.pmod(F.xxhash64(F.least("block", "block2"), F.greatest("block", "block2")), F.lit(2)) == 0))
+    near = F.forall(F.arrays_zip("least", "most", "least2", "most2"),
+                    lambda a: (a["least"] <= a["most2"] + reach) & (a["least2"] <= a["most"] + reach))
+    # Every task reads its blocks from the checkpoint: no shuffle, and no side that must fit into memory.
+    pairs = blocks.join(other.hint("shuffle_replicate_nl"), once & near).select(
+        "block", "ids", "copies", "vectors", "block2", "ids2", "copies2", "vectors2")
+    found = pairs.mapInArrow(_joined(cosine), "class_id long, partners long, lowest long").groupBy("class_id", "lowest").agg(
+        F.sum("partners").alias("partners")).checkpoint()
     partners = found.groupBy("class_id").agg(F.sum("partners").alias("partners"))
     groups = linked_groups(found.select(F.col("class_id").alias("a"), F.col("lowest").alias("b")))
     per_class = (
