@@ -62,6 +62,23 @@ def test_counts_and_gain(spark, tmp_path):
     assert held[1] > held[0]
 
 
+def test_model_is_compact_and_complete_without_ranks(spark, tmp_path, monkeypatch):
+    """The tables take far less than two hashes an n-gram, and neither ranks nor the size of chunks changes a score."""
+    docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet").select("doc_id", "text")
+    learnt = docs.where("doc_id % 7 <> 2")
+    model = katz.fit(learnt, f"{tmp_path}/model")
+    scores = {r.doc_id: tuple(r) for r in katz.score(spark, model, docs).collect()}
+    size = sum(f.stat().st_size for f in (tmp_path / "model").rglob("*.parquet"))
+    assert size < 12 * katz.ngrams(learnt, 2).select("w", "c2").distinct().count()
+    monkeypatch.setattr(katz, "COMMON", 50)
+    monkeypatch.setattr(katz, "CHUNK", 20_000)
+    model = katz.fit(learnt, f"{tmp_path}/other")
+    assert len(model.common) <= 51
+    for r in katz.score(spark, model, docs).collect():
+        assert tuple(r) == pytest.approx(scores.pop(r.doc_id), rel=1e-9)
+    assert not scores
+
+
 def test_nothing_to_learn_from(spark, tmp_path):
     model = katz.fit(spark.createDataFrame([], SCHEMA), f"{tmp_path}/model")
     rows = katz.score(spark, model, spark.createDataFrame([(1, None), (2, "a b")], SCHEMA)).collect()
