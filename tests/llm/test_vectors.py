@@ -74,6 +74,27 @@ def test_near_duplicates_copy_no_vector_per_pair_of_blocks(spark, monkeypatch, c
     assert "Exchange" not in joined[joined.index("CartesianProduct"):]
 
 
+def test_near_duplicates_hold_few_pairs_of_blocks_in_a_task(spark, monkeypatch):
+    """More vectors make more tasks, not larger ones."""
+    joined = embedding_dedup._joined
+
+    def checked(cosine):
+        run = joined(cosine)
+
+        def few(batches):
+            for batch in batches:
+                assert batch.num_rows <= 16
+                yield from run(iter([batch]))
+
+        return few
+
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 10)
+    monkeypatch.setattr(embedding_dedup, "_joined", checked)
+    vectors = np.random.default_rng(8).normal(size=(480, 12)).tolist()
+    found = near_duplicate_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>"))
+    assert found.count() == 480
+
+
 @pytest.mark.parametrize("blocks", [(8192, 1 << 25), (30, 7 * 12 * 8)])
 def test_top_inner_products(spark, rows, monkeypatch, blocks):
     monkeypatch.setattr(vector_search, "CANDIDATES", blocks[0])

@@ -30,8 +30,9 @@ from waypoint.session import checkpoint_dir
 
 # Vectors in a block: with 64 components a block takes 4 MB and a strip of products 16 MB.
 BLOCK = 8192
-# Blocks that a task reads from each side, and the fewest parts the blocks are split into.
-TASK_BLOCKS, MIN_PARTS = 8, 6
+# Blocks that a task reads from each side, and the fewest parts the blocks are split into. All pairs of a task
+# may reach its Python worker at once: four pairs take 34 MB.
+TASK_BLOCKS, MIN_PARTS = 2, 6
 # Pivots grow with the number of vectors up to this many, which bounds what tasks hold.
 MAX_PIVOTS = 256
 # Products in single precision are trusted to this much; closer ones are redone in double.
