@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypoint.llm.packed import pack, unpack
+from waypoint.llm.packed import pack, release, unpack
 from waypoint.llm.stored import stored
 from waypoint.llm.words import hashed_words, mix
 
@@ -81,6 +81,7 @@ def _grams(order: int):
                 ids = batch.column(0).slice(first, last - first).take(pa.array(np.repeat(np.arange(len(count)), count)))
                 yield pa.RecordBatch.from_arrays(
                     [ids, *(pa.array(c.view(np.int64)) for c in columns)], ["doc_id", "w", *(f"c{m}" for m in range(2, order + 1))])
+        release()
 
     return run
 
@@ -96,7 +97,7 @@ def ngrams(docs: DataFrame, order: int) -> DataFrame:
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often a task's texts hold each word, summed over a few million words at a time."""
+    """How often a task's texts hold each word, summed over about a million words at a time."""
     def summed(words: list[np.ndarray]) -> pa.RecordBatch:
         w, n = np.unique(np.concatenate(words), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(w.view(np.int64)), pa.array(n)], ["w", "n"])
@@ -106,11 +107,13 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, last, words, _ in hashed_words(batch.column(1)):
             kept += [words, np.full(last - first, END)]
             size += len(words) + last - first
-            if size >= 4 * CHUNK:
+            if size >= 2 * CHUNK:
                 yield summed(kept)
                 kept, size = [], 0
     if size:
         yield summed(kept)
+    kept.clear()
+    release()
 
 
 def discounts(n: dict[int, int]) -> list[float]:
@@ -222,7 +225,7 @@ def _dealt(order: int, buckets: int, common: np.ndarray, base: np.ndarray | None
             if size >= CHUNK or batch is None and size:
                 yield from packed(kept, word, context)
                 size = 0
-                pa.default_memory_pool().release_unused()
+                release()
 
     return run
 
@@ -272,6 +275,7 @@ def _summed(order: int, common: np.ndarray):
                 if parts and bucket != last:
                     yield row(last, parts)
                     parts, size, most = [], 0, CHUNK
+                    release()
                 w, contexts, (n,) = _unpacked(batch.column(2)[i].as_py(), order, common)
                 parts.append((w, *contexts, unpack(n, np.uint64)))
                 last, size = bucket, size + len(w)
@@ -280,6 +284,7 @@ def _summed(order: int, common: np.ndarray):
                     most = max(CHUNK, len(parts[0][0]))
         if parts:
             yield row(last, parts)
+        release()
 
     return run
 
@@ -421,6 +426,7 @@ def _scored(model: Model):
             for i, (bucket, kind) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)):
                 if bucket != last:
                     last, rare, tables = bucket, [(np.zeros(0, np.uint64), np.zeros(0))], []
+                    release()
                 data = batch.column(2)[i].as_py()
                 if kind == RARE:
                     rare.append((unpack(data[0], np.uint64), unpack(data[1], np.float64)))
