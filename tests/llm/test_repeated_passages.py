@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from waypoint.llm import repeated_passages
@@ -69,3 +71,25 @@ def test_no_texts(spark):
 def test_covers_hold_every_difference():
     for period, cover in COVERS.items():
         assert {(a - b) % period for a in cover for b in cover} == set(range(period))
+
+
+def test_memory_of_a_full_slice_and_bucket():
+    """Two tasks of an executor must fit beside its heap; the text is made up of random letters."""
+    data = np.random.default_rng(5).integers(97, 123, repeated_passages.SLICE_BYTES, dtype=np.uint8).tobytes()
+    texts = pa.RecordBatch.from_arrays([pa.array([7]), pa.array([data])], ["text_key", "text"])
+
+    def everywhere(batch, offsets):
+        return np.arange
+
+    def peak(step):
+        tracemalloc.start()
+        try:
+            return step(), tracemalloc.get_traced_memory()[1] / 1e6
+        finally:
+            tracemalloc.stop()
+
+    dealt, slice_mb = peak(lambda: pa.Table.from_batches(repeated_passages._dealt(400, 1, np.uint64, everywhere)(iter([texts]))))
+    found, bucket_mb = peak(lambda: repeated_passages._ties(np.uint64, 1)(dealt))
+    assert found.num_rows == 0
+    assert slice_mb < 300, slice_mb
+    assert bucket_mb < 220, bucket_mb
